@@ -21,12 +21,12 @@ def assign_ids(
 ) -> DataFrame:
     """Number the rows of ``df`` densely from ``start`` in ``order_by`` order.
 
-    ``order_by`` must be a total order (end it with a unique key): the rows are
-    range-partitioned on it and sorted inside each partition, so every row's
-    place is fixed and a recomputed task gives the same ids.  Each partition
-    numbers its own rows; the per-partition counts (one row per partition, a
-    bounded table) give the offsets, which are broadcast back.  No step pulls
-    all rows into one task.
+    ``order_by`` must be a total order (end it with a unique key).  The rows
+    are range-partitioned on it, sorted inside each partition and tagged with
+    their partition and place, then checkpointed so that the range bounds,
+    which come from sampling, are fixed once for both uses below.  The
+    per-partition counts (one row per partition, a bounded table) give the
+    offsets, which are broadcast back.  No step pulls all rows into one task.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -34,6 +34,7 @@ def assign_ids(
         df.repartitionByRange(n, *order_by)
         .sortWithinPartitions(*order_by)
         .withColumn("_rid", F.monotonically_increasing_id())
+        .checkpoint(eager=True)
         .withColumn("_part", F.shiftright("_rid", 33))
         .withColumn("_local", F.col("_rid").bitwiseAND((1 << 33) - 1))
     )
