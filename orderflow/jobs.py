@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.functions.columns import norm_code
-from orderflow.operators import keys, quality, reports
+from orderflow.operators import forecast, history, identity, keys, quality, reports
 from orderflow.operators.allocation import allocate, check_availability, order_demand
 from orderflow.operators.normalise import (
     all_products,
@@ -23,6 +23,7 @@ from orderflow.operators.normalise import (
     load_orders,
     load_products,
     seed_stock,
+    stored_catalogue,
 )
 from orderflow.operators.pricing import (
     lines_by_value,
@@ -32,6 +33,7 @@ from orderflow.operators.pricing import (
     order_totals,
 )
 from orderflow.operators.stock import opening_balances, restock
+from orderflow.plans import incremental
 from orderflow.plans.fulfilment import (
     DEFAULT_AS_OF,
     FulfilmentInputs,
@@ -228,8 +230,7 @@ def unstocked_skus_job(spark: SparkSession, root: str) -> DataFrame:
 
 def price_mismatch_lines_job(spark: SparkSession, root: str) -> DataFrame:
     w = Workload.load(spark, root)
-    cat = catalogue(w.products, load_products(w.staging, w.products))
-    return quality.price_mismatch_lines(w.staging, cat)
+    return quality.price_mismatch_lines(w.staging, stored_catalogue(w.products))
 
 
 # Staging and stock quality ---------------------------------------------------
@@ -389,3 +390,30 @@ def seed_stock_job(spark: SparkSession, root: str) -> DataFrame:
     w = Workload.load(spark, root)
     products = all_products(w.products, load_products(w.staging, w.products))
     return seed_stock(products, w.stock)
+
+
+def payment_delay_stats_job(spark: SparkSession, root: str) -> DataFrame:
+    return quality.payment_delay_stats(_staging(spark, root))
+
+
+def customer_address_history_job(spark: SparkSession, root: str) -> DataFrame:
+    return history.customer_address_history(_staging(spark, root))
+
+
+def customer_identity_resolution_job(spark: SparkSession, root: str) -> DataFrame:
+    staging = _staging(spark, root)
+    customers = read_table(spark, root, "customer_master")
+    return identity.resolve_identities(
+        identity.all_codes(staging, customers), identity.identity_facts(staging, customers)
+    )
+
+
+def demand_forecast_by_sku_job(spark: SparkSession, root: str) -> DataFrame:
+    w, lines = _priced(spark, root)
+    return forecast.demand_forecast(lines, order_dates(w.staging), w.moves)
+
+
+def incremental_allocation_job(spark: SparkSession, root: str) -> DataFrame:
+    w = Workload.load(spark, root)
+    cat = catalogue(w.products, load_products(w.staging, w.products).checkpoint(eager=True))
+    return incremental.incremental_allocation(w.staging, cat, opening_balances(w.stock))

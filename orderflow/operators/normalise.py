@@ -72,15 +72,19 @@ def catalogue(products: DataFrame, new_products: DataFrame) -> DataFrame:
     when a SKU was stored twice); any other SKU takes its new product row.
     One row per SKU.
     """
-    stored = (
+    added = new_products.select("sku", "price", "product_id")
+    return stored_catalogue(products).unionByName(added)
+
+
+def stored_catalogue(products: DataFrame) -> DataFrame:
+    """One row per normalised SKU of the stored catalogue (smallest product id)."""
+    return (
         products.withColumn("_sku", norm_code("sku"))
         .where(F.col("_sku").isNotNull())
         .groupBy("_sku")
         .agg(F.min(F.struct("product_id", "price")).alias("_p"))
         .select(F.col("_sku").alias("sku"), F.col("_p.price").alias("price"), F.col("_p.product_id").alias("product_id"))
     )
-    added = new_products.select("sku", "price", "product_id")
-    return stored.unionByName(added)
 
 
 def all_products(products: DataFrame, new_products: DataFrame) -> DataFrame:

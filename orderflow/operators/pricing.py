@@ -17,8 +17,11 @@ from orderflow.operators.keys import assign_ids
 LINE_COLUMNS = ["source_order_id", "sku", "quantity", "customer_code", "price", "line_total", "product_id"]
 
 
-def qualifying_lines(staging: DataFrame) -> DataFrame:
-    """Staging lines that take part in pricing, with normalised code and SKU."""
+def qualifying_lines(staging: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Staging lines that take part in pricing, with normalised code and SKU.
+
+    ``extra`` names further staging columns to carry along.
+    """
     return staging.where(
         F.col("source_order_id").isNotNull()
         & valid_code("customer_code")
@@ -29,6 +32,7 @@ def qualifying_lines(staging: DataFrame) -> DataFrame:
         norm_code("sku").alias("sku"),
         "quantity",
         norm_code("customer_code").alias("customer_code"),
+        *extra,
     )
 
 
@@ -55,6 +59,15 @@ def order_lines(staging: DataFrame, sku_catalogue: DataFrame, distinct: bool = T
     )
 
 
+def price_lines(feed: DataFrame, distinct: bool = True) -> DataFrame:
+    """Value already-resolved lines (quantity and unit price) and drop repeats.
+
+    For feeds whose lines carry their own catalogue price and customer key.
+    """
+    priced = feed.withColumn("line_total", (F.col("quantity") * F.col("price")).cast("decimal(10,2)"))
+    return priced.distinct() if distinct else priced
+
+
 def order_totals(lines: DataFrame) -> DataFrame:
     """One row per order: its customer, line count, units and value."""
     return lines.groupBy("source_order_id").agg(

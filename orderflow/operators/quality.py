@@ -323,3 +323,21 @@ def customer_contact_issues(staging: DataFrame) -> DataFrame:
         )
     )
     return flags.where(F.col("no_email") | F.col("bad_email") | F.col("bad_tax_id") | F.col("no_phone"))
+
+
+def payment_delay_stats(staging: DataFrame) -> DataFrame:
+    """Per purchase month: orders, unpaid, paid before purchase, and payment delay."""
+    orders = (
+        staging.where(F.col(ORDER).isNotNull())
+        .groupBy(ORDER)
+        .agg(F.min("purchase_date").alias("_p"), F.min("payment_date").alias("_pay"))
+        .where(F.col("_p").isNotNull())
+        .withColumn("_days", F.datediff("_pay", "_p"))
+    )
+    return orders.groupBy(F.trunc("_p", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.sum(F.col("_pay").isNull().cast("bigint")).alias("unpaid"),
+        F.sum(F.coalesce(F.col("_pay") < F.col("_p"), F.lit(False)).cast("bigint")).alias("early"),
+        F.avg("_days").alias("avg_days"),
+        F.max("_days").cast("int").alias("max_days"),
+    )
