@@ -48,6 +48,43 @@ class FulfilmentInputs:
         return cls(w.staging, w.products, w.stock, w.headers, w.customers, w.moves)
 
 
+HEADER_COLUMNS = ["order_id", ORDER, "customer_id", "order_date", "payment_date", "shipping_service", "recipient_name", "status"]
+
+
+def apply_statuses(headers: DataFrame, decisions: DataFrame) -> DataFrame:
+    """Headers with the run's status on every header of a visited order."""
+    return (
+        headers.join(decisions.select(ORDER, F.col("status").alias("_new")), ORDER, "left")
+        .withColumn("status", F.coalesce("_new", "status"))
+        .select(*headers.columns)
+    )
+
+
+def adjust_stock_rows(stock: DataFrame, deltas: DataFrame) -> DataFrame:
+    """Add a per-SKU delta (``sku``, ``delta``) to each SKU's first stock row.
+
+    The row with the smallest stock id of a normalised SKU takes the whole
+    delta, so the SKU's summed balance moves by exactly that amount.
+    """
+    firsts = (
+        stock.where(F.col("sku").isNotNull())
+        .groupBy(norm_code("sku").alias("_sku"))
+        .agg(F.min("stock_id").alias("stock_id"))
+        .join(deltas.withColumnRenamed("sku", "_sku"), "_sku")
+        .select("stock_id", "delta")
+    )
+    return (
+        stock.join(firsts, "stock_id", "left")
+        .withColumn(
+            "quantity",
+            F.when(F.col("delta").isNull(), F.col("quantity"))
+            .otherwise(F.coalesce(F.col("quantity"), F.lit(0)) + F.col("delta"))
+            .cast("bigint"),
+        )
+        .select(*stock.columns)
+    )
+
+
 class FulfilmentRun:
     """The decisions of one run and everything derived from them.
 
@@ -167,13 +204,9 @@ class FulfilmentRun:
 
     def order_statuses(self) -> DataFrame:
         """Every header, stored and new, with the run's status where visited."""
-        cols = ["order_id", ORDER, "customer_id", "order_date", "payment_date", "shipping_service", "recipient_name", "status"]
+        cols = HEADER_COLUMNS
         headers = self.inputs.headers.select(*cols).unionByName(self.new_headers().select(*cols))
-        return (
-            headers.join(self.decisions.withColumnRenamed("status", "_new"), ORDER, "left")
-            .withColumn("status", F.coalesce("_new", "status"))
-            .select(*cols)
-        )
+        return apply_statuses(headers, self.decisions)
 
     def purchases(self, start_id: int = 1) -> DataFrame:
         """One purchase row per priced line of each visited order.
