@@ -374,15 +374,15 @@ def load_products_job(spark: SparkSession, root: str) -> DataFrame:
 
 def load_orders_job(spark: SparkSession, root: str) -> DataFrame:
     w = Workload.load(spark, root)
-    new_customers = load_customers(w.staging, w.customers).checkpoint(eager=True)
+    new_customers = load_customers(w.staging, w.customers)
     return load_orders(w.staging, w.headers, w.customers, new_customers)
 
 
 def load_order_items_job(spark: SparkSession, root: str) -> DataFrame:
     w = Workload.load(spark, root)
-    new_customers = load_customers(w.staging, w.customers).checkpoint(eager=True)
-    new_orders = load_orders(w.staging, w.headers, w.customers, new_customers).checkpoint(eager=True)
-    cat = catalogue(w.products, load_products(w.staging, w.products).checkpoint(eager=True))
+    new_customers = load_customers(w.staging, w.customers)
+    new_orders = load_orders(w.staging, w.headers, w.customers, new_customers)
+    cat = catalogue(w.products, load_products(w.staging, w.products))
     return load_order_items(w.staging, new_orders, cat)
 
 
@@ -415,5 +415,5 @@ def demand_forecast_by_sku_job(spark: SparkSession, root: str) -> DataFrame:
 
 def incremental_allocation_job(spark: SparkSession, root: str) -> DataFrame:
     w = Workload.load(spark, root)
-    cat = catalogue(w.products, load_products(w.staging, w.products).checkpoint(eager=True))
+    cat = catalogue(w.products, load_products(w.staging, w.products))
     return incremental.incremental_allocation(w.staging, cat, opening_balances(w.stock))

@@ -27,6 +27,7 @@ def assign_ids(
     which come from sampling, are fixed once for both uses below.  The
     per-partition counts (one row per partition, a bounded table) give the
     offsets, which are broadcast back.  No step pulls all rows into one task.
+    The result reads only checkpointed data, so it is stable when reused.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -102,6 +102,7 @@ class FulfilmentRun:
         reprocess: bool = False,
         rows_per_bucket: int = 1_000_000,
         max_rounds: int = 1000,
+        tail_rows: int = 50_000,
     ):
         self.inputs = inputs
         self.as_of = as_of
@@ -110,12 +111,13 @@ class FulfilmentRun:
         self.reprocess = reprocess
         self.rows_per_bucket = rows_per_bucket
         self.max_rounds = max_rounds
+        self.tail_rows = tail_rows
 
     # Inputs derived from the tables -------------------------------------
 
     @cached_property
     def new_products(self) -> DataFrame:
-        return load_products(self.inputs.staging, self.inputs.products).checkpoint(eager=True)
+        return load_products(self.inputs.staging, self.inputs.products)
 
     @cached_property
     def sku_catalogue(self) -> DataFrame:
@@ -157,7 +159,7 @@ class FulfilmentRun:
         totals = self.totals
         if not self.reprocess:
             totals = totals.join(self.processed_before, ORDER, "left_anti")
-        return order_queue(totals, self.priority).checkpoint(eager=True)
+        return order_queue(totals, self.priority)
 
     @cached_property
     def demand(self) -> DataFrame:
@@ -171,6 +173,7 @@ class FulfilmentRun:
             self.opening,
             max_rounds=self.max_rounds,
             rows_per_bucket=self.rows_per_bucket,
+            tail_rows=self.tail_rows,
         )
 
     @cached_property

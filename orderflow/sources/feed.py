@@ -56,8 +56,7 @@ def _clean(line: Column) -> Column:
 
 
 def _field(c: str) -> Column:
-    i = FEED_COLUMNS.index(c)
-    v = F.try_element_at(F.col("_fields"), F.lit(i + 1))
+    v = F.col(f"_raw_{c}")
     return F.when(v != "", v)
 
 
@@ -87,8 +86,16 @@ def parse_lines(raw: DataFrame) -> DataFrame:
         .where((F.col("line_no") > 1) & (F.col("line") != ""))
         .withColumn("_fields", F.split(F.col("line"), ";", -1))
     )
-    typed = data.select(
-        "file_name", "line_no", "line", "_fields", *[_typed(c).alias(c) for c in FEED_COLUMNS]
+    # The split fields go through a generator, which Catalyst does not fold
+    # into the expressions above it: each line is split once, not once per
+    # field reference.
+    split = F.struct(
+        F.size("_fields").alias("_n"),
+        *[F.try_element_at(F.col("_fields"), F.lit(i + 1)).alias(f"_raw_{c}") for i, c in enumerate(FEED_COLUMNS)],
+    )
+    fields = data.select("file_name", "line_no", "line", F.inline(F.array(split)))
+    typed = fields.select(
+        "file_name", "line_no", "line", "_n", *[f"_raw_{c}" for c in FEED_COLUMNS], *[_typed(c).alias(c) for c in FEED_COLUMNS]
     )
     # A typed field fails when it is present but did not parse.
     type_fault = F.lit(False)
@@ -98,12 +105,12 @@ def parse_lines(raw: DataFrame) -> DataFrame:
     for c in TEXT_COLUMNS:
         length_fault = length_fault | F.coalesce(F.char_length(c) > text_limit(c), F.lit(False))
     reason = (
-        F.when(F.size("_fields") != len(FEED_COLUMNS), F.lit("field_count"))
+        F.when(F.col("_n") != len(FEED_COLUMNS), F.lit("field_count"))
         .when(type_fault, F.lit("type"))
         .when(F.col("quantity").isNull() | (F.col("quantity") < 1), F.lit("quantity"))
         .when(length_fault, F.lit("length"))
     )
-    return typed.withColumn("reason", reason).drop("_fields")
+    return typed.withColumn("reason", reason).drop("_n", *[f"_raw_{c}" for c in FEED_COLUMNS])
 
 
 def read_feed(raw: DataFrame) -> DataFrame:
