@@ -38,10 +38,13 @@ from orderflow.plans.fulfilment import (
     FulfilmentInputs,
     FulfilmentRun,
     adjust_stock_rows,
-    apply_statuses,
 )
 from orderflow.schemas import (
+    CUSTOMERS_SCHEMA,
     FEED_COLUMNS,
+    ORDERS_SCHEMA,
+    PRODUCTS_SCHEMA,
+    STOCK_SCHEMA,
     FULFILMENTS_SCHEMA,
     ORDER_ITEMS_SCHEMA,
     PURCHASES_SCHEMA,
@@ -72,6 +75,16 @@ QUARANTINE_SCHEMA = T.StructType(
         T.StructField("line", T.StringType()),
     ]
 )
+SCHEMAS = {
+    "staging": STAGING_SCHEMA,
+    "customers": CUSTOMERS_SCHEMA,
+    "products": PRODUCTS_SCHEMA,
+    "orders": ORDERS_SCHEMA,
+    "stock": STOCK_SCHEMA,
+    "order_items": ORDER_ITEMS_SCHEMA,
+    "purchases": PURCHASES_SCHEMA,
+    "fulfilments": FULFILMENTS_SCHEMA,
+}
 STARTS_EMPTY = {
     "order_items": ORDER_ITEMS_SCHEMA,
     "purchases": PURCHASES_SCHEMA,
@@ -124,7 +137,7 @@ class EtlRun:
     # Table access ------------------------------------------------------------
 
     def _read(self, state: dict, name: str) -> DataFrame:
-        return self.wh.read(state.get(name, []), STARTS_EMPTY.get(name))
+        return self.wh.read(state.get(name, []), SCHEMAS.get(name, STARTS_EMPTY.get(name)))
 
     def _input(self, name: str) -> DataFrame:
         return read_table(self.spark, self.inputs_root, name)
@@ -177,18 +190,18 @@ class EtlRun:
         items = self._read(state, "order_items")
 
         state = self._append(state, "customers", load_customers(staging, customers).select(*customers.columns), step)
-        new_customers = self.wh.read(state["customers"][-1:])
+        new_customers = self.wh.read(state["customers"][-1:], CUSTOMERS_SCHEMA)
         state = self._append(state, "products", load_products(staging, products).select(*products.columns), step)
-        new_products = self.wh.read(state["products"][-1:])
+        new_products = self.wh.read(state["products"][-1:], PRODUCTS_SCHEMA)
         new_orders_df = load_orders(staging, orders, customers, new_customers).select(*orders.columns)
         state = self._append(state, "orders", new_orders_df, step)
-        new_orders = self.wh.read(state["orders"][-1:])
+        new_orders = self.wh.read(state["orders"][-1:], ORDERS_SCHEMA)
         cat = catalogue(products, new_products)
         state = self._append(state, "order_items", load_order_items(staging, new_orders, cat, items), step)
         seeds = seed_stock(all_products(products, new_products), stock).select(*stock.columns)
         state = self._append(state, "stock", seeds, step)
         for name in ["customers", "products", "orders", "order_items", "stock"]:
-            self.inserted[name] = self.wh.read(state[name][-1:]).count()
+            self.inserted[name] = self.wh.read(state[name][-1:], SCHEMAS[name]).count()
         return state
 
     def restock(self, state: dict) -> dict:
@@ -239,7 +252,8 @@ class EtlRun:
             self._replace(state, "stock", adjust_stock_rows(stock, debits), step)
             raise StepFailed(f"stopped inside {step}")
         state = self._replace(state, "stock", adjust_stock_rows(stock, debits), step)
-        state = self._replace(state, "orders", apply_statuses(orders, run.decisions), step)
+        # Orders the run visits without a header yet get one (as load_orders).
+        state = self._replace(state, "orders", run.order_statuses().select(*orders.columns), step)
         state = self._append(state, "purchases", run.purchases(start_id=purchases_start), step)
         state = self._append(state, "fulfilments", run.fulfilments(start_id=fulfilment_start), step)
         return {**state, FULFILMENT_START: [str(fulfilment_start)]}
@@ -264,7 +278,7 @@ class EtlRun:
     def results(self, state: dict) -> DataFrame:
         """The run's decisions, read back from the fulfilments it appended."""
         start = int(state[FULFILMENT_START][0])
-        ledger = self.wh.read(state["fulfilments"][-1:])
+        ledger = self.wh.read(state["fulfilments"][-1:], FULFILMENTS_SCHEMA)
         return ledger.select(
             ORDER, (F.col("fulfilment_id") - F.lit(start - 1)).cast("bigint").alias("position"), "amount", "status"
         )
@@ -275,8 +289,8 @@ def run_audit(wh: Warehouse, before: dict, after: dict) -> DataFrame:
     spark = wh.spark
     parts = []
     for name in AUDITED:
-        b = wh.read(before.get(name, []), STARTS_EMPTY.get(name))
-        a = wh.read(after.get(name, []), STARTS_EMPTY.get(name))
+        b = wh.read(before.get(name, []), SCHEMAS[name])
+        a = wh.read(after.get(name, []), SCHEMAS[name])
         if name == "stock":
             bs = _stock_sums(b)
             as_ = _stock_sums(a)

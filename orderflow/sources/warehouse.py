@@ -97,13 +97,18 @@ class Warehouse:
         return path
 
     def read(self, paths: list[str], schema: T.StructType | None = None) -> DataFrame:
-        """A table from its segments (an empty table of ``schema`` when none)."""
+        """A table from its segments (an empty table of ``schema`` when none).
+
+        With a ``schema`` every segment is read with it, so a segment that a
+        load left empty still reads as a table.
+        """
         if not paths:
             if schema is None:
                 raise ValueError("an empty table needs a schema")
             return self.spark.createDataFrame([], schema)
         out = None
         for p in paths:
-            df = self.spark.read.parquet(p)
+            reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+            df = reader.parquet(p)
             out = df if out is None else out.unionByName(df, allowMissingColumns=True)
         return out
