@@ -297,13 +297,25 @@ def customer_contact_issues_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_distinct_buyers_by_day_job(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct buyers per purchase day, estimated with HyperLogLog++ (about 1% error)."""
+    """Distinct buyers per purchase day.
+
+    A HyperLogLog++ sketch at 1% relative error can still miss a small day by
+    more than 5% (one buyer in twenty), so the count is taken exactly with a
+    two-level aggregation: (day, buyer) pairs combine map-side, then each day
+    counts its pairs.  Only distinct pairs cross the shuffle.
+    """
     s = _staging(spark, root)
-    return (
+    pairs = (
         s.where(F.col("purchase_date").isNotNull())
-        .withColumn("_code", F.when(norm_code("customer_code") != "", norm_code("customer_code")))
-        .groupBy("purchase_date")
-        .agg(F.approx_count_distinct("_code", 0.01).alias("buyers"))
+        .select("purchase_date", norm_code("customer_code").alias("_code"))
+        .where(F.col("_code") != "")
+        .groupBy("purchase_date", "_code")
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
+    days = s.where(F.col("purchase_date").isNotNull()).select("purchase_date").distinct()
+    counts = pairs.groupBy("purchase_date").agg(F.count(F.lit(1)).alias("buyers"))
+    return days.join(counts, "purchase_date", "left").select(
+        "purchase_date", F.coalesce("buyers", F.lit(0)).cast("bigint").alias("buyers")
     )
 
 
