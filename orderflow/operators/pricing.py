@@ -47,13 +47,19 @@ def order_lines(staging: DataFrame, sku_catalogue: DataFrame, distinct: bool = T
     shuffling far less.
     """
     q = qualifying_lines(staging)
-    codes = q.groupBy("source_order_id").agg(F.min("customer_code").alias("customer_code"))
-    base = q.select("source_order_id", "sku", "quantity")
     if distinct:
-        base = base.distinct()
+        # One scan: the distinct (order, SKU, quantity) lines carry the smallest
+        # code among their copies, and the order's code is the smallest of
+        # those.  The window runs over distinct lines, at most one per SKU and
+        # quantity of an order, so even an order with a huge share of the
+        # feed's rows stays small here.
+        base = q.groupBy("source_order_id", "sku", "quantity").agg(F.min("customer_code").alias("_code"))
+        coded = base.withColumn("customer_code", F.min("_code").over(Window.partitionBy("source_order_id")))
+    else:
+        codes = q.groupBy("source_order_id").agg(F.min("customer_code").alias("customer_code"))
+        coded = q.select("source_order_id", "sku", "quantity").join(codes, "source_order_id")
     return (
-        base.join(codes, "source_order_id")
-        .join(sku_catalogue.select("sku", "price", "product_id"), "sku", "left")
+        coded.join(sku_catalogue.select("sku", "price", "product_id"), "sku", "left")
         .withColumn("line_total", (F.col("quantity") * F.col("price")).cast("decimal(10,2)"))
         .select(*LINE_COLUMNS)
     )
