@@ -106,7 +106,7 @@ def allocate_by_value_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def allocate_per_line_job(spark: SparkSession, root: str) -> DataFrame:
-    """Orders served checking each line alone, as the original system did."""
+    """Orders served checking each line alone against the balance."""
     return _allocate(spark, root, "customer", "per_line")
 
 
@@ -429,3 +429,10 @@ def incremental_allocation_job(spark: SparkSession, root: str) -> DataFrame:
     w = Workload.load(spark, root)
     cat = catalogue(w.products, load_products(w.staging, w.products))
     return incremental.incremental_allocation(w.staging, cat, opening_balances(w.stock))
+
+
+def stock_cover_days_job(spark: SparkSession, root: str) -> DataFrame:
+    """Days of cover per SKU: closing stock after a run over the forecast daily rate."""
+    run = _run(spark, root)
+    fc = forecast.demand_forecast(run.lines, run.order_dates(), run.inputs.moves)
+    return forecast.stock_cover(run.closing_stock(), fc)

@@ -15,7 +15,7 @@ bounds in rounds.  For an undecided row (order, SKU) let
 
 With non-negative debits the true consumption before the order lies in
 ``[lo, hi]``.  So an order is accepted when ``stock - hi >= need`` on all its
-rows, and rejected when ``stock - lo < need`` on any row; both verdicts equal
+rows, and rejected when ``stock - lo < need`` on any row; both decisions equal
 the sequential one.  The first undecided order in the sequence has
 ``lo == hi``, so every round decides at least one order, and in practice a
 large share of them.  Rejected rows leave at once; accepted rows stay one
@@ -55,8 +55,9 @@ def order_demand(lines: DataFrame, check: str = "summed") -> DataFrame:
     """One row per (order, SKU) with what the order needs and what it debits.
 
     ``summed`` needs the total of the order's lines for the SKU.
-    ``per_line`` checks each line alone, so the need is the largest line while
-    the debit is still the total, as the original system did.
+    ``per_line`` checks each line alone against the balance, so the need is
+    the largest line while the debit is still the total and a balance can go
+    below zero.
     """
     if check not in ("summed", "per_line"):
         raise ValueError(f"unknown check {check!r}; use 'summed' or 'per_line'")
@@ -228,7 +229,7 @@ def allocate_demand(
                 "_bad": F.col("stock") - F.col("lo") < F.col("need"),
             }
         )
-        verdict = open_rows.groupBy(ORDER).agg(
+        outcome = open_rows.groupBy(ORDER).agg(
             F.bool_and("_ok").alias("_all_ok"),
             F.bool_or("_bad").alias("_any_bad"),
             F.min("sku").alias("_first_sku"),
@@ -239,8 +240,8 @@ def allocate_demand(
             .alias("status"),
             "_first_sku",
         )
-        judged = (
-            open_rows.join(verdict, ORDER)
+        marked = (
+            open_rows.join(outcome, ORDER)
             .select(
                 ORDER,
                 "sku",
@@ -254,8 +255,8 @@ def allocate_demand(
             )
             .checkpoint(eager=True)
         )
-        decided.append(judged.where(F.col("_first") & F.col("status").isNotNull()).select(ORDER, "status"))
-        state = judged.where(F.col("status").isNull() | (F.col("status") == "processed")).select(
+        decided.append(marked.where(F.col("_first") & F.col("status").isNotNull()).select(ORDER, "status"))
+        state = marked.where(F.col("status").isNull() | (F.col("status") == "processed")).select(
             ORDER,
             "sku",
             "bucket",
@@ -265,7 +266,7 @@ def allocate_demand(
             "stock",
             F.col("status").isNotNull().alias("acc"),
         )
-        counts = judged.where(F.col("status").isNull()).agg(
+        counts = marked.where(F.col("status").isNull()).agg(
             F.count(F.lit(1)).alias("rows"), F.sum(F.col("_first").cast("bigint")).alias("orders")
         ).first()
         still_open, open_rows_left = int(counts["orders"] or 0), int(counts["rows"] or 0)

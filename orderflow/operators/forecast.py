@@ -67,3 +67,25 @@ def demand_forecast(
             F.coalesce("net_moves_28d", F.lit(0)).cast("bigint").alias("net_moves_28d"),
         )
     )
+
+
+def stock_cover(closing: DataFrame, forecast: DataFrame) -> DataFrame:
+    """Days each SKU's closing stock lasts at its forecast daily rate.
+
+    ``closing``: sku, closing (after a fulfilment run).  ``forecast``: the
+    output of ``demand_forecast``.  SKUs without recent demand have no cover
+    figure (null); SKUs at or below zero have zero days.
+    """
+    days = F.when(F.col("daily_rate") > 0, F.greatest(F.col("closing"), F.lit(0)) / F.col("daily_rate"))
+    return (
+        closing.select("sku", "closing")
+        .join(forecast.select("sku", "daily_rate", "forecast_units"), "sku", "left")
+        .select(
+            "sku",
+            "closing",
+            F.coalesce("daily_rate", F.lit(0.0)).alias("daily_rate"),
+            F.coalesce("forecast_units", F.lit(0)).cast("bigint").alias("forecast_units"),
+            days.alias("days_of_cover"),
+            (F.col("closing") < F.coalesce("forecast_units", F.lit(0))).alias("short_next_week"),
+        )
+    )

@@ -16,6 +16,8 @@ stock, purchases and fulfilments; rejected feed lines go to quarantine.
 from __future__ import annotations
 
 import datetime as dt
+import logging
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,6 +58,7 @@ from orderflow.sources.tables import read_table, table_path
 from orderflow.sources.warehouse import Warehouse
 
 ORDER = "source_order_id"
+log = logging.getLogger(__name__)
 
 STEPS = ["create_tables", "load_feed_files", "normalise_staging", "restock", "process_orders"]
 
@@ -258,6 +261,13 @@ class EtlRun:
         state = self._append(state, "fulfilments", run.fulfilments(start_id=fulfilment_start), step)
         return {**state, FULFILMENT_START: [str(fulfilment_start)]}
 
+    def reset_tables(self, drop: bool = False) -> None:
+        """Empty (or drop) the eight tables and the quarantine in one commit.
+
+        After a drop the next run starts again from the input tables.
+        """
+        self.wh.reset(self.run_id, [*AUDITED, "quarantine"], drop=drop)
+
     # Driving -------------------------------------------------------------------
 
     def run(self) -> dict:
@@ -268,8 +278,10 @@ class EtlRun:
         for step in STEPS:
             if step in done:
                 continue
+            started = time.time()
             state = getattr(self, step)(state)
             self.wh.record_step(self.run_id, step, state)
+            log.info("run %s: %s done in %.1fs", self.run_id, step, time.time() - started)
             if self.stop_after == step:
                 raise StepFailed(f"stopped after {step}")
         self.wh.publish(self.run_id, state)

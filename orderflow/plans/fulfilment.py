@@ -225,27 +225,6 @@ class FulfilmentRun:
         numbered = assign_ids(rows, [ORDER, "sku", "quantity"], start=start_id, id_col="purchase_id")
         return numbered.select("purchase_id", ORDER, "product_id", "sku", "purchase_date", "status")
 
-    def purchases_fanout(self, start_id: int = 1) -> DataFrame:
-        """Purchases as the original system wrote them.
-
-        Each priced line of a visited order is paired with every staging row
-        of that order and dated from it.  The pairing is the point of this
-        ledger, so its size is lines x staging rows per order.
-        """
-        staged = self.inputs.staging.where(F.col(ORDER).isNotNull()).select(ORDER, "purchase_date")
-        return (
-            self.lines.join(self.decisions, ORDER)
-            .select(ORDER, "product_id", "status")
-            .join(staged, ORDER)
-            .select(
-                (F.lit(start_id) + F.monotonically_increasing_id()).alias("purchase_id"),
-                ORDER,
-                "product_id",
-                "purchase_date",
-                "status",
-            )
-        )
-
     def fulfilments(self, start_id: int = 1) -> DataFrame:
         """One ledger row per visited order, numbered in service order."""
         return self.visited.select(

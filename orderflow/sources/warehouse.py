@@ -63,7 +63,8 @@ class Warehouse:
         """Table name -> segment paths of the latest publish commit."""
         for c in reversed(self._commits()):
             if c["kind"] == "publish":
-                return json.loads(c["state"])
+                state = json.loads(c["state"])
+                return {} if "@dropped" in state else state
         return {}
 
     def run_progress(self, run_id: str) -> tuple[list[str], dict[str, list[str]] | None]:
@@ -82,6 +83,22 @@ class Warehouse:
     def publish(self, run_id: str, state: dict[str, list[str]]) -> None:
         self._record(run_id, "publish", "publish", state)
 
+    def reset(self, run_id: str, tables: list[str], drop: bool = False) -> None:
+        """Empty the named tables (``drop``: forget them) in one commit.
+
+        Earlier segments stay where they are, so a reset is itself a
+        snapshot that later commits supersede; nothing is deleted.
+        """
+        state = dict(self.published())
+        for name in tables:
+            if drop:
+                state.pop(name, None)
+            else:
+                state[name] = []
+        if drop and not any(k for k in state if not k.startswith("@")):
+            state = {"@dropped": [run_id]}
+        self.publish(run_id, state)
+
     # Data ------------------------------------------------------------------
 
     def segment_path(self, table: str, run_id: str, step: str) -> str:

@@ -35,3 +35,28 @@ def serve(lines, opening, priority="customer", check="summed"):
         else:
             status[o] = "pending"
     return status, dict(bal)
+
+
+def serve_with_turns(lines, opening, order_keys):
+    """Serve orders in ``order_keys`` order (summed need); also report shortfalls.
+
+    Returns {order: status}, closing balances, and {(order, sku): (need, balance)}
+    for every SKU that blocked a pending order.
+    """
+    need = defaultdict(lambda: defaultdict(int))
+    for r in lines:
+        need[r["source_order_id"]][r["sku"]] += r["quantity"]
+    bal = defaultdict(int, opening)
+    status, blocked = {}, {}
+    for o in order_keys:
+        if o not in need:
+            continue
+        short = {s: (n, bal[s]) for s, n in need[o].items() if bal[s] < n}
+        if short:
+            status[o] = "pending"
+            blocked.update({(o, s): v for s, v in short.items()})
+        else:
+            for s, n in need[o].items():
+                bal[s] -= n
+            status[o] = "processed"
+    return status, dict(bal), blocked

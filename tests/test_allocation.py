@@ -5,13 +5,11 @@ from decimal import Decimal
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from orderflow import jobs
 from orderflow.operators.allocation import (
     AllocationDidNotConverge,
     allocate,
-    allocate_demand,
     check_availability,
     order_demand,
 )
@@ -125,7 +123,7 @@ def test_matches_sequential_loop(spark, orders, opening, priority, check, tail_r
     assert statuses(out) == want
 
 
-def _reference(root, priority, check):
+def _sequential_answer(root, priority, check):
     con = duck(root)
     res = con.execute(pricing_sql.ORDER_LINES)
     names = [d[0] for d in res.description]
@@ -142,5 +140,5 @@ def _reference(root, priority, check):
 ])
 def test_tables_match_sequential_loop(spark, scale, priority, check, job):
     root = data_root(scale)
-    want, _ = _reference(root, priority, check)
+    want, _ = _sequential_answer(root, priority, check)
     assert statuses(job(spark, root)) == want

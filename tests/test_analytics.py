@@ -2,9 +2,9 @@
 
 import math
 import re
+import tempfile
 from collections import defaultdict
 
-from pyspark.sql import functions as F
 
 from orderflow import jobs
 from orderflow.operators import pricing_sql
@@ -142,3 +142,18 @@ def test_incremental_allocation_matches_batch_by_batch_loop(spark):
             want[o] = (b, status[o])
         decided |= new
     assert got == want
+
+
+def test_incremental_allocator_resumes_without_redeciding(spark):
+    root = data_root("sf0.001")
+    w = Workload.load(spark, root)
+    cat = catalogue(w.products, load_products(w.staging, w.products))
+    opening = opening_balances(w.stock)
+    whole = {r["source_order_id"]: (r["decided_batch"], r["status"]) for r in incremental_allocation(w.staging, cat, opening).collect()}
+    batches = [r[0] for r in w.staging.groupBy("batch_id").agg({"loaded_at": "min"}).orderBy("min(loaded_at)", "batch_id").collect()]
+    early = w.staging.where(w.staging.batch_id.isin(batches[: len(batches) // 2]))
+    allocator = IncrementalAllocator(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    allocator.apply(early, cat, opening)
+    resumed = IncrementalAllocator(spark, allocator.state_dir)
+    got = {r["source_order_id"]: (r["decided_batch"], r["status"]) for r in resumed.apply(w.staging, cat, opening).collect()}
+    assert got == whole

@@ -79,3 +79,18 @@ def test_audit_counts(spark):
         assert r["rows_after"] == r["rows_before"] + r["rows_inserted"]
     assert audit["fulfilments"]["rows_before"] == 0
     assert audit["orders"]["rows_changed"] > 0
+
+
+def test_reset_empties_then_drop_starts_over(spark):
+    root = data_root("sf0.001")
+    warehouse = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    run = EtlRun(spark, root, warehouse, "r-1")
+    state = run.create_tables(None)
+    run.wh.publish("r-1", state)
+    EtlRun(spark, root, warehouse, "r-2").reset_tables()
+    emptied = EtlRun(spark, root, warehouse, "r-3")
+    tables = emptied.create_tables(None)
+    assert all(emptied._read(tables, t).count() == 0 for t in ["staging", "orders", "stock", "fulfilments"])
+    EtlRun(spark, root, warehouse, "r-4").reset_tables(drop=True)
+    fresh = EtlRun(spark, root, warehouse, "r-5")
+    assert fresh._read(fresh.create_tables(None), "staging").count() > 0

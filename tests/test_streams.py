@@ -5,7 +5,6 @@ from datetime import timedelta
 
 from pyspark.sql import functions as F
 
-from orderflow.functions.columns import norm_code
 from orderflow.operators.stock import restock
 from orderflow.schemas import FEED_COLUMNS
 from orderflow.sources.tables import Workload, read_table
