@@ -40,6 +40,7 @@ from orderflow.plans.fulfilment import (
     FulfilmentInputs,
     FulfilmentRun,
     adjust_stock_rows,
+    apply_statuses,
 )
 from orderflow.schemas import (
     CUSTOMERS_SCHEMA,
@@ -53,7 +54,7 @@ from orderflow.schemas import (
     STAGING_SCHEMA,
 )
 from orderflow.session import scratch_path
-from orderflow.sources.feed import read_feed, validate_feed
+from orderflow.sources.feed import header_faults, parse_lines
 from orderflow.sources.tables import read_table, table_path
 from orderflow.sources.warehouse import Warehouse
 
@@ -173,12 +174,18 @@ class EtlRun:
         loaded = staging.select("batch_id").distinct()
         raw = self._input("feed_files").withColumn("batch_id", F.regexp_replace("file_name", r"\.csv$", ""))
         new_raw = raw.join(loaded, "batch_id", "left_anti")
-        lines = read_feed(new_raw).select(
+        # Parse once; valid lines and rejects are two filters of the same rows.
+        parsed = parse_lines(new_raw.drop("batch_id")).checkpoint(eager=True)
+        lines = parsed.where(F.col("reason").isNull()).select(
             F.regexp_replace("file_name", r"\.csv$", "").alias("batch_id"),
             *FEED_COLUMNS,
             F.lit(self.as_of).cast("timestamp_ntz").alias("loaded_at"),
         )
-        rejects = validate_feed(new_raw.drop("batch_id"))
+        rejects = (
+            parsed.where(F.col("reason").isNotNull())
+            .select("file_name", "line_no", "reason", "line")
+            .unionByName(header_faults(new_raw.drop("batch_id")))
+        )
         state = self._append(state, "staging", lines, "load_feed_files", partition_by="batch_id")
         return self._append(state, "quarantine", rejects, "load_feed_files")
 
@@ -255,8 +262,11 @@ class EtlRun:
             self._replace(state, "stock", adjust_stock_rows(stock, debits), step)
             raise StepFailed(f"stopped inside {step}")
         state = self._replace(state, "stock", adjust_stock_rows(stock, debits), step)
-        # Orders the run visits without a header yet get one (as load_orders).
-        state = self._replace(state, "orders", run.order_statuses().select(*orders.columns), step)
+        # Orders the run visits without a header yet get one (as load_orders);
+        # after normalisation there are none, and the loads are skipped.
+        headless = run.decisions.join(orders.select(ORDER), ORDER, "left_anti").limit(1).count() > 0
+        statuses = run.order_statuses() if headless else apply_statuses(orders, run.decisions)
+        state = self._replace(state, "orders", statuses.select(*orders.columns), step)
         state = self._append(state, "purchases", run.purchases(start_id=purchases_start), step)
         state = self._append(state, "fulfilments", run.fulfilments(start_id=fulfilment_start), step)
         return {**state, FULFILMENT_START: [str(fulfilment_start)]}

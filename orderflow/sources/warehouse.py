@@ -38,26 +38,37 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 class Warehouse:
-    """Tables of one deployment, kept under ``root``."""
+    """Tables of one deployment, kept under ``root``.
+
+    One writer at a time: an instance reads the commit list once and adds
+    its own commits to it as it writes them.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._known: list[dict] | None = None
 
     # Commits ---------------------------------------------------------------
 
     def _commits(self) -> list[dict]:
-        path = f"{self.root}/commits"
-        if not path_exists(self.spark, path):
-            return []
-        rows = self.spark.read.schema(COMMIT_SCHEMA).parquet(path).collect()
-        return sorted((r.asDict() for r in rows), key=lambda r: r["commit_id"])
+        """All commits, oldest first; read once, then kept up to date by this writer."""
+        if self._known is None:
+            path = f"{self.root}/commits"
+            if not path_exists(self.spark, path):
+                self._known = []
+            else:
+                rows = self.spark.read.schema(COMMIT_SCHEMA).parquet(path).collect()
+                self._known = sorted((r.asDict() for r in rows), key=lambda r: r["commit_id"])
+        return list(self._known)
 
     def _record(self, run_id: str, step: str, kind: str, state: dict[str, list[str]]) -> None:
+        known = self._commits()
         commit_id = f"{time.time_ns():020d}"
         row = (commit_id, run_id, step, kind, json.dumps(state, sort_keys=True))
         df = self.spark.createDataFrame([row], COMMIT_SCHEMA).coalesce(1)
         df.write.mode("overwrite").parquet(f"{self.root}/commits/commit={commit_id}")
+        self._known = known + [dict(zip(COMMIT_SCHEMA.names, row))]
 
     def published(self) -> dict[str, list[str]]:
         """Table name -> segment paths of the latest publish commit."""
