@@ -35,7 +35,7 @@ def read_raw_files(spark: SparkSession, path: str) -> DataFrame:
     Each file is read whole by one task (``wholetext``), which is what a
     line number needs; order files are small next to a task's memory.
     """
-    files = spark.read.option("wholetext", True).text(path).select(
+    files = spark.read.text(path, wholetext=True).select(
         F.regexp_extract(F.input_file_name(), r"([^/]+)$", 1).alias("file_name"), F.col("value")
     )
     lines = files.select(
