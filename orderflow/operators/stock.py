@@ -42,7 +42,7 @@ def counted_moves(moves: DataFrame, as_of: dt.datetime | None) -> DataFrame:
     """
     m = moves.where(is_filled("sku"))
     if as_of is not None:
-        m = m.where(F.col("recorded_at") < F.lit(as_of).cast("timestamp_ntz"))
+        m = m.where(F.col("recorded_at") < F.lit(as_of.isoformat(sep=" ")).cast("timestamp_ntz"))
     return (
         distinct_moves(m)
         .select(norm_code("sku").alias("sku"), F.coalesce(F.col("quantity").cast("bigint"), F.lit(0)).alias("q"))

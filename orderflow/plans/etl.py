@@ -179,7 +179,7 @@ class EtlRun:
         lines = parsed.where(F.col("reason").isNull()).select(
             F.regexp_replace("file_name", r"\.csv$", "").alias("batch_id"),
             *FEED_COLUMNS,
-            F.lit(self.as_of).cast("timestamp_ntz").alias("loaded_at"),
+            F.lit(self.as_of.isoformat(sep=" ")).cast("timestamp_ntz").alias("loaded_at"),
         )
         rejects = (
             parsed.where(F.col("reason").isNotNull())
@@ -223,7 +223,7 @@ class EtlRun:
         moves = self._input("stock_moves")
         through = state.get(RESTOCKED_THROUGH)
         if through:
-            moves = moves.where(F.col("recorded_at") >= F.lit(dt.datetime.fromisoformat(through[0])).cast("timestamp_ntz"))
+            moves = moves.where(F.col("recorded_at") >= F.lit(dt.datetime.fromisoformat(through[0]).isoformat(sep=" ")).cast("timestamp_ntz"))
         deltas = counted_moves(moves, self.as_of).select("sku", F.col("moved").alias("delta")).checkpoint(eager=True)
         stocked = stock.where(F.col("sku").isNotNull()).select(norm_code("sku").alias("sku")).distinct()
         unstocked = deltas.join(stocked, "sku", "left_anti")

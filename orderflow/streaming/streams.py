@@ -317,7 +317,7 @@ def status_events(run: FulfilmentRun, run_id: str) -> DataFrame:
             F.coalesce("status_before", F.lit("none")).alias("status_before"),
             F.col("status").alias("status_after"),
             F.lit(run_id).alias("run_id"),
-            F.lit(run.as_of).cast("timestamp_ntz").alias("decided_at"),
+            F.lit(run.as_of.isoformat(sep=" ")).cast("timestamp_ntz").alias("decided_at"),
         )
         .where(F.col("status_before") != F.col("status_after"))
     )
