@@ -70,14 +70,17 @@ def order_lines_all_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def order_totals_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per order: customer, priced lines, units and value."""
     return order_totals(_priced(spark, root)[1]).select(ORDER, "customer_code", "n_lines", "units", "amount")
 
 
 def lines_by_value_job(spark: SparkSession, root: str) -> DataFrame:
+    """Priced lines numbered by value, highest first."""
     return lines_by_value(_priced(spark, root)[1])
 
 
 def order_queue_job(spark: SparkSession, root: str, priority: str = "customer") -> DataFrame:
+    """Every priced order with its place in the service sequence."""
     return order_queue(order_totals(_priced(spark, root)[1]), priority)
 
 
@@ -85,6 +88,7 @@ def order_queue_job(spark: SparkSession, root: str, priority: str = "customer")
 
 
 def check_availability_job(spark: SparkSession, root: str) -> DataFrame:
+    """Each order tested alone against the opening stock snapshot."""
     w, lines = _priced(spark, root)
     return check_availability(order_demand(lines), opening_balances(w.stock))
 
@@ -111,6 +115,7 @@ def allocate_per_line_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def restock_job(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Opening, moved and closing stock per SKU at ``as_of``."""
     w = Workload.load(spark, root)
     return restock(w.stock, w.moves, as_of)
 
@@ -129,22 +134,27 @@ def process_orders_rerun_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def debit_stock_job(spark: SparkSession, root: str) -> DataFrame:
+    """Opening, debited and closing stock per SKU after one run."""
     return _run(spark, root).closing_stock()
 
 
 def update_order_status_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every order header with the run's status where the run visited it."""
     return _run(spark, root).order_statuses().select("order_id", ORDER, "status")
 
 
 def processed_purchases_job(spark: SparkSession, root: str) -> DataFrame:
+    """Purchase rows for each priced line of the orders a run processed."""
     return _run(spark, root).purchases().where(F.col("status") == "processed")
 
 
 def pending_purchases_job(spark: SparkSession, root: str) -> DataFrame:
+    """Purchase rows for each priced line of the orders a run left pending."""
     return _run(spark, root).purchases().where(F.col("status") == "pending")
 
 
 def record_fulfilments_job(spark: SparkSession, root: str) -> DataFrame:
+    """One fulfilment ledger row per visited order, in service order."""
     return _run(spark, root).fulfilments()
 
 
@@ -152,36 +162,43 @@ def record_fulfilments_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def shortage_by_sku_job(spark: SparkSession, root: str) -> DataFrame:
+    """SKUs that blocked pending orders, with the units short and the value held up."""
     run = _run(spark, root)
     return reports.shortage_by_sku(run.turn_balances(), run.visited)
 
 
 def backorder_demand_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per SKU of pending orders: orders, units wanted and stock left."""
     run = _run(spark, root)
     return reports.backorder_demand(run.demand, run.decisions, run.closing_stock())
 
 
 def restock_recommendation_job(spark: SparkSession, root: str) -> DataFrame:
+    """Units to buy per SKU so every pending order could be served."""
     run = _run(spark, root)
     return reports.restock_recommendation(reports.backorder_demand(run.demand, run.decisions, run.closing_stock()))
 
 
 def pending_order_aging_job(spark: SparkSession, root: str) -> DataFrame:
+    """Age of every pending order at the run date, bucketed."""
     run = _run(spark, root)
     return reports.pending_order_aging(run.visited, run.order_dates(), run.as_of)
 
 
 def fill_rate_by_day_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per order date: visited and processed orders and value."""
     run = _run(spark, root)
     return reports.fill_rate_by_day(run.visited, run.order_dates())
 
 
 def fulfilment_by_shipping_service_job(spark: SparkSession, root: str) -> DataFrame:
+    """Processed and pending orders and value per shipping service."""
     run = _run(spark, root)
     return reports.fulfilment_by_shipping_service(run.visited, order_service(run.inputs.staging))
 
 
 def status_transitions_job(spark: SparkSession, root: str) -> DataFrame:
+    """Orders and value by status before and after one run."""
     run = _run(spark, root)
     return reports.status_transitions(run.totals, run.inputs.headers, run.decisions)
 
@@ -190,45 +207,54 @@ def status_transitions_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def customer_order_summary_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per customer: orders, units, value, first and last order date."""
     w, lines = _priced(spark, root)
     return reports.customer_order_summary(order_totals(lines), order_dates(w.staging))
 
 
 def top_customers_by_value_job(spark: SparkSession, root: str) -> DataFrame:
+    """The hundred customers with the highest order value."""
     w, lines = _priced(spark, root)
     return reports.top_customers_by_value(reports.customer_order_summary(order_totals(lines), order_dates(w.staging)))
 
 
 def top_skus_by_demand_job(spark: SparkSession, root: str) -> DataFrame:
+    """The fifty SKUs with the most units ordered."""
     return reports.top_skus_by_demand(_priced(spark, root)[1])
 
 
 def daily_demand_by_sku_job(spark: SparkSession, root: str) -> DataFrame:
+    """Units and orders per SKU per order date."""
     w, lines = _priced(spark, root)
     return reports.daily_demand_by_sku(lines, order_dates(w.staging))
 
 
 def sales_rollup_geo_job(spark: SparkSession, root: str) -> DataFrame:
+    """Order value by country, state and city with subtotals and a total."""
     w, lines = _priced(spark, root)
     return reports.sales_rollup_geo(order_totals(lines), order_place(w.staging))
 
 
 def repeat_customer_cohorts_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per month of first order: customers and those ordering again within 90 days."""
     w, lines = _priced(spark, root)
     return reports.repeat_customer_cohorts(order_totals(lines), order_dates(w.staging))
 
 
 def approx_order_value_quantiles_job(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median, p90 and p99 of order value per month."""
     w, lines = _priced(spark, root)
     return reports.approx_order_value_quantiles(order_totals(lines), order_dates(w.staging))
 
 
 def unstocked_skus_job(spark: SparkSession, root: str) -> DataFrame:
+    """Ordered SKUs without any stock row."""
     w, lines = _priced(spark, root)
     return quality.unstocked_skus(lines, w.stock)
 
 
 def price_mismatch_lines_job(spark: SparkSession, root: str) -> DataFrame:
+    """Feed lines whose own price differs from the catalogue price, per SKU."""
     w = Workload.load(spark, root)
     return quality.price_mismatch_lines(w.staging, stored_catalogue(w.products))
 
@@ -241,58 +267,72 @@ def _staging(spark: SparkSession, root: str) -> DataFrame:
 
 
 def staging_profile_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per feed column: nulls, blanks, over-limit values and distinct values."""
     return quality.staging_profile(_staging(spark, root))
 
 
 def duplicate_staging_lines_job(spark: SparkSession, root: str) -> DataFrame:
+    """Staging rows repeated with every column equal."""
     return quality.duplicate_staging_lines(_staging(spark, root))
 
 
 def redelivered_batches_job(spark: SparkSession, root: str) -> DataFrame:
+    """Batches whose lines repeat an earlier batch exactly."""
     return quality.redelivered_batches(_staging(spark, root))
 
 
 def late_lines_job(spark: SparkSession, root: str) -> DataFrame:
+    """Staging lines loaded more than two days after purchase."""
     return quality.late_lines(_staging(spark, root))
 
 
 def customers_by_tax_id_job(spark: SparkSession, root: str) -> DataFrame:
+    """Tax ids shared by two or more customer codes."""
     return quality.customers_by_tax_id(_staging(spark, root), read_table(spark, root, "customer_master"))
 
 
 def customer_address_variants_job(spark: SparkSession, root: str) -> DataFrame:
+    """Delivery addresses per customer code and the one the customer row keeps."""
     return quality.customer_address_variants(_staging(spark, root))
 
 
 def stock_duplicate_skus_job(spark: SparkSession, root: str) -> DataFrame:
+    """SKUs with more than one stock row."""
     return quality.stock_duplicate_skus(read_table(spark, root, "stock_levels"))
 
 
 def order_customer_conflicts_job(spark: SparkSession, root: str) -> DataFrame:
+    """Feed orders whose lines name more than one customer code."""
     return quality.order_customer_conflicts(_staging(spark, root))
 
 
 def sku_price_changes_job(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct unit prices per SKU over the year, first and last."""
     return quality.sku_price_changes(_staging(spark, root))
 
 
 def late_stock_moves_job(spark: SparkSession, root: str) -> DataFrame:
+    """Stock moves recorded more than a day after they happened."""
     return quality.late_stock_moves(read_table(spark, root, "stock_moves"))
 
 
 def duplicate_stock_moves_job(spark: SparkSession, root: str) -> DataFrame:
+    """Stock moves repeating an earlier one in every field but the id."""
     return quality.duplicate_stock_moves(read_table(spark, root, "stock_moves"))
 
 
 def stock_move_daily_balance_job(spark: SparkSession, root: str) -> DataFrame:
+    """Net daily stock movement per SKU with its running total."""
     return quality.stock_move_daily_balance(read_table(spark, root, "stock_moves"))
 
 
 def currency_mix_job(spark: SparkSession, root: str) -> DataFrame:
+    """Staging lines, orders and units per currency."""
     return quality.currency_mix(_staging(spark, root))
 
 
 def customer_contact_issues_job(spark: SparkSession, root: str) -> DataFrame:
+    """Customer codes with missing or malformed contact data."""
     return quality.customer_contact_issues(_staging(spark, root))
 
 
@@ -339,10 +379,12 @@ def approx_top_skus_job(spark: SparkSession, root: str, share: float = 0.01) ->
 
 
 def assign_ids_job(spark: SparkSession, root: str, start: int = 1) -> DataFrame:
+    """Dense ids for the distinct SKUs of staging."""
     return keys.distinct_sku_ids(_staging(spark, root), start=start)
 
 
 def duplicate_keys_job(spark: SparkSession, root: str) -> DataFrame:
+    """Key values found on more than one row, and null primary keys."""
     t = {n: read_table(spark, root, n) for n in ["customer_master", "product_master", "stock_levels", "order_headers", "stock_moves"]}
     checks = [
         keys.duplicate_keys(t["customer_master"], "customer_master", "customer_id", primary=True),
@@ -362,6 +404,7 @@ def duplicate_keys_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def orphan_rows_job(spark: SparkSession, root: str) -> DataFrame:
+    """Rows whose foreign key matches no parent row."""
     headers = read_table(spark, root, "order_headers")
     customers = read_table(spark, root, "customer_master")
     stock = read_table(spark, root, "stock_levels")
@@ -375,22 +418,26 @@ def orphan_rows_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_customers_job(spark: SparkSession, root: str) -> DataFrame:
+    """New customer rows for codes the customer table lacks."""
     w = Workload.load(spark, root)
     return load_customers(w.staging, w.customers)
 
 
 def load_products_job(spark: SparkSession, root: str) -> DataFrame:
+    """New product rows for SKUs the catalogue lacks."""
     w = Workload.load(spark, root)
     return load_products(w.staging, w.products)
 
 
 def load_orders_job(spark: SparkSession, root: str) -> DataFrame:
+    """New order headers for feed orders without one."""
     w = Workload.load(spark, root)
     new_customers = load_customers(w.staging, w.customers)
     return load_orders(w.staging, w.headers, w.customers, new_customers)
 
 
 def load_order_items_job(spark: SparkSession, root: str) -> DataFrame:
+    """Order items for every staging line of the newly headed orders."""
     w = Workload.load(spark, root)
     new_customers = load_customers(w.staging, w.customers)
     new_orders = load_orders(w.staging, w.headers, w.customers, new_customers)
@@ -399,20 +446,24 @@ def load_order_items_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def seed_stock_job(spark: SparkSession, root: str) -> DataFrame:
+    """Zero stock rows for products whose SKU has none."""
     w = Workload.load(spark, root)
     products = all_products(w.products, load_products(w.staging, w.products))
     return seed_stock(products, w.stock)
 
 
 def payment_delay_stats_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per purchase month: orders, unpaid, paid early, and payment delay."""
     return quality.payment_delay_stats(_staging(spark, root))
 
 
 def customer_address_history_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per customer, the delivery addresses used over time as versioned periods."""
     return history.customer_address_history(_staging(spark, root))
 
 
 def customer_identity_resolution_job(spark: SparkSession, root: str) -> DataFrame:
+    """Customer codes linked through shared tax ids or e-mails, transitively."""
     staging = _staging(spark, root)
     customers = read_table(spark, root, "customer_master")
     return identity.resolve_identities(
@@ -421,11 +472,13 @@ def customer_identity_resolution_job(spark: SparkSession, root: str) -> DataFram
 
 
 def demand_forecast_by_sku_job(spark: SparkSession, root: str) -> DataFrame:
+    """Next week's units per SKU from recent daily demand."""
     w, lines = _priced(spark, root)
     return forecast.demand_forecast(lines, order_dates(w.staging), w.moves)
 
 
 def incremental_allocation_job(spark: SparkSession, root: str) -> DataFrame:
+    """Orders decided batch by batch as staging batches arrive."""
     w = Workload.load(spark, root)
     cat = catalogue(w.products, load_products(w.staging, w.products))
     return incremental.incremental_allocation(w.staging, cat, opening_balances(w.stock))
