@@ -54,7 +54,7 @@ from orderflow.schemas import (
     STAGING_SCHEMA,
 )
 from orderflow.session import scratch_path
-from orderflow.sources.feed import header_faults, parse_lines
+from orderflow.sources.feed import split_feed
 from orderflow.sources.tables import read_table, table_path
 from orderflow.sources.warehouse import Warehouse
 
@@ -174,18 +174,12 @@ class EtlRun:
         loaded = staging.select("batch_id").distinct()
         raw = self._input("feed_files").withColumn("batch_id", F.regexp_replace("file_name", r"\.csv$", ""))
         new_raw = raw.join(loaded, "batch_id", "left_anti")
-        # Parse once; valid lines and rejects are two filters of the same rows.
-        parsed = parse_lines(new_raw.drop("batch_id")).checkpoint(eager=True)
-        lines = parsed.where(F.col("reason").isNull()).select(
+        valid, rejects = split_feed(new_raw.drop("batch_id"))
+        lines = valid.select(
             F.regexp_replace("file_name", r"\.csv$", "").alias("batch_id"),
             *FEED_COLUMNS,
             F.lit(self.as_of.isoformat(sep=" ")).cast("timestamp_ntz").alias("loaded_at"),
         )
-        rejects = (
-            parsed.where(F.col("reason").isNotNull())
-            .select("file_name", "line_no", "reason", "line")
-            .unionByName(header_faults(new_raw.drop("batch_id")))
-        )
         state = self._append(state, "staging", lines, "load_feed_files", partition_by="batch_id")
         return self._append(state, "quarantine", rejects, "load_feed_files")
 

@@ -134,6 +134,22 @@ def validate_feed(raw: DataFrame) -> DataFrame:
     return rejects.unionByName(header_faults(raw))
 
 
+def split_feed(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Typed valid lines and rejects from one parse of the raw rows.
+
+    The parsed rows are checkpointed once, so both outputs read the same
+    parse instead of splitting every line twice.
+    """
+    parsed = parse_lines(raw).checkpoint(eager=True)
+    valid = parsed.where(F.col("reason").isNull()).select("file_name", "line_no", *FEED_COLUMNS)
+    rejects = (
+        parsed.where(F.col("reason").isNotNull())
+        .select("file_name", "line_no", "reason", "line")
+        .unionByName(header_faults(raw))
+    )
+    return valid, rejects
+
+
 def file_load_manifest(raw: DataFrame) -> DataFrame:
     """One row per file: line counts, header check, and an identical file.
 

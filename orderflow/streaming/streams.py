@@ -170,10 +170,22 @@ def daily_demand_stream(spark: SparkSession, landing: str, out: str, checkpoint:
     def write_epoch(batch: DataFrame, epoch: int) -> None:
         progress = _read_epochs(spark, f"{out}/progress", PROGRESS_SCHEMA)
         before = progress.where(F.col("epoch") < epoch).agg(F.max("max_date")).first()[0]
-        groups = batch.groupBy("loaded_at").agg(F.max("purchase_date").alias("_g"))
-        earlier = Window.orderBy("loaded_at").rowsBetween(Window.unboundedPreceding, -1)
-        prior = F.greatest(F.max("_g").over(earlier), F.lit(before).cast("date"))
-        marks = groups.select("loaded_at", F.date_sub(prior, days).alias("watermark"))
+        # Latest purchase date of the groups that arrived earlier: a running
+        # maximum over arrival groups, two-level by hour so no window has to
+        # hold a whole micro-batch's groups in one task.
+        groups = batch.groupBy("loaded_at").agg(F.max("purchase_date").alias("_g")).withColumn(
+            "_hour", F.date_trunc("hour", F.col("loaded_at").cast("timestamp"))
+        )
+        hours = groups.groupBy("_hour").agg(F.max("_g").alias("_h"))
+        earlier_hours = Window.orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
+        hours = hours.select("_hour", F.max("_h").over(earlier_hours).alias("_before_hour"))
+        earlier_in_hour = Window.partitionBy("_hour").orderBy("loaded_at").rowsBetween(Window.unboundedPreceding, -1)
+        prior = F.greatest(F.col("_in_hour"), F.col("_before_hour"), F.lit(before).cast("date"))
+        marks = (
+            groups.withColumn("_in_hour", F.max("_g").over(earlier_in_hour))
+            .join(hours, "_hour")
+            .select("loaded_at", F.date_sub(prior, days).alias("watermark"))
+        )
         rows = batch.join(marks, "loaded_at").checkpoint(eager=True)
         late = F.coalesce(F.col("purchase_date") < F.col("watermark"), F.lit(False))
         valid = is_filled("sku") & F.col("purchase_date").isNotNull() & (F.col("quantity") >= 1)

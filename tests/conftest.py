@@ -1,4 +1,3 @@
-import os
 import tempfile
 
 import pytest
@@ -6,10 +5,6 @@ import pytest
 from orderflow.session import build_session
 
 
-def data_root(scale: str) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
-
-
 @pytest.fixture(scope="session")
 def spark():
     session = build_session(

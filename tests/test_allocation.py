@@ -16,7 +16,7 @@ from orderflow.operators.allocation import (
 from orderflow.operators import pricing_sql
 
 from compare import duck
-from conftest import data_root
+from datadir import data_root
 from sequential import serve
 
 LINES_SCHEMA = "source_order_id bigint, sku string, quantity int, customer_code string, price decimal(10,2), line_total decimal(10,2), product_id bigint"

@@ -15,7 +15,7 @@ from orderflow.operators.stock import opening_balances
 from orderflow.sources.tables import Workload, read_table
 
 from compare import duck
-from conftest import data_root
+from datadir import data_root
 from sequential import serve
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from orderflow.plans.etl import EtlRun, StepFailed, run_audit
 
-from conftest import data_root
+from datadir import data_root
 
 
 def _sorted(df):

@@ -8,7 +8,7 @@ from orderflow.operators.stock import restock
 from orderflow.plans.fulfilment import FulfilmentInputs, FulfilmentRun
 from orderflow.sources.tables import Workload
 
-from conftest import data_root
+from datadir import data_root
 
 
 @pytest.fixture(scope="module")

@@ -6,7 +6,7 @@ from orderflow import jobs
 from orderflow.operators import pricing_sql
 
 from compare import assert_same, duck
-from conftest import data_root
+from datadir import data_root
 
 CASES = {
     "order_lines": (jobs.order_lines_job, pricing_sql.ORDER_LINES),

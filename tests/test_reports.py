@@ -9,7 +9,7 @@ from orderflow import jobs
 from orderflow.operators import pricing_sql, stock_sql
 
 from compare import duck
-from conftest import data_root
+from datadir import data_root
 from sequential import serve_with_turns
 
 

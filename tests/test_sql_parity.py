@@ -7,7 +7,7 @@ from orderflow.operators import keys_sql, normalise_sql, quality_sql, stock_sql
 from orderflow.sources import feed, feed_sql
 
 from compare import assert_same, duck
-from conftest import data_root
+from datadir import data_root
 
 CASES = {
     "restock": (jobs.restock_job, stock_sql.RESTOCK),

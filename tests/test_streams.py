@@ -10,7 +10,7 @@ from orderflow.schemas import FEED_COLUMNS
 from orderflow.sources.tables import Workload, read_table
 from orderflow.streaming import streams
 
-from conftest import data_root
+from datadir import data_root
 
 
 def _rows(df, cols):
