@@ -229,20 +229,13 @@ def allocate_demand(
                 "_bad": F.col("stock") - F.col("lo") < F.col("need"),
             }
         )
-        outcome = open_rows.groupBy(ORDER).agg(
-            F.bool_and("_ok").alias("_all_ok"),
-            F.bool_or("_bad").alias("_any_bad"),
-            F.min("sku").alias("_first_sku"),
-        ).select(
-            ORDER,
-            F.when(F.col("_all_ok"), F.lit("processed"))
-            .when(F.col("_any_bad"), F.lit("pending"))
-            .alias("status"),
-            "_first_sku",
-        )
+        # An order's rows are its distinct SKUs, so a window per order stays
+        # small even for an order with a large share of the feed's lines.
+        by_order = Window.partitionBy(ORDER)
+        all_ok = F.min(F.col("_ok").cast("int")).over(by_order) == 1
+        any_bad = F.max(F.col("_bad").cast("int")).over(by_order) == 1
         marked = (
-            open_rows.join(outcome, ORDER)
-            .select(
+            open_rows.select(
                 ORDER,
                 "sku",
                 "bucket",
@@ -250,8 +243,8 @@ def allocate_demand(
                 "need",
                 "debit",
                 (F.col("stock") - F.col("lo")).alias("stock"),
-                "status",
-                (F.col("sku") == F.col("_first_sku")).alias("_first"),
+                F.when(all_ok, F.lit("processed")).when(any_bad, F.lit("pending")).alias("status"),
+                (F.col("sku") == F.min("sku").over(by_order)).alias("_first"),
             )
             .checkpoint(eager=True)
         )
