@@ -429,5 +429,5 @@ def fulfilment_report_job(spark: SparkSession, root: str) -> DataFrame:
         run.wh.publish(run_id, state)
     ledger = run.wh.read(run.wh.published()["fulfilments"], FULFILMENTS_SCHEMA)
     export = f"{warehouse}/exports/fulfilments"
-    ledger.write.mode("overwrite").option("header", True).option("sep", ";").csv(export)
+    ledger.write.option("header", True).option("sep", ";").csv(export)
     return spark.read.schema(FULFILMENTS_SCHEMA).option("header", True).option("sep", ";").csv(export)

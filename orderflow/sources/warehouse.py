@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import json
 import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -67,7 +68,7 @@ class Warehouse:
         commit_id = f"{time.time_ns():020d}"
         row = (commit_id, run_id, step, kind, json.dumps(state, sort_keys=True))
         df = self.spark.createDataFrame([row], COMMIT_SCHEMA).coalesce(1)
-        df.write.mode("overwrite").parquet(f"{self.root}/commits/commit={commit_id}")
+        df.write.parquet(f"{self.root}/commits/commit={commit_id}")
         self._known = known + [dict(zip(COMMIT_SCHEMA.names, row))]
 
     def published(self) -> dict[str, list[str]]:
@@ -116,9 +117,13 @@ class Warehouse:
         return f"{self.root}/tables/{table}/run={run_id}/step={step}"
 
     def write(self, df: DataFrame, table: str, run_id: str, step: str, partition_by: str | None = None) -> str:
-        """Write one segment; rewriting the same (run, step) replaces it."""
-        path = self.segment_path(table, run_id, step)
-        writer = df.write.mode("overwrite")
+        """Write one segment into a new attempt folder and return its path.
+
+        A step that is repeated after a failure writes a new attempt; only the
+        attempt a commit names is ever read, and nothing is overwritten.
+        """
+        path = f"{self.segment_path(table, run_id, step)}/attempt={uuid.uuid4().hex}"
+        writer = df.write
         if partition_by:
             writer = writer.partitionBy(partition_by)
         writer.parquet(path)

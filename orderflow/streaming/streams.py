@@ -3,8 +3,9 @@ order-status feed.
 
 Every stream reads files as they land in a folder (Spark's file source),
 keeps its progress in a checkpoint folder, and writes through sinks that
-are safe to replay: a micro-batch rewrites only its own epoch folder, so a
-restart that repeats an epoch leaves the same result.  Tables that already
+are safe to replay: a micro-batch writes a new attempt of its own epoch and
+readers keep one attempt per epoch, so a restart that repeats an epoch
+leaves the same result and nothing is overwritten.  Tables that already
 exist are replayed into a landing folder in arrival order first, which is
 how a history is back-filled through the same streaming code.
 """
@@ -12,6 +13,7 @@ how a history is back-filled through the same streaming code.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -43,7 +45,7 @@ def replay_by_month(df: DataFrame, time_col: str, folder: str) -> int:
     for i, m in enumerate(months):
         cond = F.trunc(F.to_date(time_col), "month") == F.lit(m) if m is not None else F.col(time_col).isNull()
         # One file per month, so an arrival group is never split across micro-batches.
-        df.where(cond).coalesce(1).write.mode("overwrite").parquet(f"{folder}/part={i:05d}")
+        df.where(cond).coalesce(1).write.parquet(f"{folder}/part={i:05d}")
     return len(months)
 
 
@@ -58,10 +60,34 @@ def _run_stream(writer, checkpoint: str) -> None:
         raise RuntimeError(str(query.exception()))
 
 
+def _write_epoch(df: DataFrame, folder: str, epoch: int) -> None:
+    """Write one micro-batch's output as a new attempt of its epoch.
+
+    A replayed epoch writes another attempt rather than overwriting; readers
+    keep one attempt per epoch, and every attempt of an epoch holds the same
+    rows because a micro-batch is deterministic.
+    """
+    attempt = uuid.uuid4().hex
+    (
+        df.withColumn("epoch", F.lit(epoch).cast("bigint"))
+        .withColumn("attempt", F.lit(attempt))
+        .write.parquet(f"{folder}/epoch={epoch:08d}/attempt={attempt}")
+    )
+
+
+def _epoch_schema(schema: T.StructType) -> T.StructType:
+    fields = [f for f in schema.fields if f.name not in ("epoch", "attempt")]
+    return T.StructType(fields + [T.StructField("epoch", T.LongType()), T.StructField("attempt", T.StringType())])
+
+
 def _read_epochs(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
+    """All epochs written under ``folder``, one attempt of each."""
+    full = _epoch_schema(schema)
     if not path_exists(spark, folder):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(folder)
+        return spark.createDataFrame([], full)
+    rows = spark.read.schema(full).option("recursiveFileLookup", True).parquet(folder)
+    chosen = rows.groupBy("epoch").agg(F.min("attempt").alias("attempt"))
+    return rows.join(chosen, ["epoch", "attempt"])
 
 
 # Deduplicated staging ------------------------------------------------------------
@@ -90,13 +116,13 @@ def dedup_staging_stream(spark: SparkSession, landing: str, out: str, checkpoint
     )
 
     def write_epoch(batch: DataFrame, epoch: int) -> None:
-        batch.select(
+        changed = batch.select(
             *FEED_COLUMNS,
             F.col("_first.t").alias("first_loaded_at"),
             F.col("_first.b").alias("first_batch_id"),
             "copies",
-            F.lit(epoch).cast("bigint").alias("epoch"),
-        ).write.mode("overwrite").parquet(f"{out}/epoch={epoch:08d}")
+        )
+        _write_epoch(changed, out, epoch)
 
     _run_stream(agg.writeStream.outputMode("update").foreachBatch(write_epoch), checkpoint)
 
@@ -134,7 +160,7 @@ def stream_staging_dedup_job(spark: SparkSession, root: str) -> DataFrame:
 
 def _copy_parts(spark: SparkSession, src: str, dst: str, start: int, stop: int) -> None:
     for i in range(start, stop):
-        spark.read.parquet(f"{src}/part={i:05d}").write.mode("overwrite").parquet(f"{dst}/part={i:05d}")
+        spark.read.parquet(f"{src}/part={i:05d}").write.parquet(f"{dst}/part={i:05d}")
 
 
 # Daily demand with a watermark ------------------------------------------------------
@@ -147,11 +173,9 @@ DEMAND_SCHEMA = T.StructType(
         T.StructField("lines", T.LongType()),
     ]
 )
-PROGRESS_SCHEMA = T.StructType([T.StructField("epoch", T.LongType()), T.StructField("max_date", T.DateType())])
-VERSION_SCHEMA = T.StructType([T.StructField("epoch", T.LongType())])
-LATE_SCHEMA = T.StructType(
-    [f for f in STAGING_SCHEMA.fields] + [T.StructField("watermark", T.DateType()), T.StructField("epoch", T.LongType())]
-)
+PROGRESS_SCHEMA = T.StructType([T.StructField("max_date", T.DateType())])
+VERSION_SCHEMA = T.StructType([T.StructField("n", T.LongType())])
+LATE_SCHEMA = T.StructType([f for f in STAGING_SCHEMA.fields] + [T.StructField("watermark", T.DateType())])
 
 
 def daily_demand_stream(spark: SparkSession, landing: str, out: str, checkpoint: str, days: int = WATERMARK_DAYS) -> None:
@@ -189,19 +213,15 @@ def daily_demand_stream(spark: SparkSession, landing: str, out: str, checkpoint:
         rows = batch.join(marks, "loaded_at").checkpoint(eager=True)
         late = F.coalesce(F.col("purchase_date") < F.col("watermark"), F.lit(False))
         valid = is_filled("sku") & F.col("purchase_date").isNotNull() & (F.col("quantity") >= 1)
-        rows.where(late).withColumn("epoch", F.lit(epoch).cast("bigint")).write.mode("overwrite").parquet(
-            f"{out}/late/epoch={epoch:08d}"
-        )
-        (
+        _write_epoch(rows.where(late).drop("_hour"), f"{out}/late", epoch)
+        demand = (
             rows.where(~late & valid)
             .groupBy(norm_code("sku").alias("sku"), "purchase_date")
             .agg(F.sum("quantity").cast("bigint").alias("units"), F.count(F.lit(1)).alias("lines"))
-            .write.mode("overwrite")
-            .parquet(f"{out}/demand/epoch={epoch:08d}")
         )
-        batch.agg(F.max("purchase_date").alias("max_date")).select(
-            F.lit(epoch).cast("bigint").alias("epoch"), "max_date"
-        ).write.mode("overwrite").parquet(f"{out}/progress/epoch={epoch:08d}")
+        _write_epoch(demand, f"{out}/demand", epoch)
+        # Written last: an epoch's progress marks its outputs as complete.
+        _write_epoch(batch.agg(F.max("purchase_date").alias("max_date")), f"{out}/progress", epoch)
 
     _run_stream(lines.writeStream.foreachBatch(write_epoch), checkpoint)
 
@@ -229,6 +249,13 @@ def stream_daily_demand_job(spark: SparkSession, root: str) -> DataFrame:
 
 # Stock balances ------------------------------------------------------------------------
 
+BALANCE_PART_SCHEMA = T.StructType(
+    [
+        T.StructField("sku", T.StringType()),
+        T.StructField("opening", T.LongType()),
+        T.StructField("moved", T.LongType()),
+    ]
+)
 BALANCE_SCHEMA = T.StructType(
     [
         T.StructField("sku", T.StringType()),
@@ -261,7 +288,9 @@ def stock_balance_stream(spark: SparkSession, landing: str, opening: DataFrame,
         versions = _read_epochs(spark, f"{out}/versions", VERSION_SCHEMA)
         prev = versions.where(F.col("epoch") < epoch).agg(F.max("epoch")).first()[0]
         current = (
-            spark.read.parquet(f"{out}/balances/epoch={prev:08d}") if prev is not None else base
+            _read_epochs(spark, f"{out}/balances", BALANCE_PART_SCHEMA).where(F.col("epoch") == prev)
+            if prev is not None
+            else base
         ).select("sku", "opening", "moved")
         delta = batch.groupBy(norm_code("sku").alias("sku")).agg(
             F.sum(F.coalesce(F.col("quantity").cast("bigint"), F.lit(0))).alias("_d")
@@ -271,10 +300,8 @@ def stock_balance_stream(spark: SparkSession, landing: str, opening: DataFrame,
             F.coalesce("opening", F.lit(0)).cast("bigint").alias("opening"),
             (F.coalesce("moved", F.lit(0)) + F.coalesce("_d", F.lit(0))).cast("bigint").alias("moved"),
         )
-        merged.write.mode("overwrite").parquet(f"{out}/balances/epoch={epoch:08d}")
-        spark.createDataFrame([(epoch,)], VERSION_SCHEMA).write.mode(
-            "overwrite"
-        ).parquet(f"{out}/versions/epoch={epoch:08d}")
+        _write_epoch(merged, f"{out}/balances", epoch)
+        _write_epoch(spark.createDataFrame([(epoch,)], "n bigint"), f"{out}/versions", epoch)
 
     _run_stream(moves.writeStream.foreachBatch(write_epoch), checkpoint)
 
@@ -283,7 +310,7 @@ def stock_balance_result(spark: SparkSession, out: str, opening: DataFrame) -> D
     versions = _read_epochs(spark, f"{out}/versions", VERSION_SCHEMA)
     last = versions.agg(F.max("epoch")).first()[0]
     table = (
-        spark.read.parquet(f"{out}/balances/epoch={last:08d}")
+        _read_epochs(spark, f"{out}/balances", BALANCE_PART_SCHEMA).where(F.col("epoch") == last)
         if last is not None
         else opening.select("sku", "opening", F.lit(0).cast("bigint").alias("moved"))
     )
@@ -361,7 +388,7 @@ def stream_order_status_feed_job(spark: SparkSession, root: str) -> DataFrame:
     w = Workload.load(spark, root)
     inputs = FulfilmentInputs.from_workload(w)
     first = FulfilmentRun(inputs, as_of=DEFAULT_AS_OF)
-    status_events(first, "day-1").write.mode("overwrite").parquet(f"{work}/events/run=day-1")
+    status_events(first, "day-1").write.parquet(f"{work}/events/run=day-1")
     status_feed_stream(spark, f"{work}/events", f"{work}/feed", f"{work}/checkpoint")
     # The next day starts from the first day's closing stock and statuses.
     closing = first.closing_stock().select(F.lit(None).cast("bigint").alias("stock_id"), F.lit(None).cast("bigint").alias("product_id"), "sku", F.col("closing").alias("quantity"))
@@ -370,6 +397,6 @@ def stream_order_status_feed_job(spark: SparkSession, root: str) -> DataFrame:
         FulfilmentInputs(w.staging, w.products, closing, headers, w.customers, None),
         as_of=DEFAULT_AS_OF + dt.timedelta(days=1),
     )
-    status_events(second, "day-2").write.mode("overwrite").parquet(f"{work}/events/run=day-2")
+    status_events(second, "day-2").write.parquet(f"{work}/events/run=day-2")
     status_feed_stream(spark, f"{work}/events", f"{work}/feed", f"{work}/checkpoint")
     return spark.read.schema(STATUS_EVENT_SCHEMA).parquet(f"{work}/feed")
