@@ -163,3 +163,20 @@ SELECT code AS customer_code, CAST(version AS INTEGER) AS version, address1, pos
        version = max(version) OVER (PARTITION BY code) AS is_current
 FROM ver
 """
+
+_LINE_KEY = "concat_ws(chr(31), " + ", ".join(f"coalesce(CAST({c} AS VARCHAR), chr(0))" for c in FEED_COLUMNS) + ")"
+
+REDELIVERED_BATCHES = f"""
+WITH d AS (SELECT DISTINCT batch_id, {", ".join(FEED_COLUMNS)} FROM feed_lines),
+c AS (
+  SELECT batch_id, count(*) AS line_count, string_agg(md5({_LINE_KEY}), ',' ORDER BY md5({_LINE_KEY})) AS content
+  FROM d GROUP BY 1
+),
+f AS (SELECT batch_id, min(loaded_at) AS first_load FROM feed_lines GROUP BY 1),
+b AS (SELECT c.*, f.first_load FROM c JOIN f USING (batch_id))
+SELECT batch_id, original_batch_id, line_count FROM (
+  SELECT batch_id, line_count,
+         first_value(batch_id) OVER (PARTITION BY content ORDER BY first_load NULLS LAST, batch_id) AS original_batch_id
+  FROM b
+) WHERE original_batch_id <> batch_id
+"""

@@ -18,6 +18,7 @@ CASES = {
     "unstocked_skus": (jobs.unstocked_skus_job, stock_sql.UNSTOCKED_SKUS),
     "staging_profile": (jobs.staging_profile_job, quality_sql.STAGING_PROFILE),
     "duplicate_staging_lines": (jobs.duplicate_staging_lines_job, quality_sql.DUPLICATE_STAGING_LINES),
+    "redelivered_batches": (jobs.redelivered_batches_job, quality_sql.REDELIVERED_BATCHES),
     "late_lines": (jobs.late_lines_job, quality_sql.LATE_LINES),
     "customers_by_tax_id": (jobs.customers_by_tax_id_job, quality_sql.CUSTOMERS_BY_TAX_ID),
     "customer_address_variants": (jobs.customer_address_variants_job, quality_sql.CUSTOMER_ADDRESS_VARIANTS),
