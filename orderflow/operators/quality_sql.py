@@ -180,3 +180,30 @@ SELECT batch_id, original_batch_id, line_count FROM (
   FROM b
 ) WHERE original_batch_id <> batch_id
 """
+
+# Connected components by brute force: every code reaches every code that
+# shares a fact with it, transitively; its cluster is the smallest reached.
+CUSTOMER_IDENTITY_RESOLUTION = """
+WITH RECURSIVE src AS (
+  SELECT upper(trim(customer_code)) AS code, regexp_replace(tax_id, '[^0-9]', '', 'g') AS tax,
+         lower(trim(email)) AS email
+  FROM feed_lines WHERE trim(customer_code) <> ''
+  UNION ALL
+  SELECT upper(trim(customer_code)), regexp_replace(tax_id, '[^0-9]', '', 'g'), lower(trim(email))
+  FROM customer_master WHERE trim(customer_code) <> ''
+),
+facts AS (
+  SELECT DISTINCT code, 't:' || tax AS fact FROM src WHERE tax <> ''
+  UNION
+  SELECT DISTINCT code, 'e:' || email FROM src WHERE email <> ''
+),
+codes AS (SELECT DISTINCT code FROM src),
+edges AS (SELECT DISTINCT a.code AS a, b.code AS b FROM facts a JOIN facts b USING (fact) WHERE a.code <> b.code),
+reach(code, other) AS (
+  SELECT code, code FROM codes
+  UNION
+  SELECT r.code, e.b FROM reach r JOIN edges e ON r.other = e.a
+),
+clusters AS (SELECT code, min(other) AS cluster FROM reach GROUP BY code)
+SELECT code AS customer_code, cluster, count(*) OVER (PARTITION BY cluster) AS size FROM clusters
+"""

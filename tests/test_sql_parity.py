@@ -29,6 +29,7 @@ CASES = {
     "customer_contact_issues": (jobs.customer_contact_issues_job, quality_sql.CUSTOMER_CONTACT_ISSUES),
     "payment_delay_stats": (jobs.payment_delay_stats_job, quality_sql.PAYMENT_DELAY_STATS),
     "customer_address_history": (jobs.customer_address_history_job, quality_sql.CUSTOMER_ADDRESS_HISTORY),
+    "customer_identity_resolution": (jobs.customer_identity_resolution_job, quality_sql.CUSTOMER_IDENTITY_RESOLUTION),
     "load_customers": (jobs.load_customers_job, normalise_sql.LOAD_CUSTOMERS),
     "load_products": (jobs.load_products_job, normalise_sql.LOAD_PRODUCTS),
     "load_orders": (jobs.load_orders_job, normalise_sql.LOAD_ORDERS),
