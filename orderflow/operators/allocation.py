@@ -20,8 +20,8 @@ the sequential one.  The first undecided order in the sequence has
 ``lo == hi``, so every round decides at least one order, and in practice a
 large share of them.  Rejected rows leave at once; accepted rows stay one
 round so later rows see their debit, then are folded into those rows' stock
-and leave too.  Each round is a handful of shuffles over the rows still
-undecided and ends in a checkpoint, so lineage stays short and only a count
+and leave too.  Each round shuffles the rows still open twice, by SKU for
+the running sums and by order for the decision, and ends in a checkpoint, so lineage stays short and only a count
 reaches the driver.  Once a round leaves few enough undecided rows (a fixed
 bound), one sequential pass in a single task serves the rest, which saves
 the long tail of rounds that each decide only a few orders.
@@ -37,6 +37,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -158,9 +159,7 @@ def _serve_tail(state: DataFrame, split: bool) -> DataFrame:
         F.lit(0).alias("_g"), ORDER, "sku", "position", "need", "debit", (F.col("stock") - F.col("lo")).alias("base")
     )
 
-    def serve(pdf):
-        import pandas as pd
-
+    def serve(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(["position", "sku"])
         used: dict[str, int] = {}
         out_orders, out_status = [], []
