@@ -81,3 +81,26 @@ def test_stock_cover_days(spark, expected):
             assert abs(r["days_of_cover"] - max(r["closing"], 0) / r["daily_rate"]) < 1e-9
         else:
             assert r["days_of_cover"] is None
+
+
+def test_restock_recommendation_follows_backorders(spark, expected):
+    back = {r["sku"]: r for r in jobs.backorder_demand_job(spark, expected["root"]).collect()}
+    rec = {r["sku"]: r["recommended"] for r in jobs.restock_recommendation_job(spark, expected["root"]).collect()}
+    want = {}
+    for sku, r in back.items():
+        need = r["pending_units"] - max(r["closing"], 0)
+        if need > 0:
+            want[sku] = need
+    assert rec == want
+
+
+def test_pending_order_aging_buckets(spark, expected):
+    rows = jobs.pending_order_aging_job(spark, expected["root"]).collect()
+    pending = {o for o, s in expected["status"].items() if s == "pending"}
+    assert {r["source_order_id"] for r in rows} == pending
+    for r in rows:
+        age = r["age_days"]
+        if age is None:
+            assert r["bucket"] is None
+        else:
+            assert r["bucket"] == ("0-7" if age <= 7 else "8-30" if age <= 30 else "31-90" if age <= 90 else ">90")
