@@ -144,3 +144,16 @@ def test_raw_file_edge_cases(spark):
         "long_code": "length",
     }
     assert reasons == {names.index(k) + 2: v for k, v in want.items()}
+
+
+def test_split_feed_equals_separate_reads(spark):
+    from orderflow.sources.feed import split_feed
+    from datadir import data_root
+
+    raw = spark.read.parquet(f"{data_root('odd')}/feed_files.parquet")
+    valid, rejects = split_feed(raw)
+    key = ["file_name", "line_no"]
+    assert sorted(tuple(r) for r in valid.select(*key).collect()) == sorted(tuple(r) for r in read_feed(raw).select(*key).collect())
+    assert sorted(tuple(r) for r in rejects.collect()) == sorted(tuple(r) for r in validate_feed(raw).collect())
+    lines = raw.where((F.col("line_no") > 1) & (F.regexp_replace("line", "\r$", "") != ""))
+    assert valid.count() + rejects.where(F.col("reason") != "header").count() == lines.count()
