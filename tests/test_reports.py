@@ -104,3 +104,15 @@ def test_pending_order_aging_buckets(spark, expected):
             assert r["bucket"] is None
         else:
             assert r["bucket"] == ("0-7" if age <= 7 else "8-30" if age <= 30 else "31-90" if age <= 90 else ">90")
+
+
+def test_purchases_dated_with_first_staging_line(spark, expected):
+    con = duck(expected["root"])
+    first = dict(con.execute(
+        "SELECT source_order_id, min(purchase_date) FROM feed_lines WHERE source_order_id IS NOT NULL GROUP BY 1"
+    ).fetchall())
+    rows = jobs.processed_purchases_job(spark, expected["root"]).collect()
+    processed = {o for o, s in expected["status"].items() if s == "processed"}
+    assert {r["source_order_id"] for r in rows} == processed
+    assert all(r["purchase_date"] == first[r["source_order_id"]] for r in rows)
+    assert len({r["purchase_id"] for r in rows}) == len(rows)
