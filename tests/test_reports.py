@@ -116,3 +116,15 @@ def test_purchases_dated_with_first_staging_line(spark, expected):
     assert {r["source_order_id"] for r in rows} == processed
     assert all(r["purchase_date"] == first[r["source_order_id"]] for r in rows)
     assert len({r["purchase_id"] for r in rows}) == len(rows)
+
+
+def test_fill_rate_by_day_matches(spark, expected):
+    con = duck(expected["root"])
+    dates = dict(con.execute(pricing_sql.ORDER_DATES).fetchall())
+    want = defaultdict(lambda: [0, 0])
+    for o in expected["visited"]:
+        d = dates.get(o)
+        want[d][0] += 1
+        want[d][1] += expected["status"][o] == "processed"
+    got = {r["order_date"]: [r["visited"], r["processed"]] for r in jobs.fill_rate_by_day_job(spark, expected["root"]).collect()}
+    assert got == dict(want)
