@@ -128,3 +128,17 @@ def test_fill_rate_by_day_matches(spark, expected):
         want[d][1] += expected["status"][o] == "processed"
     got = {r["order_date"]: [r["visited"], r["processed"]] for r in jobs.fill_rate_by_day_job(spark, expected["root"]).collect()}
     assert got == dict(want)
+
+
+def test_fulfilment_by_shipping_service_matches(spark, expected):
+    con = duck(expected["root"])
+    service = dict(con.execute("""
+      SELECT source_order_id, lower(trim(shipping_service)) FROM (
+        SELECT *, row_number() OVER (PARTITION BY source_order_id
+          ORDER BY loaded_at NULLS LAST, source_item_id NULLS LAST, shipping_service NULLS LAST) AS rn
+        FROM feed_lines WHERE source_order_id IS NOT NULL) WHERE rn = 1""").fetchall())
+    want = defaultdict(lambda: [0, 0])
+    for o in expected["visited"]:
+        want[service.get(o)][0 if expected["status"][o] == "processed" else 1] += 1
+    got = {r["shipping_service"]: [r["processed"], r["pending"]] for r in jobs.fulfilment_by_shipping_service_job(spark, expected["root"]).collect()}
+    assert got == dict(want)
