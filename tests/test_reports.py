@@ -142,3 +142,19 @@ def test_fulfilment_by_shipping_service_matches(spark, expected):
         want[service.get(o)][0 if expected["status"][o] == "processed" else 1] += 1
     got = {r["shipping_service"]: [r["processed"], r["pending"]] for r in jobs.fulfilment_by_shipping_service_job(spark, expected["root"]).collect()}
     assert got == dict(want)
+
+
+def test_status_transitions_match(spark, expected):
+    con = duck(expected["root"])
+    stored = {}
+    for o, oid, st in con.execute(
+        "SELECT source_order_id, order_id, lower(trim(status)) FROM order_headers WHERE source_order_id IS NOT NULL ORDER BY order_id"
+    ).fetchall():
+        stored.setdefault(o, st)
+    want = defaultdict(int)
+    for o in expected["totals"]:
+        before = stored.get(o) or "none"
+        after = expected["status"].get(o, before)
+        want[(before, after)] += 1
+    got = {(r["status_before"], r["status_after"]): r["orders"] for r in jobs.status_transitions_job(spark, expected["root"]).collect()}
+    assert got == dict(want)
