@@ -158,3 +158,12 @@ def test_status_transitions_match(spark, expected):
         want[(before, after)] += 1
     got = {(r["status_before"], r["status_after"]): r["orders"] for r in jobs.status_transitions_job(spark, expected["root"]).collect()}
     assert got == dict(want)
+
+
+def test_pending_purchases_cover_every_line_of_pending_orders(spark, expected):
+    rows = jobs.pending_purchases_job(spark, expected["root"]).collect()
+    pending = {o for o, s in expected["status"].items() if s == "pending"}
+    lines = [r for r in expected["lines"] if r["source_order_id"] in pending]
+    assert len(rows) == len(lines)
+    assert {r["source_order_id"] for r in rows} == pending
+    assert all(r["status"] == "pending" for r in rows)
