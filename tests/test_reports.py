@@ -167,3 +167,12 @@ def test_pending_purchases_cover_every_line_of_pending_orders(spark, expected):
     assert len(rows) == len(lines)
     assert {r["source_order_id"] for r in rows} == pending
     assert all(r["status"] == "pending" for r in rows)
+
+
+def test_fulfilment_ledger_carries_full_totals(spark, expected):
+    rows = jobs.record_fulfilments_job(spark, expected["root"]).collect()
+    assert [r["source_order_id"] for r in sorted(rows, key=lambda r: r["fulfilment_id"])] == expected["visited"]
+    for r in rows:
+        assert r["amount"] == expected["totals"][r["source_order_id"]]["amount"]
+        assert r["status"] == expected["status"][r["source_order_id"]]
+        assert str(r["fulfilment_date"]) == "2025-01-01"
