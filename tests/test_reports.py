@@ -176,3 +176,16 @@ def test_fulfilment_ledger_carries_full_totals(spark, expected):
         assert r["amount"] == expected["totals"][r["source_order_id"]]["amount"]
         assert r["status"] == expected["status"][r["source_order_id"]]
         assert str(r["fulfilment_date"]) == "2025-01-01"
+
+
+def test_order_statuses_cover_stored_and_new_headers(spark, expected):
+    from orderflow.operators import normalise_sql
+
+    con = duck(expected["root"])
+    stored = con.execute("SELECT count(*) FROM order_headers").fetchall()[0][0]
+    new = con.execute(f"SELECT count(*) FROM ({normalise_sql.LOAD_ORDERS})").fetchall()[0][0]
+    rows = jobs.update_order_status_job(spark, expected["root"]).collect()
+    assert len(rows) == stored + new
+    for r in rows:
+        if r["source_order_id"] in expected["status"]:
+            assert r["status"] == expected["status"][r["source_order_id"]]
