@@ -27,6 +27,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderflow.llm.calibration import fit_curve
 from orderflow.llm.shared import read_table
 from orderflow.llm.words import slice_terms, small_slices
 
@@ -175,18 +176,6 @@ class BlockMaxIndex:
         return 1 / (1 + np.exp(-(self.slope * votes + self.shift)))
 
 
-def _fit_curve(votes: np.ndarray, toxic: np.ndarray, weight: np.ndarray) -> tuple[float, float]:
-    """Weighted logistic regression on one variable, by Newton's method with a small penalty."""
-    x = np.stack([votes, np.ones(len(votes))])
-    beta = np.zeros(2)
-    for _ in range(50):
-        p = 1 / (1 + np.exp(-(beta @ x)))
-        gradient = x @ (weight * (toxic - p)) - 1e-2 * beta
-        hessian = (x * (weight * p * (1 - p))) @ x.T + 1e-2 * np.eye(2)
-        beta += np.linalg.solve(hessian, gradient)
-    return float(beta[0]), float(beta[1])
-
-
 def fit_index(documents: DataFrame, labels: DataFrame) -> BlockMaxIndex:
     """The index over a bounded sample of labelled documents that are not held out.
 
@@ -227,7 +216,7 @@ def fit_index(documents: DataFrame, labels: DataFrame) -> BlockMaxIndex:
         y = toxic[calibration]
         taken = np.bincount(y, minlength=2)
         weight = np.array([share[int(v)] / taken[v] for v in y])
-        index.slope, index.shift = _fit_curve(np.concatenate(votes), y, weight * len(y) / weight.sum())
+        index.slope, index.shift = fit_curve(np.concatenate(votes), y, weight * len(y) / weight.sum())
     return index
 
 

@@ -97,6 +97,14 @@ def text_slices(column: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[Text
         first = last
 
 
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, lower: bool = False) -> np.ndarray:
+    """A hash of the bytes of each span; equal bytes have equal hashes wherever they stand."""
+    up, down = _power_tables(len(data) + 1)
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum((_LOWER_VALUES if lower else _VALUES)[data] * up[: len(data)], out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * down[starts])
+
+
 def split_words(piece: TextSlice, lower: bool = False) -> Words:
     data, offsets = piece.data, piece.offsets
     n = len(data)
@@ -110,11 +118,7 @@ def split_words(piece: TextSlice, lower: bool = False) -> Words:
     begins[touching] = True
     ends[touching] = True
     starts, ends = np.flatnonzero(begins), np.flatnonzero(ends)
-    up, down = _power_tables(n + 1)
-    sums = np.zeros(n + 1, np.uint64)
-    np.cumsum((_LOWER_VALUES if lower else _VALUES)[data] * up[:n], out=sums[1:])
-    hashes = mix((sums[ends] - sums[starts]) * down[starts])
-    return Words(starts, ends, hashes, np.searchsorted(starts, offsets))
+    return Words(starts, ends, span_hashes(data, starts, ends, lower), np.searchsorted(starts, offsets))
 
 
 def windows(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
