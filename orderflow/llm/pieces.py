@@ -8,8 +8,9 @@ is never tried again.  Two adjacent pieces are compatible when merging their
 characters anew gives the same two pieces; a sequence of compatible
 neighbours is the one result of merging the whole text.
 
-No piece spans a break before a run of spaces or around a line break, so text
-is encoded in such units, and each worker remembers units it has seen.
+Text is cut into units where no piece can span the cut: before spaces, around
+line breaks, and between letters and other characters.  Each worker remembers
+the ids of units it has seen.
 """
 
 from __future__ import annotations
@@ -28,9 +29,8 @@ from orderflow.llm.shared import read_table
 
 MODEL = "piece_bpe_32k.model"
 SPACE = "▁"
-REMEMBERED_UNITS = 300_000
+REMEMBERED_UNITS = 600_000
 
-_UNITS = re.compile(r" *[^ \n]+| +|\n+")
 _DIGESTS = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
 
 
@@ -60,12 +60,24 @@ class PieceCodec:
                 self.automaton.add_word(piece, len(piece))
                 surface.append(piece.replace(SPACE, " ").encode())
         self.automaton.make_automaton()
+        self.cut = self._unit_pattern()
         self.lengths = np.array([len(s) for s in surface])
         self.starts = np.cumsum(self.lengths) - self.lengths
         self.surface = np.frombuffer(b"".join(surface), np.uint8)
         self.compatible: dict[tuple[str, str], bool] = {}
         self.units: dict[str, bytes] = {}
 
+    def _unit_pattern(self) -> re.Pattern:
+        """Cuts text into units; letters that pieces join with other characters do not count as letters."""
+        letter = re.compile(r"[^\W\d_]")
+        joined = {"_"}
+        for piece in self.ids:
+            for a, b in zip(piece.lstrip(SPACE), piece.lstrip(SPACE)[1:]):
+                if bool(letter.match(a)) != bool(letter.match(b)):
+                    joined.add(a if letter.match(a) else b)
+        joined = re.escape("".join(sorted(joined)))
+        return re.compile(rf" *[^\W\d{joined}]+| *(?:[^\w \n]|[\d{joined}])+| +|\n+")
+
     def merge(self, text: str) -> list[str]:
         """Pieces of a short text by merging: the best-scored adjacent pair first, the left one of equals."""
         parts = list(text)
@@ -79,55 +91,49 @@ class PieceCodec:
         return parts
 
     def _fits(self, left: str, right: str) -> bool:
-        known = self.compatible.get((left, right))
-        if known is None:
-            expected = [left, right] if left else [right]
-            known = self.compatible[left, right] = self.merge(left + right) == expected
-        return known
+        fits = self.compatible[left, right] = self.merge(left + right) == ([left, right] if left else [right])
+        return fits
 
     def _encode_unit(self, unit: str) -> list[int]:
         """Ids of a unit, with spaces already written as the vocabulary does."""
         matches: list[list[int]] = [[] for _ in unit]
         for last, length in self.automaton.iter(unit):
-            matches[last - length + 1].append(length)
-        for lengths in matches:
-            lengths.sort()
-        # A character outside the vocabulary stands alone and is spelled in bytes.
-        alone = {i for i, lengths in enumerate(matches) if not lengths}
-        failed = bytearray(len(unit) + 1)
-        taken: list[tuple[int, int]] = []
-        at, choice = 0, len(matches[0]) - 1
-        while at < len(unit):
-            if at in alone:
-                taken.append((at, -1))
-                at += 1
-                choice = len(matches[at]) - 1 if at < len(unit) else 0
-                continue
-            left = ""
-            if taken and taken[-1][1] >= 0:
-                left = unit[taken[-1][0] : at]
-            while choice >= 0:
-                stop = at + matches[at][choice]
-                if not failed[stop] and self._fits(left, unit[at:stop]):
-                    break
-                choice -= 1
-            if choice >= 0:
-                taken.append((at, choice))
-                at = stop
-                choice = len(matches[at]) - 1 if at < len(unit) else 0
+            matches[last - length + 1].append(last + 1)
+        # Longer matches end later, so each list of ends is in ascending order.
+        size, compatible = len(unit), self.compatible
+        failed = bytearray(size + 1)
+        taken: list[tuple[int, str, list[int]]] = []
+        at, left, ends = 0, "", matches[0].copy()
+        while at < size:
+            if not matches[at]:
+                # A character outside the vocabulary stands alone and is spelled in bytes.
+                taken.append((at, left, []))
+                at, left = at + 1, ""
             else:
-                failed[at] = 1
-                at, choice = taken.pop()
-                choice -= 1
+                while ends:
+                    stop = ends.pop()
+                    if not failed[stop]:
+                        piece = unit[at:stop]
+                        fits = compatible.get((left, piece))
+                        if fits or fits is None and self._fits(left, piece):
+                            taken.append((at, left, ends))
+                            at, left = stop, piece
+                            break
+                else:
+                    failed[at] = 1
+                    at, left, ends = taken.pop()
+                    continue
+            if at < size:
+                ends = matches[at].copy()
         ids: list[int] = []
-        for (start, choice), stop in zip(taken, [*(s for s, _ in taken[1:]), len(unit)]):
+        for (start, _, _), stop in zip(taken, [*(t[0] for t in taken[1:]), size]):
             piece = unit[start:stop]
-            ids.extend([self.ids[piece]] if choice >= 0 else [self.bytes[b] for b in piece.encode()])
+            ids.extend([self.ids[piece]] if matches[start] else [self.bytes[b] for b in piece.encode()])
         return ids
 
     def encode(self, text: str) -> np.ndarray:
         """All ids of a text, the begin and end ids included."""
-        found = _UNITS.findall(" " + text.replace(SPACE, " ")) if text else []
+        found = self.cut.findall(" " + text.replace(SPACE, " ")) if text else []
         if len(self.units) > REMEMBERED_UNITS:
             self.units.clear()
         units = self.units
