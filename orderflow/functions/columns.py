@@ -14,14 +14,19 @@ def col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def trimmed(c: str | Column) -> Column:
+    """Text without white space at its ends: spaces, tabs and line breaks."""
+    return F.trim(col(c), F.lit(" \t\n\r\x0b\x0c"))
+
+
 def norm_code(c: str | Column) -> Column:
     """Customer codes and SKUs compare trimmed and upper-cased."""
-    return F.upper(F.trim(col(c)))
+    return F.upper(trimmed(c))
 
 
 def is_filled(c: str | Column) -> Column:
-    """True for a string that is neither null nor only spaces."""
-    return F.coalesce(F.trim(col(c)) != F.lit(""), F.lit(False))
+    """True for a string that is neither null nor only white space."""
+    return F.coalesce(trimmed(c) != F.lit(""), F.lit(False))
 
 
 def valid_code(c: str | Column, limit: int = 6) -> Column:
@@ -58,4 +63,4 @@ def first_by(key_cols: list[str | Column], value_cols: list[str]) -> Column:
 
 def status_norm(c: str | Column) -> Column:
     """Stored statuses compare trimmed and lower-cased."""
-    return F.lower(F.trim(col(c)))
+    return F.lower(trimmed(c))

@@ -31,6 +31,7 @@ from orderflow.operators.pricing import (
     order_lines,
     order_queue,
     order_totals,
+    ordered_lines,
 )
 from orderflow.operators.stock import opening_balances, restock
 from orderflow.plans import incremental
@@ -41,6 +42,7 @@ from orderflow.plans.fulfilment import (
     order_place,
     order_service,
 )
+from orderflow.session import scratch_path
 from orderflow.sources.tables import Workload, read_table
 
 ORDER = "source_order_id"
@@ -89,8 +91,8 @@ def order_queue_job(spark: SparkSession, root: str, priority: str = "customer")
 
 def check_availability_job(spark: SparkSession, root: str) -> DataFrame:
     """Each order tested alone against the opening stock snapshot."""
-    w, lines = _priced(spark, root)
-    return check_availability(order_demand(lines), opening_balances(w.stock))
+    w = Workload.load(spark, root)
+    return check_availability(order_demand(ordered_lines(w.staging)), opening_balances(w.stock))
 
 
 def _allocate(spark: SparkSession, root: str, priority: str, check: str) -> DataFrame:
@@ -123,11 +125,6 @@ def restock_job(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_
 # One fulfilment run ----------------------------------------------------------
 
 
-def process_orders_job(spark: SparkSession, root: str) -> DataFrame:
-    """One run's decisions: visited orders, their place, value and status."""
-    return _run(spark, root).results()
-
-
 def process_orders_rerun_job(spark: SparkSession, root: str) -> DataFrame:
     """A run that revisits every priced order whatever its stored status."""
     return _run(spark, root, reprocess=True).results()
@@ -143,21 +140,6 @@ def update_order_status_job(spark: SparkSession, root: str) -> DataFrame:
     return _run(spark, root).order_statuses().select("order_id", ORDER, "status")
 
 
-def processed_purchases_job(spark: SparkSession, root: str) -> DataFrame:
-    """Purchase rows for each priced line of the orders a run processed."""
-    return _run(spark, root).purchases().where(F.col("status") == "processed")
-
-
-def pending_purchases_job(spark: SparkSession, root: str) -> DataFrame:
-    """Purchase rows for each priced line of the orders a run left pending."""
-    return _run(spark, root).purchases().where(F.col("status") == "pending")
-
-
-def record_fulfilments_job(spark: SparkSession, root: str) -> DataFrame:
-    """One fulfilment ledger row per visited order, in service order."""
-    return _run(spark, root).fulfilments()
-
-
 # Reports on a run ------------------------------------------------------------
 
 
@@ -220,13 +202,13 @@ def top_customers_by_value_job(spark: SparkSession, root: str) -> DataFrame:
 
 def top_skus_by_demand_job(spark: SparkSession, root: str) -> DataFrame:
     """The fifty SKUs with the most units ordered."""
-    return reports.top_skus_by_demand(_priced(spark, root)[1])
+    return reports.top_skus_by_demand(ordered_lines(_staging(spark, root)))
 
 
 def daily_demand_by_sku_job(spark: SparkSession, root: str) -> DataFrame:
     """Units and orders per SKU per order date."""
-    w, lines = _priced(spark, root)
-    return reports.daily_demand_by_sku(lines, order_dates(w.staging))
+    staging = _staging(spark, root)
+    return reports.daily_demand_by_sku(ordered_lines(staging), order_dates(staging))
 
 
 def sales_rollup_geo_job(spark: SparkSession, root: str) -> DataFrame:
@@ -249,8 +231,8 @@ def approx_order_value_quantiles_job(spark: SparkSession, root: str) -> DataFram
 
 def unstocked_skus_job(spark: SparkSession, root: str) -> DataFrame:
     """Ordered SKUs without any stock row."""
-    w, lines = _priced(spark, root)
-    return quality.unstocked_skus(lines, w.stock)
+    w = Workload.load(spark, root)
+    return quality.unstocked_skus(ordered_lines(w.staging), w.stock)
 
 
 def price_mismatch_lines_job(spark: SparkSession, root: str) -> DataFrame:
@@ -481,7 +463,8 @@ def incremental_allocation_job(spark: SparkSession, root: str) -> DataFrame:
     """Orders decided batch by batch as staging batches arrive."""
     w = Workload.load(spark, root)
     cat = catalogue(w.products, load_products(w.staging, w.products))
-    return incremental.incremental_allocation(w.staging, cat, opening_balances(w.stock))
+    allocator = incremental.IncrementalAllocator(spark, scratch_path(spark, "allocation"))
+    return allocator.apply(w.staging, cat, opening_balances(w.stock))
 
 
 def stock_cover_days_job(spark: SparkSession, root: str) -> DataFrame:

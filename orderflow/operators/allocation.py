@@ -21,14 +21,12 @@ the sequential one.  The first undecided order in the sequence has
 large share of them.  Rejected rows leave at once; accepted rows stay one
 round so later rows see their debit, then are folded into those rows' stock
 and leave too.  Each round shuffles the rows still open twice, by SKU for
-the running sums and by order for the decision, and ends in a checkpoint, so lineage stays short and only a count
-reaches the driver.  Once a round leaves few enough undecided rows (a fixed
-bound), one sequential pass in a single task serves the rest, which saves
-the long tail of rounds that each decide only a few orders.
-
-Running sums over a SKU are two-level: a SKU holding many rows is split into
-buckets of service positions, each bucket sums its own rows, and a small
-per-(SKU, bucket) table carries the offsets.  A SKU that holds a third of all
+the running sums and by order for the decision, and ends in a checkpoint, so
+lineage stays short and only a count reaches the driver.
+
+Running sums over a SKU are two-level: its rows are cut into buckets of
+``ORDERS_PER_BUCKET`` service positions, each bucket sums its own rows, and a
+small per-(SKU, bucket) table carries the offsets.  A SKU that holds a third of all
 lines is therefore spread over many tasks instead of one.
 """
 
@@ -37,7 +35,6 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -45,11 +42,12 @@ from orderflow.operators.pricing import order_queue, order_totals
 from orderflow.session import checkpoint_root
 
 ORDER = "source_order_id"
+ORDERS_PER_BUCKET = 100_000
 log = logging.getLogger(__name__)
 
 
 class AllocationDidNotConverge(RuntimeError):
-    """Raised when the rounds limit is reached; no partial answer is returned."""
+    """Raised when a round decides no order, which only negative debits can cause."""
 
 
 def order_demand(lines: DataFrame, check: str = "summed") -> DataFrame:
@@ -81,22 +79,19 @@ def check_availability(demand: DataFrame, balances: DataFrame) -> DataFrame:
     )
 
 
-def _prefix_sums(rows: DataFrame, values: dict[str, str], split: bool = True) -> DataFrame:
+def _bucket(orders_per_bucket: int):
+    """A SKU has at most one row per order, so a bucket never holds more rows than this."""
+    return F.floor((F.col("position") - 1) / F.lit(orders_per_bucket)).cast("bigint").alias("bucket")
+
+
+def _prefix_sums(rows: DataFrame, values: dict[str, str]) -> DataFrame:
     """Add, per row, the sums of ``values`` over earlier rows of its SKU.
 
     Rows carry ``sku``, ``bucket`` and a unique ``position``.  Within a
     (SKU, bucket) a window sums the earlier rows; the bucket totals of the
     SKU's earlier buckets come from a per-(SKU, bucket) table, whose size is
-    checked at run time by adaptive execution before it is broadcast.  When
-    no SKU has more than one bucket (``split`` false) one window per SKU is
-    enough.
+    checked at run time by adaptive execution before it is broadcast.
     """
-    if not split:
-        earlier = Window.partitionBy("sku").orderBy("position").rowsBetween(Window.unboundedPreceding, -1)
-        out = rows
-        for name, src in values.items():
-            out = out.withColumn(name, F.coalesce(F.sum(src).over(earlier), F.lit(0)))
-        return out
     within = Window.partitionBy("sku", "bucket").orderBy("position").rowsBetween(Window.unboundedPreceding, -1)
     before = Window.partitionBy("sku").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     totals = rows.groupBy("sku", "bucket").agg(*[F.sum(src).alias(f"_t_{name}") for name, src in values.items()])
@@ -114,83 +109,22 @@ def _prefix_sums(rows: DataFrame, values: dict[str, str], split: bool = True) ->
     return out
 
 
-def _with_buckets(rows: DataFrame, n_orders: int, rows_per_bucket: int) -> tuple[DataFrame, bool]:
-    """Split each SKU's rows into about ``rows/rows_per_bucket`` position ranges.
-
-    Returns the rows with their ``bucket`` and whether any SKU was split.
-    ``rows`` should be materialised: it is counted before it is bucketed.
-    """
-    if rows.count() <= rows_per_bucket:
-        return rows.withColumn("bucket", F.lit(0).cast("bigint")), False
-    per_sku = rows.groupBy("sku").agg(F.count(F.lit(1)).alias("_rows")).checkpoint(eager=True)
-    largest = per_sku.agg(F.max("_rows")).first()[0] or 0
-    n_buckets = F.greatest(F.lit(1), F.ceil(F.col("_rows") / F.lit(rows_per_bucket)))
-    bucketed = (
-        rows.join(per_sku, "sku")
-        .withColumn(
-            "bucket",
-            F.floor((F.col("position") - 1) * n_buckets / F.lit(max(n_orders, 1))).cast("bigint"),
-        )
-        .drop("_rows")
-    )
-    return bucketed, largest > rows_per_bucket
-
-
 @dataclass
 class Allocation:
     decisions: DataFrame  # source_order_id, status
     rounds: int
 
 
-def _serve_tail(state: DataFrame, split: bool) -> DataFrame:
-    """Decide the last few undecided orders in one sequential pass.
-
-    Only used once at most ``tail_rows`` undecided rows remain, so the one
-    task that serves them holds a bounded amount of data.  Each undecided
-    row's ``base`` is its stock minus the debits of accepted orders before
-    it; the pass then only tracks what the tail itself accepts.
-    """
-    sums = _prefix_sums(
-        state.withColumn("_a", F.when(F.col("acc"), F.col("debit")).otherwise(F.lit(0))),
-        {"lo": "_a"},
-        split,
-    )
-    rows = sums.where(~F.col("acc")).select(
-        F.lit(0).alias("_g"), ORDER, "sku", "position", "need", "debit", (F.col("stock") - F.col("lo")).alias("base")
-    )
-
-    def serve(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["position", "sku"])
-        used: dict[str, int] = {}
-        out_orders, out_status = [], []
-        for order, g in pdf.groupby("position", sort=True):
-            skus, needs, debits, bases = g["sku"].tolist(), g["need"].tolist(), g["debit"].tolist(), g["base"].tolist()
-            fits = all(b - used.get(s, 0) >= n for s, n, b in zip(skus, needs, bases))
-            if fits:
-                for s, d in zip(skus, debits):
-                    used[s] = used.get(s, 0) + d
-            out_orders.append(int(g[ORDER].iloc[0]))
-            out_status.append("processed" if fits else "pending")
-        return pd.DataFrame({ORDER: out_orders, "status": out_status})
-
-    return rows.groupBy("_g").applyInPandas(serve, f"{ORDER} bigint, status string")
-
-
 def allocate_demand(
     demand: DataFrame,
     positions: DataFrame,
     balances: DataFrame,
-    max_rounds: int = 1000,
-    rows_per_bucket: int = 1_000_000,
-    tail_rows: int = 50_000,
+    orders_per_bucket: int = ORDERS_PER_BUCKET,
 ) -> Allocation:
     """Decide every order of ``positions`` (source_order_id, position).
 
     ``demand``: source_order_id, sku, need, debit (need >= 1, debit >= 0).
     ``balances``: sku, opening; a SKU without a row has nothing on hand.
-
-    After a parallel round leaves at most ``tail_rows`` undecided rows, the
-    rest is served by one sequential pass (``tail_rows=0`` never does).
     """
     checkpoint_root(demand.sparkSession)
     rows = (
@@ -199,6 +133,7 @@ def allocate_demand(
         .select(
             ORDER,
             "sku",
+            _bucket(orders_per_bucket),
             "position",
             "need",
             "debit",
@@ -207,20 +142,16 @@ def allocate_demand(
         )
     )
     n_orders = positions.count()
-    bucketed, split = _with_buckets(rows.checkpoint(eager=True), n_orders, rows_per_bucket)
-    state = bucketed.checkpoint(eager=True) if split else bucketed
+    state = rows.checkpoint(eager=True)
 
     decided: list[DataFrame] = []
     rounds = 0
     undecided = n_orders
     while undecided > 0:
-        if rounds >= max_rounds:
-            raise AllocationDidNotConverge(f"{undecided} orders undecided after {rounds} rounds")
         rounds += 1
         sums = _prefix_sums(
             state.withColumn("_a", F.when(F.col("acc"), F.col("debit")).otherwise(F.lit(0))),
             {"lo": "_a", "hi": "debit"},
-            split,
         )
         open_rows = sums.where(~F.col("acc")).withColumns(
             {
@@ -258,17 +189,11 @@ def allocate_demand(
             "stock",
             F.col("status").isNotNull().alias("acc"),
         )
-        counts = marked.where(F.col("status").isNull()).agg(
-            F.count(F.lit(1)).alias("rows"), F.sum(F.col("_first").cast("bigint")).alias("orders")
-        ).first()
-        still_open, open_rows_left = int(counts["orders"] or 0), int(counts["rows"] or 0)
+        still_open = marked.where(F.col("status").isNull() & F.col("_first")).count()
         if still_open >= undecided:
             raise AllocationDidNotConverge("a round decided no order")
         log.info("allocation round %d: %d of %d orders undecided", rounds, still_open, n_orders)
         undecided = still_open
-        if 0 < open_rows_left <= tail_rows:
-            decided.append(_serve_tail(state, split).checkpoint(eager=True))
-            undecided = 0
 
     spark = demand.sparkSession
     if decided:
@@ -285,7 +210,7 @@ def balances_at_turn(
     positions: DataFrame,
     balances: DataFrame,
     decisions: DataFrame,
-    rows_per_bucket: int = 1_000_000,
+    orders_per_bucket: int = ORDERS_PER_BUCKET,
 ) -> DataFrame:
     """Each (order, SKU) row with the balance it met at its turn.
 
@@ -299,9 +224,7 @@ def balances_at_turn(
         .withColumn("opening", F.coalesce("opening", F.lit(0)).cast("bigint"))
         .withColumn("_p", F.when(F.col("status") == "processed", F.col("debit")).otherwise(F.lit(0)))
     )
-    n_orders = positions.count()
-    bucketed, split = _with_buckets(rows.checkpoint(eager=True), n_orders, rows_per_bucket)
-    out = _prefix_sums(bucketed, {"_consumed": "_p"}, split)
+    out = _prefix_sums(rows.withColumn("bucket", _bucket(orders_per_bucket)).checkpoint(eager=True), {"_consumed": "_p"})
     return out.withColumn("balance", F.col("opening") - F.col("_consumed")).drop("_p", "_consumed", "bucket")
 
 
@@ -310,9 +233,7 @@ def allocate(
     balances: DataFrame,
     priority: str = "customer",
     check: str = "summed",
-    max_rounds: int = 1000,
-    rows_per_bucket: int = 1_000_000,
-    tail_rows: int = 50_000,
+    orders_per_bucket: int = ORDERS_PER_BUCKET,
 ) -> tuple[DataFrame, int]:
     """Serve the priced orders of ``lines`` against ``balances``.
 
@@ -321,8 +242,6 @@ def allocate(
     """
     queue = order_queue(order_totals(lines), priority)
     demand = order_demand(lines, check)
-    result = allocate_demand(
-        demand, queue, balances, max_rounds=max_rounds, rows_per_bucket=rows_per_bucket, tail_rows=tail_rows
-    )
+    result = allocate_demand(demand, queue, balances, orders_per_bucket)
     out = queue.join(result.decisions, ORDER).select(ORDER, "customer_code", "position", "amount", "status")
     return out, result.rounds

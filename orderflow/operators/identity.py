@@ -1,14 +1,8 @@
 """Linking customer codes that belong to one person.
 
 Two codes are linked when they share a tax id (digits only) or an email
-(trimmed, lower-cased); links are transitive.  Connected components are
-found by label propagation on the bipartite graph of codes and identifying
-facts: every code starts with itself as label, and each round a fact takes
-the smallest label of its codes and every code the smallest label of its
-facts.  Each round is two aggregations and two joins, checkpointed; it stops
-when no label changes, after about as many rounds as the longest chain of
-links.  A fact shared by a very large number of codes is aggregated
-map-side, and its join is split by adaptive skew handling.
+(trimmed, lower-cased); links are transitive.  The groups are the
+connected components of the graph of codes and identifying facts.
 """
 
 from __future__ import annotations
@@ -16,11 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderflow.functions.columns import digits_only, is_filled, norm_code
-
-
-class IdentityDidNotConverge(RuntimeError):
-    pass
+from orderflow.functions.columns import digits_only, is_filled, norm_code, trimmed
+from orderflow.operators.components import connected_components
 
 
 def identity_facts(*sources: DataFrame) -> DataFrame:
@@ -30,7 +21,7 @@ def identity_facts(*sources: DataFrame) -> DataFrame:
         base = s.where(is_filled("customer_code")).select(
             norm_code("customer_code").alias("code"),
             digits_only("tax_id").alias("_tax"),
-            F.lower(F.trim("email")).alias("_email"),
+            F.lower(trimmed("email")).alias("_email"),
         )
         tax = base.where(F.col("_tax") != "").select("code", F.concat(F.lit("t:"), "_tax").alias("fact"))
         email = base.where(F.col("_email") != "").select("code", F.concat(F.lit("e:"), "_email").alias("fact"))
@@ -47,27 +38,12 @@ def all_codes(*sources: DataFrame) -> DataFrame:
     return codes.distinct()
 
 
-def resolve_identities(codes: DataFrame, facts: DataFrame, max_rounds: int = 200) -> DataFrame:
+def resolve_identities(codes: DataFrame, facts: DataFrame) -> DataFrame:
     """One row per code: its cluster (smallest code of its group) and the group size."""
-    facts = facts.checkpoint(eager=True)
-    labels = codes.select("code", F.col("code").alias("label")).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        fact_labels = facts.join(labels, "code").groupBy("fact").agg(F.min("label").alias("flabel"))
-        proposed = facts.join(fact_labels, "fact").groupBy("code").agg(F.min("flabel").alias("proposed"))
-        updated = (
-            labels.join(proposed, "code", "left")
-            .select(
-                "code",
-                F.col("label").alias("_old"),
-                F.least("label", F.coalesce("proposed", "label")).alias("label"),
-            )
-            .checkpoint(eager=True)
-        )
-        changed = updated.where(F.col("label") != F.col("_old")).count()
-        labels = updated.select("code", "label")
-        if changed == 0:
-            sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-            return labels.join(sizes, "label").select(
-                F.col("code").alias("customer_code"), F.col("label").alias("cluster"), "size"
-            )
-    raise IdentityDidNotConverge(f"labels still changing after {max_rounds} rounds")
+    # Codes sort before facts, so the smallest node of a component is a code.
+    edges = facts.select(F.concat(F.lit("c:"), "code").alias("node"), "fact")
+    found = connected_components(edges, "node", "fact").where(F.col("node").startswith("c:"))
+    clusters = found.select(F.substring("node", 3, 1 << 30).alias("code"), F.substring("component", 3, 1 << 30).alias("cluster"))
+    labels = codes.join(clusters, "code", "left").select("code", F.coalesce("cluster", "code").alias("cluster"))
+    sizes = labels.groupBy("cluster").agg(F.count(F.lit(1)).alias("size"))
+    return labels.join(sizes, "cluster").select(F.col("code").alias("customer_code"), "cluster", "size")

@@ -93,15 +93,6 @@ def all_products(products: DataFrame, new_products: DataFrame) -> DataFrame:
     )
 
 
-def order_customer_codes(staging: DataFrame) -> DataFrame:
-    """For each feed order, the smallest valid customer code among its lines."""
-    return (
-        staging.where(F.col("source_order_id").isNotNull() & valid_code("customer_code"))
-        .groupBy("source_order_id")
-        .agg(F.min(norm_code("customer_code")).alias("customer_code"))
-    )
-
-
 def resolve_customer_ids(customers: DataFrame, new_customers: DataFrame) -> DataFrame:
     """Each normalised code's id: its smallest stored id, else its new id."""
     stored = (

@@ -36,6 +36,15 @@ def qualifying_lines(staging: DataFrame, extra: tuple[str, ...] = ()) -> DataFra
     )
 
 
+def ordered_lines(staging: DataFrame) -> DataFrame:
+    """The distinct (order, SKU, quantity) lines without their prices.
+
+    Enough for anything that counts units or orders; without the join on the
+    SKU, a SKU with a large share of all lines is combined before any shuffle.
+    """
+    return qualifying_lines(staging).select("source_order_id", "sku", "quantity").distinct()
+
+
 def order_lines(staging: DataFrame, sku_catalogue: DataFrame, distinct: bool = True) -> DataFrame:
     """Priced order lines.
 
@@ -142,14 +151,6 @@ def first_purchase_dates(staging: DataFrame) -> DataFrame:
     )
 
 
-def sku_demand(lines: DataFrame) -> DataFrame:
-    """Units and distinct orders per SKU over priced lines."""
-    return lines.groupBy("sku").agg(
-        F.sum("quantity").cast("bigint").alias("units"),
-        F.countDistinct("source_order_id").alias("orders"),
-    )
-
-
 def rank_top(df: DataFrame, order: list, k: int, rank_col: str = "rank") -> DataFrame:
     """The first ``k`` rows in ``order``, numbered 1..k.
 

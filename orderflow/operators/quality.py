@@ -83,8 +83,11 @@ def redelivered_batches(staging: DataFrame) -> DataFrame:
     """
     lines = staging.select("batch_id", "loaded_at", *FEED_COLUMNS)
     distinct_lines = lines.select("batch_id", *FEED_COLUMNS).distinct()
-    h1 = F.xxhash64(*FEED_COLUMNS, F.lit("content-a"))
-    h2 = F.xxhash64(*FEED_COLUMNS, F.lit("content-b"))
+    # Hashes skip nulls, so each field also says whether it is null; a leading
+    # constant makes the two hashes independent from the first field on.
+    marks = [F.col(c).isNull() for c in FEED_COLUMNS]
+    h1 = F.xxhash64(F.lit("content-a"), *FEED_COLUMNS, *marks)
+    h2 = F.xxhash64(F.lit("content-b"), *marks, *FEED_COLUMNS)
     prints = distinct_lines.groupBy("batch_id").agg(
         F.count(F.lit(1)).alias("line_count"),
         F.bit_xor(h1).alias("_h1"),
@@ -172,14 +175,11 @@ def stock_duplicate_skus(stock: DataFrame) -> DataFrame:
 
 def unstocked_skus(lines: DataFrame, stock: DataFrame) -> DataFrame:
     stocked = stock.select(norm_code("sku").alias("sku")).where(F.col("sku").isNotNull()).distinct()
-    return (
-        lines.join(stocked, "sku", "left_anti")
-        .groupBy("sku")
-        .agg(
-            F.countDistinct(ORDER).alias("orders"),
-            F.sum("quantity").cast("bigint").alias("units"),
-        )
+    per_sku = lines.groupBy("sku").agg(
+        F.countDistinct(ORDER).alias("orders"),
+        F.sum("quantity").cast("bigint").alias("units"),
     )
+    return per_sku.join(stocked, "sku", "left_anti")
 
 
 def order_customer_conflicts(staging: DataFrame) -> DataFrame:
@@ -232,9 +232,11 @@ def price_mismatch_lines(staging: DataFrame, sku_catalogue: DataFrame) -> DataFr
     priced = sku_catalogue.where(F.col("price").isNotNull()).select(
         "sku", F.col("price").alias("catalogue_price")
     )
+    # One row per SKU and price before the join, so a hot SKU stays small.
     lines = (
         staging.where(F.col("price").isNotNull())
-        .select(norm_code("sku").alias("sku"), "price", "quantity")
+        .groupBy(norm_code("sku").alias("sku"), "price")
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("quantity").alias("quantity"))
         .join(priced, "sku")
     )
     differs = F.col("price") != F.col("catalogue_price")
@@ -242,8 +244,8 @@ def price_mismatch_lines(staging: DataFrame, sku_catalogue: DataFrame) -> DataFr
     return (
         lines.groupBy("sku", "catalogue_price")
         .agg(
-            F.sum(differs.cast("bigint")).alias("lines_differing"),
-            F.count(F.lit(1)).alias("lines_total"),
+            F.sum(F.when(differs, F.col("n")).otherwise(0)).alias("lines_differing"),
+            F.sum("n").alias("lines_total"),
             F.sum(gap).cast("decimal(22,2)").alias("value_gap"),
         )
         .where(F.col("lines_differing") > 0)

@@ -71,19 +71,6 @@ def restock(stock: DataFrame, moves: DataFrame, as_of: dt.datetime | None = dt.d
     )
 
 
-def apply_deltas(stock: DataFrame, deltas: DataFrame) -> DataFrame:
-    """Add quantities to chosen stock rows (``deltas``: stock_id, quantity).
-
-    Deltas for one row are summed first, so the join is one-to-one.
-    """
-    summed = deltas.groupBy("stock_id").agg(F.sum("quantity").cast("bigint").alias("_delta"))
-    return (
-        stock.join(summed, "stock_id", "left")
-        .withColumn("quantity", F.col("quantity") + F.coalesce("_delta", F.lit(0)))
-        .drop("_delta")
-    )
-
-
 def debit_stock(balances: DataFrame, demand: DataFrame, decisions: DataFrame, skus: DataFrame) -> DataFrame:
     """Closing stock per SKU after processed orders are debited.
 

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orderflow.functions.columns import is_filled, norm_code
+from orderflow.functions.columns import is_filled, norm_code, status_norm
 from orderflow.operators.keys import assign_ids, max_id
 from orderflow.operators.normalise import (
     all_products,
@@ -54,7 +54,7 @@ from orderflow.schemas import (
     STAGING_SCHEMA,
 )
 from orderflow.session import scratch_path
-from orderflow.sources.feed import split_feed
+from orderflow.sources.feed import split_feed, validate_feed
 from orderflow.sources.tables import read_table, table_path
 from orderflow.sources.warehouse import Warehouse
 
@@ -89,7 +89,9 @@ SCHEMAS = {
     "purchases": PURCHASES_SCHEMA,
     "fulfilments": FULFILMENTS_SCHEMA,
 }
+LOADS_SCHEMA = T.StructType([T.StructField("batch_id", T.StringType())])
 STARTS_EMPTY = {
+    "loads": LOADS_SCHEMA,
     "order_items": ORDER_ITEMS_SCHEMA,
     "purchases": PURCHASES_SCHEMA,
     "fulfilments": FULFILMENTS_SCHEMA,
@@ -108,6 +110,7 @@ ID_OF = {
 # Run facts kept beside the table segments in a commit.
 RESTOCKED_THROUGH = "@restocked_through"
 FULFILMENT_START = "@fulfilment_start"
+NORMALISED = "@normalised"
 
 
 class StepFailed(RuntimeError):
@@ -171,9 +174,11 @@ class EtlRun:
     def load_feed_files(self, state: dict) -> dict:
         """Append the valid lines of each unloaded raw file as one batch."""
         staging = self._read(state, "staging")
-        loaded = staging.select("batch_id").distinct()
+        # A file without a valid line leaves nothing in staging, so loads are kept as well.
+        loaded = staging.select("batch_id").unionByName(self._read(state, "loads")).distinct()
         raw = self._input("feed_files").withColumn("batch_id", F.regexp_replace("file_name", r"\.csv$", ""))
         new_raw = raw.join(loaded, "batch_id", "left_anti")
+        state = self._append(state, "loads", new_raw.select("batch_id").distinct(), "load_feed_files")
         valid, rejects = split_feed(new_raw.drop("batch_id"))
         lines = valid.select(
             F.regexp_replace("file_name", r"\.csv$", "").alias("batch_id"),
@@ -183,10 +188,19 @@ class EtlRun:
         state = self._append(state, "staging", lines, "load_feed_files", partition_by="batch_id")
         return self._append(state, "quarantine", rejects, "load_feed_files")
 
-    def normalise_staging(self, state: dict) -> dict:
-        """Append new customers, products, orders, items and stock rows."""
+    def normalise_staging(self, state: dict, batch_id: str | None = None) -> dict:
+        """Append new customers, products, orders, items and stock rows.
+
+        Only staging segments not normalised before are read, or of them only
+        the batch ``batch_id``.  Normalising a batch again inserts nothing.
+        """
         step = "normalise_staging"
-        staging = self._read(state, "staging")
+        done = state.get(NORMALISED, [])
+        staging = self.wh.read([p for p in state["staging"] if p not in done], STAGING_SCHEMA)
+        if batch_id is None:
+            state = {**state, NORMALISED: state["staging"]}
+        else:
+            staging = staging.where(F.col("batch_id") == batch_id)
         customers = self._read(state, "customers")
         products = self._read(state, "products")
         orders = self._read(state, "orders")
@@ -236,17 +250,23 @@ class EtlRun:
         return {**state, RESTOCKED_THROUGH: [self.as_of.isoformat()]}
 
     def process_orders(self, state: dict) -> dict:
-        """Serve unprocessed orders; replace stock and orders, append ledgers."""
+        """Serve unprocessed orders; replace stock and orders, append ledgers.
+
+        Staging has to be normalised, so that every order, customer and
+        product the run writes about has its row.
+        """
         step = "process_orders"
         stock = self._read(state, "stock")
         orders = self._read(state, "orders")
+        processed = orders.where(status_norm("status") == "processed").select(ORDER).distinct()
         inputs = FulfilmentInputs(
-            staging=self._read(state, "staging"),
+            staging=self._read(state, "staging").join(processed, ORDER, "left_anti"),
             products=self._read(state, "products"),
             stock=stock,
             headers=orders,
             customers=self._read(state, "customers"),
             moves=None,
+            catalogue_complete=True,
         )
         run = FulfilmentRun(inputs, as_of=self.as_of)
         purchases_start = max_id(self._read(state, "purchases"), "purchase_id") + 1
@@ -256,10 +276,7 @@ class EtlRun:
             self._replace(state, "stock", adjust_stock_rows(stock, debits), step)
             raise StepFailed(f"stopped inside {step}")
         state = self._replace(state, "stock", adjust_stock_rows(stock, debits), step)
-        # Orders the run visits without a header yet get one (as load_orders);
-        # after normalisation there are none, and the loads are skipped.
-        headless = run.decisions.join(orders.select(ORDER), ORDER, "left_anti").limit(1).count() > 0
-        statuses = run.order_statuses() if headless else apply_statuses(orders, run.decisions)
+        statuses = apply_statuses(orders, run.decisions)
         state = self._replace(state, "orders", statuses.select(*orders.columns), step)
         state = self._append(state, "purchases", run.purchases(start_id=purchases_start), step)
         state = self._append(state, "fulfilments", run.fulfilments(start_id=fulfilment_start), step)
@@ -270,7 +287,7 @@ class EtlRun:
 
         After a drop the next run starts again from the input tables.
         """
-        self.wh.reset(self.run_id, [*AUDITED, "quarantine"], drop=drop)
+        self.wh.reset(self.run_id, [*AUDITED, "quarantine", "loads"], drop=drop)
 
     # Driving -------------------------------------------------------------------
 
@@ -385,31 +402,65 @@ def restart_after_failure_job(spark: SparkSession, root: str) -> DataFrame:
 def load_feed_files_job(spark: SparkSession, root: str) -> DataFrame:
     """Staging after loading every new raw file as a batch (read back)."""
     run = EtlRun(spark, root, scratch_path(spark, "warehouse"), run_id="load-1")
-    state = run.load_feed_files(run.create_tables(None))
-    return run._read(state, "staging").select(*[f.name for f in STAGING_SCHEMA.fields])
+    run.wh.publish(run.run_id, run.load_feed_files(run.create_tables(None)))
+    return run._read(run.wh.published(), "staging").select(*[f.name for f in STAGING_SCHEMA.fields])
 
 
-def normalise_staging_job(spark: SparkSession, root: str) -> DataFrame:
-    """Rows the five normalisation loads insert, per table."""
+def validate_feed_job(spark: SparkSession, root: str) -> DataFrame:
+    """Rejected raw lines with their reason, as published in the quarantine table."""
+    run = EtlRun(spark, root, scratch_path(spark, "warehouse"), run_id="validate-1")
+    rejects = validate_feed(run._input("feed_files"))
+    run.wh.publish(run.run_id, run._append(run.create_tables(None), "quarantine", rejects, "validate_feed"))
+    return run._read(run.wh.published(), "quarantine")
+
+
+def normalise_staging_job(spark: SparkSession, root: str, batch_id: str | None = None) -> DataFrame:
+    """Rows the five normalisation loads insert, per table, once published."""
     run = EtlRun(spark, root, scratch_path(spark, "warehouse"), run_id="normalise-1")
-    run.normalise_staging(run.create_tables(None))
+    run.wh.publish(run.run_id, run.normalise_staging(run.create_tables(None), batch_id))
     rows = [(name, int(n)) for name, n in run.inserted.items()]
     return spark.createDataFrame(rows, "table_name string, rows_inserted bigint")
 
 
-def process_orders_job(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    """One fulfilment run on the input tables, published; its decisions.
+def publish_fulfilment(run: EtlRun) -> dict:
+    """One fulfilment run on the current tables: all of its tables, published together.
 
-    Stock moves recorded before ``as_of`` are applied first, then orders are
-    served, and closing stock, statuses and both ledgers are published
-    together.
+    Staging is normalised first, so the orders and purchases written name
+    customers and products that are published with them.
     """
-    run = EtlRun(spark, root, scratch_path(spark, "warehouse"), run_id="process-1", as_of=as_of)
-    state = run.create_tables(None)
-    state = run.restock(state)
-    state = run.process_orders(state)
+    state = run.normalise_staging(run.create_tables(None))
+    state = run.process_orders(run.restock(state))
     run.wh.publish(run.run_id, state)
-    return run.results(state)
+    return run.wh.published()
+
+
+def _fulfilment(spark: SparkSession, root: str, as_of: dt.datetime) -> tuple[EtlRun, dict]:
+    run = EtlRun(spark, root, scratch_path(spark, "warehouse"), run_id="process-1", as_of=as_of)
+    return run, publish_fulfilment(run)
+
+
+def process_orders_job(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """The decisions of one published fulfilment run on the input tables."""
+    run, tables = _fulfilment(spark, root, as_of)
+    return run.results(tables)
+
+
+def processed_purchases_job(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """The purchases ledger's rows for the orders a run processed."""
+    run, tables = _fulfilment(spark, root, as_of)
+    return run._read(tables, "purchases").where(F.col("status") == "processed")
+
+
+def pending_purchases_job(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """The purchases ledger's rows for the orders a run left pending."""
+    run, tables = _fulfilment(spark, root, as_of)
+    return run._read(tables, "purchases").where(F.col("status") == "pending")
+
+
+def record_fulfilments_job(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """The fulfilments ledger after one run."""
+    run, tables = _fulfilment(spark, root, as_of)
+    return run._read(tables, "fulfilments")
 
 
 def fulfilment_report_job(spark: SparkSession, root: str) -> DataFrame:
@@ -423,10 +474,7 @@ def fulfilment_report_job(spark: SparkSession, root: str) -> DataFrame:
     warehouse = scratch_path(spark, "warehouse")
     for run_id, as_of, moves in [("day-1", dt.datetime(2025, 1, 1), True), ("day-2", dt.datetime(2025, 1, 2), False)]:
         run = EtlRun(spark, root, warehouse, run_id=run_id, as_of=as_of, apply_moves=moves)
-        state = run.create_tables(None)
-        state = run.restock(state)
-        state = run.process_orders(state)
-        run.wh.publish(run_id, state)
+        publish_fulfilment(run)
     ledger = run.wh.read(run.wh.published()["fulfilments"], FULFILMENTS_SCHEMA)
     export = f"{warehouse}/exports/fulfilments"
     ledger.write.option("header", True).option("sep", ";").csv(export)

@@ -18,13 +18,12 @@ from pyspark.sql import functions as F
 
 from orderflow.functions.columns import first_by, norm_code, status_norm
 from orderflow.operators.allocation import allocate_demand, balances_at_turn, order_demand
-from orderflow.operators.keys import assign_ids
 from orderflow.operators.normalise import (
-    all_products,
     catalogue,
     load_customers,
     load_orders,
     load_products,
+    stored_catalogue,
 )
 from orderflow.operators.pricing import first_purchase_dates, order_dates, order_lines, order_queue, order_totals
 from orderflow.operators.stock import debit_stock, opening_balances, restock
@@ -42,6 +41,8 @@ class FulfilmentInputs:
     headers: DataFrame
     customers: DataFrame
     moves: DataFrame | None = None
+    # Whether every SKU of the staging lines has a row in products already.
+    catalogue_complete: bool = False
 
     @classmethod
     def from_workload(cls, w: Workload) -> "FulfilmentInputs":
@@ -100,18 +101,12 @@ class FulfilmentRun:
         priority: str = "customer",
         check: str = "summed",
         reprocess: bool = False,
-        rows_per_bucket: int = 1_000_000,
-        max_rounds: int = 1000,
-        tail_rows: int = 50_000,
     ):
         self.inputs = inputs
         self.as_of = as_of
         self.priority = priority
         self.check = check
         self.reprocess = reprocess
-        self.rows_per_bucket = rows_per_bucket
-        self.max_rounds = max_rounds
-        self.tail_rows = tail_rows
 
     # Inputs derived from the tables -------------------------------------
 
@@ -121,6 +116,8 @@ class FulfilmentRun:
 
     @cached_property
     def sku_catalogue(self) -> DataFrame:
+        if self.inputs.catalogue_complete:
+            return stored_catalogue(self.inputs.products)
         return catalogue(self.inputs.products, self.new_products)
 
     @cached_property
@@ -167,14 +164,7 @@ class FulfilmentRun:
 
     @cached_property
     def _allocation(self):
-        return allocate_demand(
-            self.demand,
-            self.queue,
-            self.opening,
-            max_rounds=self.max_rounds,
-            rows_per_bucket=self.rows_per_bucket,
-            tail_rows=self.tail_rows,
-        )
+        return allocate_demand(self.demand, self.queue, self.opening)
 
     @cached_property
     def decisions(self) -> DataFrame:
@@ -215,15 +205,15 @@ class FulfilmentRun:
         """One purchase row per priced line of each visited order.
 
         Dated with the earliest purchase date among the order's staging
-        lines.  Ids are dense over the run in (order, SKU, quantity) order.
+        lines.  Ids are unique and start at ``start_id``.
         """
         rows = (
             self.lines.join(self.decisions, ORDER)
             .join(first_purchase_dates(self.inputs.staging), ORDER, "left")
             .select(ORDER, "product_id", "sku", "quantity", "purchase_date", "status")
         )
-        numbered = assign_ids(rows, [ORDER, "sku", "quantity"], start=start_id, id_col="purchase_id")
-        return numbered.select("purchase_id", ORDER, "product_id", "sku", "purchase_date", "status")
+        purchase_id = F.monotonically_increasing_id() + F.lit(start_id)
+        return rows.select(purchase_id.alias("purchase_id"), ORDER, "product_id", "sku", "purchase_date", "status")
 
     def fulfilments(self, start_id: int = 1) -> DataFrame:
         """One ledger row per visited order, numbered in service order."""
@@ -245,15 +235,6 @@ class FulfilmentRun:
         return order_dates(self.inputs.staging)
 
 
-def closing_stock_rows(run: FulfilmentRun) -> DataFrame:
-    """The closing balances as stock rows (sku, quantity) for a next run."""
-    return run.closing_stock().select("sku", F.col("closing").alias("quantity"))
-
-
-def written_products(run: FulfilmentRun) -> DataFrame:
-    return all_products(run.inputs.products, run.new_products)
-
-
 def order_service(staging: DataFrame) -> DataFrame:
     """Each order's shipping service, from its earliest loaded line."""
     return (
@@ -277,4 +258,3 @@ def order_place(staging: DataFrame) -> DataFrame:
             norm_code(F.col("_s.v.city")).alias("city"),
         )
     )
-

@@ -23,10 +23,10 @@ HEADER = ";".join(FEED_COLUMNS)
 ID_FIELDS = ["source_product_id", "source_order_id", "source_item_id"]
 DATE_FIELDS = ["purchase_date", "payment_date"]
 
-_WHOLE = r"^-?[0-9]+$"
-_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+_WHOLE = r"^-?[0-9]+\z"
+_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 # A decimal with a point that fits decimal(10,2): up to 8 integer and 2 fraction digits.
-_PRICE = r"^-?[0-9]{1,8}(\.[0-9]{1,2})?$"
+_PRICE = r"^-?[0-9]{1,8}(\.[0-9]{1,2})?\z"
 
 
 def read_raw_files(spark: SparkSession, path: str) -> DataFrame:
@@ -52,7 +52,7 @@ def read_raw_files(spark: SparkSession, path: str) -> DataFrame:
 
 def _clean(line: Column) -> Column:
     """The line without one trailing CR."""
-    return F.regexp_replace(line, "\r$", "")
+    return F.regexp_replace(line, r"\r\z", "")
 
 
 def _field(c: str) -> Column:
@@ -176,9 +176,13 @@ def file_load_manifest(raw: DataFrame) -> DataFrame:
         F.sum(F.pmod(F.xxhash64("line_no", "line", F.lit("seq-a")), mod).cast("decimal(38,0)")).alias("_h1"),
         F.sum(F.pmod(F.xxhash64("line_no", "line", F.lit("seq-b")), mod).cast("decimal(38,0)")).alias("_h2"),
     )
-    group = Window.partitionBy("_n", "_h1", "_h2")
-    ranked = prints.withColumn("_names", F.sort_array(F.collect_set("file_name").over(group)))
-    same_as = F.try_element_at(F.filter(F.col("_names"), lambda n: n != F.col("file_name")), F.lit(1))
+    # The two smallest names of each content are enough to name another file.
+    content_key = ["_n", "_h1", "_h2"]
+    first = prints.groupBy(*content_key).agg(F.min("file_name").alias("_first"))
+    named = prints.join(first, content_key)
+    second = named.where(F.col("file_name") != F.col("_first")).groupBy(*content_key).agg(F.min("file_name").alias("_second"))
+    ranked = named.join(second, content_key, "left")
+    same_as = F.when(F.col("file_name") == F.col("_first"), F.col("_second")).otherwise(F.col("_first"))
     return (
         files.join(ranked, "file_name", "left")
         .join(counts, "file_name", "left")
@@ -188,7 +192,7 @@ def file_load_manifest(raw: DataFrame) -> DataFrame:
             F.coalesce("valid_lines", F.lit(0)).cast("bigint").alias("valid_lines"),
             F.coalesce("rejected_lines", F.lit(0)).cast("bigint").alias("rejected_lines"),
             F.coalesce("_header_ok", F.lit(False)).alias("header_ok"),
-            F.when(F.col("_names").isNotNull(), same_as).alias("same_as"),
+            same_as.alias("same_as"),
         )
     )
 
@@ -202,10 +206,5 @@ def read_feed_job(spark: SparkSession, root: str) -> DataFrame:
     return read_feed(_raw(spark, root))
 
 
-def validate_feed_job(spark: SparkSession, root: str) -> DataFrame:
-    """Rejected raw lines with their reason."""
-    return validate_feed(_raw(spark, root))
-
-
 def file_load_manifest_job(spark: SparkSession, root: str) -> DataFrame:
     return file_load_manifest(_raw(spark, root))

@@ -101,7 +101,8 @@ class Warehouse:
         Earlier segments stay where they are, so a reset is itself a
         snapshot that later commits supersede; nothing is deleted.
         """
-        state = dict(self.published())
+        # Marks such as how far stock moves were applied go with the rows they describe.
+        state = {k: v for k, v in self.published().items() if not k.startswith("@")}
         for name in tables:
             if drop:
                 state.pop(name, None)

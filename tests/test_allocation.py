@@ -8,7 +8,6 @@ from hypothesis import strategies as st
 
 from orderflow import jobs
 from orderflow.operators.allocation import (
-    AllocationDidNotConverge,
     allocate,
     check_availability,
     order_demand,
@@ -74,18 +73,9 @@ def test_dependency_chain(spark):
     n = 12
     orders = [(i, f"C{i:03d}", [(f"S{i:03d}", 1), (f"S{i + 1:03d}", 1)]) for i in range(1, n + 1)]
     opening = {f"S{i:03d}": 1 for i in range(1, n + 2)}
-    for tail in (0, 50_000):
-        got, rounds = run(spark, orders, opening, tail_rows=tail)
-        assert got == {i: ("processed" if i % 2 == 1 else "pending") for i in range(1, n + 1)}
-        assert rounds >= 1
-
-
-def test_rounds_limit_raises_instead_of_partial_answer(spark):
-    n = 8
-    orders = [(i, f"C{i:03d}", [(f"S{i:03d}", 1), (f"S{i + 1:03d}", 1)]) for i in range(1, n + 1)]
-    opening = {f"S{i:03d}": 1 for i in range(1, n + 2)}
-    with pytest.raises(AllocationDidNotConverge):
-        allocate(make_lines(spark, orders), balances(spark, opening), max_rounds=1, tail_rows=0)
+    got, rounds = run(spark, orders, opening)
+    assert got == {i: ("processed" if i % 2 == 1 else "pending") for i in range(1, n + 1)}
+    assert rounds > 1
 
 
 def test_check_availability_does_not_consume(spark):
@@ -110,15 +100,12 @@ order_strategy = st.lists(
     st.dictionaries(st.sampled_from(["A", "B", "C", "D"]), st.integers(-2, 12)),
     st.sampled_from(["customer", "value"]),
     st.sampled_from(["summed", "per_line"]),
-    st.sampled_from([0, 6]),
 )
-def test_matches_sequential_loop(spark, orders, opening, priority, check, tail_rows):
+def test_matches_sequential_loop(spark, orders, opening, priority, check):
     numbered = [(i + 1, code, items) for i, (code, items) in enumerate(orders)]
     lines = make_lines(spark, numbered)
     # Tiny buckets force the two-level running sums on every SKU.
-    out, _ = allocate(
-        lines, balances(spark, opening), priority=priority, check=check, rows_per_bucket=2, tail_rows=tail_rows
-    )
+    out, _ = allocate(lines, balances(spark, opening), priority=priority, check=check, orders_per_bucket=2)
     want, _ = serve([r.asDict() for r in lines.collect()], opening, priority, check)
     assert statuses(out) == want
 

@@ -7,6 +7,7 @@ import pytest
 
 from orderflow import jobs
 from orderflow.operators import pricing_sql, stock_sql
+from orderflow.plans import etl
 
 from compare import duck
 from datadir import data_root
@@ -35,7 +36,7 @@ def expected():
 
 
 def test_process_orders_matches_sequential_run(spark, expected):
-    got = {r["source_order_id"]: (r["position"], r["status"]) for r in jobs.process_orders_job(spark, expected["root"]).collect()}
+    got = {r["source_order_id"]: (r["position"], r["status"]) for r in etl.process_orders_job(spark, expected["root"]).collect()}
     want = {o: (i + 1, expected["status"][o]) for i, o in enumerate(expected["visited"])}
     assert got == want
 
@@ -111,7 +112,7 @@ def test_purchases_dated_with_first_staging_line(spark, expected):
     first = dict(con.execute(
         "SELECT source_order_id, min(purchase_date) FROM feed_lines WHERE source_order_id IS NOT NULL GROUP BY 1"
     ).fetchall())
-    rows = jobs.processed_purchases_job(spark, expected["root"]).collect()
+    rows = etl.processed_purchases_job(spark, expected["root"]).collect()
     processed = {o for o, s in expected["status"].items() if s == "processed"}
     assert {r["source_order_id"] for r in rows} == processed
     assert all(r["purchase_date"] == first[r["source_order_id"]] for r in rows)
@@ -161,7 +162,7 @@ def test_status_transitions_match(spark, expected):
 
 
 def test_pending_purchases_cover_every_line_of_pending_orders(spark, expected):
-    rows = jobs.pending_purchases_job(spark, expected["root"]).collect()
+    rows = etl.pending_purchases_job(spark, expected["root"]).collect()
     pending = {o for o, s in expected["status"].items() if s == "pending"}
     lines = [r for r in expected["lines"] if r["source_order_id"] in pending]
     assert len(rows) == len(lines)
@@ -170,7 +171,7 @@ def test_pending_purchases_cover_every_line_of_pending_orders(spark, expected):
 
 
 def test_fulfilment_ledger_carries_full_totals(spark, expected):
-    rows = jobs.record_fulfilments_job(spark, expected["root"]).collect()
+    rows = etl.record_fulfilments_job(spark, expected["root"]).collect()
     assert [r["source_order_id"] for r in sorted(rows, key=lambda r: r["fulfilment_id"])] == expected["visited"]
     for r in rows:
         assert r["amount"] == expected["totals"][r["source_order_id"]]["amount"]

@@ -4,6 +4,7 @@ import pytest
 
 from orderflow import jobs
 from orderflow.operators import keys_sql, normalise_sql, quality_sql, stock_sql
+from orderflow.plans import etl
 from orderflow.sources import feed, feed_sql
 
 from compare import assert_same, duck
@@ -38,7 +39,7 @@ CASES = {
     "duplicate_keys": (jobs.duplicate_keys_job, keys_sql.DUPLICATE_KEYS),
     "orphan_rows": (jobs.orphan_rows_job, keys_sql.ORPHAN_ROWS),
     "read_feed": (feed.read_feed_job, feed_sql.READ_FEED),
-    "validate_feed": (feed.validate_feed_job, feed_sql.VALIDATE_FEED),
+    "validate_feed": (etl.validate_feed_job, feed_sql.VALIDATE_FEED),
     "file_load_manifest": (feed.file_load_manifest_job, feed_sql.FILE_LOAD_MANIFEST),
 }
 
