@@ -205,6 +205,8 @@ def fit_index(documents: DataFrame, labels: DataFrame) -> BlockMaxIndex:
         examples += spread[:n_examples]
         calibration += spread[n_examples:]
     index = BlockMaxIndex.build(ids[examples], toxic[examples], [terms[i] for i in examples], [counts[i] for i in examples])
+    # Until the curve is fitted, an even vote has the odds of the labels at large.
+    index.slope, index.shift = 4.0, float(np.log((share.get(1, 0) + 0.5) / (share.get(0, 0) + 0.5)))
     if len({int(toxic[i]) for i in calibration}) == 2:
         bounds = np.concatenate(([0], np.cumsum([len(terms[i]) for i in calibration])))
         votes = []
