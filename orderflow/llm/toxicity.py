@@ -75,6 +75,7 @@ def _spread(starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.nda
 
 def _chi_square(toxic_with, with_term, toxic, n) -> np.ndarray:
     """Chi-square statistic of each term's presence against the label."""
+    n = max(n, 1)
     expected = with_term * (toxic / n)
     spread = expected * (1 - with_term / n) * (1 - toxic / n)
     return np.divide((toxic_with - expected) ** 2, spread, out=np.zeros(len(expected)), where=spread > 0)
