@@ -270,17 +270,15 @@ def stock_balance_stream(spark: SparkSession, landing: str, opening: DataFrame,
     """Running balance per SKU as moves stream in, upserted per epoch.
 
     Moves equal in every field but the id are dropped by streaming
-    deduplication; a repeat carries the same recording time as its original,
-    so a two-day watermark on ``recorded_at`` bounds the state.  Each epoch
+    deduplication.  It has no watermark: a move that arrives weeks late still
+    counts, at the price of one state row per distinct move.  Each epoch
     merges its net moves into the previous balance table and writes the
     result as the next version.
     """
     moves = (
         _source(spark, landing, STOCK_MOVES_SCHEMA)
         .where(is_filled("sku"))
-        .withColumn("_event", F.col("recorded_at").cast("timestamp"))
-        .withWatermark("_event", "2 days")
-        .dropDuplicates([*MOVE_FIELDS, "_event"])
+        .dropDuplicates(MOVE_FIELDS)
     )
     base = opening.select("sku", "opening", F.lit(0).cast("bigint").alias("moved"))
 
@@ -366,17 +364,14 @@ def status_feed_stream(spark: SparkSession, events_folder: str, sink: str, check
     """Publish status events once each to a file sink for downstream readers.
 
     A run may emit its events again after a retry; deduplication on (order,
-    run) within a watermark on the decision time keeps each change once, and
-    the file sink commits each micro-batch exactly once.
+    run) keeps each change once, however late a run's events arrive, and the
+    file sink commits each micro-batch exactly once.
     """
     events = (
         spark.readStream.schema(STATUS_EVENT_SCHEMA)
         .option("recursiveFileLookup", True)
         .parquet(events_folder)
-        .withColumn("_event", F.col("decided_at").cast("timestamp"))
-        .withWatermark("_event", "1 day")
-        .dropDuplicates(["source_order_id", "run_id", "_event"])
-        .drop("_event")
+        .dropDuplicates(["source_order_id", "run_id"])
     )
     writer = events.writeStream.format("parquet").outputMode("append").option("path", sink)
     _run_stream(writer, checkpoint)

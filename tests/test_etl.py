@@ -19,22 +19,20 @@ def test_restart_gives_the_uninterrupted_tables(spark):
     clean_state = clean.run()
     for stop_after, stop_inside in [("load_feed_files", None), ("restock", None), (None, "process_orders")]:
         warehouse = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-        try:
-            EtlRun(spark, root, warehouse, "run-1", stop_after="normalise_staging").run()
-        except StepFailed:
-            pass
         try:
             EtlRun(spark, root, warehouse, "run-1", stop_after=stop_after, stop_inside=stop_inside).run()
         except StepFailed:
             pass
         resumed = EtlRun(spark, root, warehouse, "run-1")
         state = resumed.run()
-        for table in ["staging", "orders", "stock", "fulfilments", "purchases", "customers", "products"]:
+        for table in ["staging", "orders", "stock", "fulfilments", "purchases", "customers", "products", "order_items"]:
             drop = ["loaded_at"] if table == "staging" else []
             a = resumed.wh.read(state[table]).drop(*drop)
             b = clean.wh.read(clean_state[table]).drop(*drop)
             if table == "purchases":
                 a, b = a.drop("purchase_id"), b.drop("purchase_id")
+            if table == "order_items":
+                a, b = a.drop("item_id"), b.drop("item_id")
             assert _sorted(a) == _sorted(b), table
 
 

@@ -1,12 +1,12 @@
 """Streaming jobs against batch computations of the same result."""
 
 from collections import defaultdict
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
 
 from orderflow.operators.stock import restock
-from orderflow.schemas import FEED_COLUMNS
+from orderflow.schemas import FEED_COLUMNS, STOCK_MOVES_SCHEMA
 from orderflow.sources.tables import Workload, read_table
 from orderflow.streaming import streams
 
@@ -73,3 +73,15 @@ def test_status_feed_publishes_each_change_once(spark):
     feed = streams.stream_order_status_feed_job(spark, data_root("sf0.001"))
     assert feed.count() == feed.select("source_order_id", "run_id").distinct().count()
     assert feed.where(F.col("status_before") == F.col("status_after")).count() == 0
+
+
+def test_a_stock_move_recorded_weeks_late_still_counts(spark, tmp_path):
+    # Made-up moves; each file arrives in a batch of its own, the last one recorded long before the others.
+    opening = spark.createDataFrame([("X", 1)], "sku string, opening long")
+    landing, out, checkpoint = (f"{tmp_path}/{name}" for name in ("landing", "out", "checkpoint"))
+    for number, day in enumerate([20, 21, 5]):
+        at = datetime(2024, 3, day)
+        move = [(number, "x", 5, "receipt", "W1", at, at)]
+        spark.createDataFrame(move, STOCK_MOVES_SCHEMA).write.parquet(f"{landing}/month={number}")
+        streams.stock_balance_stream(spark, landing, opening, out, checkpoint)
+    assert [tuple(r) for r in streams.stock_balance_result(spark, out, opening).collect()] == [("X", 1, 15, 16)]
