@@ -92,6 +92,19 @@ def duplicate_keys(df: DataFrame, table_name: str, key: str, primary: bool, norm
     )
 
 
+def count_orphans(child: DataFrame, fk: str, parent: DataFrame, parent_key: str) -> DataFrame:
+    """One row, ``orphans``: child rows whose non-null foreign key has no parent.
+
+    The child's rows are counted per key first, so a key that holds a large
+    share of them reaches the join as one row.
+    """
+    held = child.where(F.col(fk).isNotNull()).groupBy(F.col(fk).alias("_fk")).agg(F.count(F.lit(1)).alias("_n"))
+    return (
+        held.join(parent.select(F.col(parent_key).alias("_fk")), "_fk", "left_anti")
+        .agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("orphans"))
+    )
+
+
 def orphan_rows(
     child: DataFrame,
     child_table: str,

@@ -18,13 +18,14 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import time
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orderflow.functions.columns import is_filled, norm_code, status_norm
-from orderflow.operators.keys import assign_ids, max_id
+from orderflow.functions.columns import norm_code, status_norm
+from orderflow.operators.keys import count_orphans, max_id
 from orderflow.operators.normalise import (
     all_products,
     catalogue,
@@ -41,6 +42,7 @@ from orderflow.plans.fulfilment import (
     FulfilmentRun,
     adjust_stock_rows,
     apply_statuses,
+    upsert_stock,
 )
 from orderflow.schemas import (
     CUSTOMERS_SCHEMA,
@@ -98,7 +100,18 @@ STARTS_EMPTY = {
     "quarantine": QUARANTINE_SCHEMA,
 }
 AUDITED = ["staging", "customers", "products", "orders", "order_items", "stock", "purchases", "fulfilments"]
+# Child table, its foreign key, the parent table.
+FOREIGN_KEYS = [
+    ("orders", "customer_id", "customers"),
+    ("order_items", "order_id", "orders"),
+    ("order_items", "product_id", "products"),
+    ("stock", "product_id", "products"),
+    ("purchases", "order_id", "orders"),
+    ("purchases", "product_id", "products"),
+    ("fulfilments", "order_id", "orders"),
+]
 ID_OF = {
+    "stock": "stock_id",
     "customers": "customer_id",
     "products": "product_id",
     "orders": "order_id",
@@ -117,9 +130,15 @@ class StepFailed(RuntimeError):
     """Raised to stop a run at a chosen step (used to rehearse restarts)."""
 
 
+class OrphansAdded(RuntimeError):
+    """Raised instead of publishing rows whose foreign keys have no parent."""
+
+
 class EtlRun:
     """One run of the whole job over an input folder, into a warehouse."""
 
+    steps = STEPS
+
     def __init__(
         self,
         spark: SparkSession,
@@ -233,19 +252,7 @@ class EtlRun:
         if through:
             moves = moves.where(F.col("recorded_at") >= F.lit(dt.datetime.fromisoformat(through[0]).isoformat(sep=" ")).cast("timestamp_ntz"))
         deltas = counted_moves(moves, self.as_of).select("sku", F.col("moved").alias("delta")).checkpoint(eager=True)
-        stocked = stock.where(F.col("sku").isNotNull()).select(norm_code("sku").alias("sku")).distinct()
-        unstocked = deltas.join(stocked, "sku", "left_anti")
-        products = self._read(state, "products")
-        ids = (
-            products.where(is_filled("sku"))
-            .groupBy(norm_code("sku").alias("sku"))
-            .agg(F.min("product_id").alias("product_id"))
-        )
-        base = max_id(stock, "stock_id")
-        new_rows = assign_ids(unstocked.join(ids, "sku", "left"), ["sku"], start=base + 1, id_col="stock_id").select(
-            "stock_id", "product_id", "sku", F.col("delta").cast("bigint").alias("quantity")
-        )
-        restocked = adjust_stock_rows(stock, deltas).unionByName(new_rows.select(*stock.columns))
+        restocked = upsert_stock(stock, deltas, self._read(state, "products"))
         state = self._replace(state, "stock", restocked, step)
         return {**state, RESTOCKED_THROUGH: [self.as_of.isoformat()]}
 
@@ -278,8 +285,11 @@ class EtlRun:
         state = self._replace(state, "stock", adjust_stock_rows(stock, debits), step)
         statuses = apply_statuses(orders, run.decisions)
         state = self._replace(state, "orders", statuses.select(*orders.columns), step)
-        state = self._append(state, "purchases", run.purchases(start_id=purchases_start), step)
-        state = self._append(state, "fulfilments", run.fulfilments(start_id=fulfilment_start), step)
+        order_ids = orders.where(F.col(ORDER).isNotNull()).groupBy(ORDER).agg(F.min("order_id").alias("order_id"))
+        purchases = run.purchases(start_id=purchases_start).join(order_ids, ORDER, "left")
+        state = self._append(state, "purchases", purchases.select(*PURCHASES_SCHEMA.names), step)
+        fulfilments = run.fulfilments(start_id=fulfilment_start).join(order_ids, ORDER, "left")
+        state = self._append(state, "fulfilments", fulfilments.select(*FULFILMENTS_SCHEMA.names), step)
         return {**state, FULFILMENT_START: [str(fulfilment_start)]}
 
     def reset_tables(self, drop: bool = False) -> None:
@@ -289,6 +299,27 @@ class EtlRun:
         """
         self.wh.reset(self.run_id, [*AUDITED, "quarantine", "loads"], drop=drop)
 
+    # Publishing ----------------------------------------------------------------
+
+    def _added_rows(self, before: dict, after: dict, name: str) -> DataFrame:
+        """Rows of a table that were not in it before this run."""
+        old = before.get(name, [])
+        rows = self.wh.read([p for p in after[name] if p not in old], SCHEMAS[name])
+        if set(old) <= set(after[name]):
+            return rows
+        return rows.join(self.wh.read(old, SCHEMAS[name]).select(ID_OF[name]), ID_OF[name], "left_anti")
+
+    def orphans_added(self, before: dict, after: dict) -> DataFrame:
+        """Per foreign key, the rows added since ``before`` whose key has no parent in ``after``."""
+        return orphan_counts(self, lambda child: self._added_rows(before, after, child), after)
+
+    def publish(self, state: dict) -> None:
+        """Publish a run's tables together, unless it adds orphans."""
+        broken = self.orphans_added(self.create_tables(None), state).where("orphans > 0").collect()
+        if broken:
+            raise OrphansAdded("; ".join(f"{r.child_table}.{r.fk_column}: {r.orphans} rows" for r in broken))
+        self.wh.publish(self.run_id, state)
+
     # Driving -------------------------------------------------------------------
 
     def run(self) -> dict:
@@ -296,7 +327,7 @@ class EtlRun:
         done, state = self.wh.run_progress(self.run_id)
         if self.wh.is_published(self.run_id):
             return state
-        for step in STEPS:
+        for step in self.steps:
             if step in done:
                 continue
             started = time.time()
@@ -305,7 +336,7 @@ class EtlRun:
             log.info("run %s: %s done in %.1fs", self.run_id, step, time.time() - started)
             if self.stop_after == step:
                 raise StepFailed(f"stopped after {step}")
-        self.wh.publish(self.run_id, state)
+        self.publish(state)
         return state
 
     def results(self, state: dict) -> DataFrame:
@@ -317,6 +348,17 @@ class EtlRun:
         )
 
 
+def orphan_counts(run: EtlRun, child_rows, parents: dict) -> DataFrame:
+    """Orphans per foreign key among ``child_rows(table)``, against ``parents``."""
+    parts = [
+        count_orphans(child_rows(child), fk, run._read(parents, parent), ID_OF[parent]).select(
+            F.lit(child).alias("child_table"), F.lit(fk).alias("fk_column"), F.lit(parent).alias("parent_table"), "orphans"
+        )
+        for child, fk, parent in FOREIGN_KEYS
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def run_audit(wh: Warehouse, before: dict, after: dict) -> DataFrame:
     """Rows before, inserted, changed and after, per table, for one run."""
     spark = wh.spark
@@ -396,7 +438,7 @@ def restart_after_failure_job(spark: SparkSession, root: str) -> DataFrame:
             pass
     run = EtlRun(spark, root, warehouse, "run-1")
     state = run.run()
-    return run.wh.read(state["fulfilments"], FULFILMENTS_SCHEMA)
+    return run._read(state, "fulfilments").drop("order_id")
 
 
 def load_feed_files_job(spark: SparkSession, root: str) -> DataFrame:
@@ -430,7 +472,7 @@ def publish_fulfilment(run: EtlRun) -> dict:
     """
     state = run.normalise_staging(run.create_tables(None))
     state = run.process_orders(run.restock(state))
-    run.wh.publish(run.run_id, state)
+    run.publish(state)
     return run.wh.published()
 
 
@@ -448,19 +490,19 @@ def process_orders_job(spark: SparkSession, root: str, as_of: dt.datetime = DEFA
 def processed_purchases_job(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """The purchases ledger's rows for the orders a run processed."""
     run, tables = _fulfilment(spark, root, as_of)
-    return run._read(tables, "purchases").where(F.col("status") == "processed")
+    return run._read(tables, "purchases").where(F.col("status") == "processed").drop("order_id")
 
 
 def pending_purchases_job(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """The purchases ledger's rows for the orders a run left pending."""
     run, tables = _fulfilment(spark, root, as_of)
-    return run._read(tables, "purchases").where(F.col("status") == "pending")
+    return run._read(tables, "purchases").where(F.col("status") == "pending").drop("order_id")
 
 
 def record_fulfilments_job(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """The fulfilments ledger after one run."""
     run, tables = _fulfilment(spark, root, as_of)
-    return run._read(tables, "fulfilments")
+    return run._read(tables, "fulfilments").drop("order_id")
 
 
 def fulfilment_report_job(spark: SparkSession, root: str) -> DataFrame:
@@ -478,4 +520,42 @@ def fulfilment_report_job(spark: SparkSession, root: str) -> DataFrame:
     ledger = run.wh.read(run.wh.published()["fulfilments"], FULFILMENTS_SCHEMA)
     export = f"{warehouse}/exports/fulfilments"
     ledger.write.option("header", True).option("sep", ";").csv(export)
-    return spark.read.schema(FULFILMENTS_SCHEMA).option("header", True).option("sep", ";").csv(export)
+    exported = spark.read.schema(FULFILMENTS_SCHEMA).option("header", True).option("sep", ";").csv(export)
+    return exported.drop("order_id")
+
+
+def publish_checked_run_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per foreign key, the rows a checked run added, and the orphans before it and from it."""
+    run = EtlRun(spark, root, scratch_path(spark, "warehouse"), run_id="run-1")
+    before = run.create_tables(None)
+    after = run.run()
+    inherited = orphan_counts(run, lambda child: run._read(before, child), before)
+    rows = run_audit(run.wh, before, after).withColumnRenamed("table_name", "child_table")
+    return (
+        inherited.withColumnRenamed("orphans", "orphans_before")
+        .join(run.orphans_added(before, after).drop("parent_table"), ["child_table", "fk_column"])
+        .join(rows, "child_table")
+        .select(
+            "child_table",
+            "fk_column",
+            "parent_table",
+            F.col("rows_inserted").alias("rows_added"),
+            "orphans_before",
+            F.col("orphans").alias("orphans_added"),
+        )
+    )
+
+
+def reset_tables_job(spark: SparkSession, root: str, drop: bool = True) -> DataFrame:
+    """Empty, then drop, the tables of a published run: rows before and after, and what is left."""
+    run = EtlRun(spark, root, scratch_path(spark, "warehouse"), run_id="run-1")
+    full = run.run()
+    # Stock is counted per SKU, as in the audit.
+    before = {t: (_stock_sums(run._read(full, t)) if t == "stock" else run._read(full, t)).count() for t in AUDITED}
+    run.reset_tables()
+    emptied = {t: run._read(run.wh.published(), t).count() for t in AUDITED}
+    if drop:
+        run.reset_tables(drop=True)
+    left = run.wh.published()
+    rows = [(t, before[t], emptied[t], t in left) for t in AUDITED]
+    return spark.createDataFrame(rows, "table_name string, rows_before bigint, rows_emptied bigint, exists_after boolean")

@@ -16,8 +16,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderflow.functions.columns import first_by, norm_code, status_norm
+from orderflow.functions.columns import first_by, is_filled, norm_code, status_norm
 from orderflow.operators.allocation import allocate_demand, balances_at_turn, order_demand
+from orderflow.operators.keys import assign_ids, max_id
 from orderflow.operators.normalise import (
     catalogue,
     load_customers,
@@ -86,6 +87,17 @@ def adjust_stock_rows(stock: DataFrame, deltas: DataFrame) -> DataFrame:
     )
 
 
+def upsert_stock(stock: DataFrame, deltas: DataFrame, products: DataFrame) -> DataFrame:
+    """Stock rows after adding ``deltas``; a SKU without a stock row gets one."""
+    stocked = stock.where(F.col("sku").isNotNull()).select(norm_code("sku").alias("sku")).distinct()
+    ids = stored_catalogue(products).where(is_filled("sku")).select("sku", "product_id")
+    unstocked = deltas.join(stocked, "sku", "left_anti").join(ids, "sku", "left")
+    new_rows = assign_ids(unstocked, ["sku"], start=max_id(stock, "stock_id") + 1, id_col="stock_id").select(
+        "stock_id", "product_id", "sku", F.col("delta").cast("bigint").alias("quantity")
+    )
+    return adjust_stock_rows(stock, deltas).unionByName(new_rows.select(*stock.columns))
+
+
 class FulfilmentRun:
     """The decisions of one run and everything derived from them.
 

@@ -71,23 +71,28 @@ class Warehouse:
         df.write.parquet(f"{self.root}/commits/commit={commit_id}")
         self._known = known + [dict(zip(COMMIT_SCHEMA.names, row))]
 
+    def _since_reset(self) -> list[dict]:
+        """The commits that still count: the latest reset and those after it."""
+        commits = self._commits()
+        resets = [i for i, c in enumerate(commits) if c["kind"] == "reset"]
+        return commits[resets[-1]:] if resets else commits
+
     def published(self) -> dict[str, list[str]]:
-        """Table name -> segment paths of the latest publish commit."""
-        for c in reversed(self._commits()):
-            if c["kind"] == "publish":
-                state = json.loads(c["state"])
-                return {} if "@dropped" in state else state
+        """Table name -> segment paths of the latest publish or reset."""
+        for c in reversed(self._since_reset()):
+            if c["kind"] in ("publish", "reset"):
+                return json.loads(c["state"])
         return {}
 
     def run_progress(self, run_id: str) -> tuple[list[str], dict[str, list[str]] | None]:
         """Steps a run has completed, in order, and the tables after the last one."""
-        steps = [c for c in self._commits() if c["run_id"] == run_id and c["kind"] == "step"]
+        steps = [c for c in self._since_reset() if c["run_id"] == run_id and c["kind"] == "step"]
         if not steps:
             return [], None
         return [c["step"] for c in steps], json.loads(steps[-1]["state"])
 
     def is_published(self, run_id: str) -> bool:
-        return any(c["run_id"] == run_id and c["kind"] == "publish" for c in self._commits())
+        return any(c["run_id"] == run_id and c["kind"] == "publish" for c in self._since_reset())
 
     def record_step(self, run_id: str, step: str, state: dict[str, list[str]]) -> None:
         self._record(run_id, step, "step", state)
@@ -98,8 +103,9 @@ class Warehouse:
     def reset(self, run_id: str, tables: list[str], drop: bool = False) -> None:
         """Empty the named tables (``drop``: forget them) in one commit.
 
-        Earlier segments stay where they are, so a reset is itself a
-        snapshot that later commits supersede; nothing is deleted.
+        Runs recorded before a reset no longer count: their ids can be used
+        again and none of their tables can be reached.  Their files stay
+        until the storage is cleaned up.
         """
         # Marks such as how far stock moves were applied go with the rows they describe.
         state = {k: v for k, v in self.published().items() if not k.startswith("@")}
@@ -108,9 +114,7 @@ class Warehouse:
                 state.pop(name, None)
             else:
                 state[name] = []
-        if drop and not any(k for k in state if not k.startswith("@")):
-            state = {"@dropped": [run_id]}
-        self.publish(run_id, state)
+        self._record(run_id, "reset", "reset", state)
 
     # Data ------------------------------------------------------------------
 

@@ -6,14 +6,15 @@ keeps its progress in a checkpoint folder, and writes through sinks that
 are safe to replay: a micro-batch writes a new attempt of its own epoch and
 readers keep one attempt per epoch, so a restart that repeats an epoch
 leaves the same result and nothing is overwritten.  Tables that already
-exist are replayed into a landing folder in arrival order first, which is
-how a history is back-filled through the same streaming code.
+exist are back-filled through the same streaming code: a month lands, the
+stream takes it and stops, and the next month lands.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,36 +22,34 @@ from pyspark.sql import types as T
 
 from orderflow.functions.columns import is_filled, norm_code, status_norm
 from orderflow.operators.stock import MOVE_FIELDS, opening_balances
-from orderflow.plans.fulfilment import DEFAULT_AS_OF, FulfilmentInputs, FulfilmentRun
-from orderflow.schemas import FEED_COLUMNS, STAGING_SCHEMA, STOCK_MOVES_SCHEMA
+from orderflow.plans.fulfilment import DEFAULT_AS_OF, FulfilmentInputs, FulfilmentRun, upsert_stock
+from orderflow.schemas import FEED_COLUMNS, STAGING_SCHEMA, STOCK_MOVES_SCHEMA, STOCK_SCHEMA
 from orderflow.session import scratch_path
 from orderflow.sources.tables import Workload, read_table
-from orderflow.sources.warehouse import path_exists
+from orderflow.sources.warehouse import Warehouse, path_exists
 
 WATERMARK_DAYS = 7
 
 
-def replay_by_month(df: DataFrame, time_col: str, folder: str) -> int:
-    """Write ``df`` into ``folder`` one month of ``time_col`` at a time, in order.
+def replay_by_month(df: DataFrame, time_col: str, landing: str, take: Callable[[], None]) -> None:
+    """Land ``df`` one month of ``time_col`` at a time, calling ``take`` after each.
 
-    The file source takes files oldest first, so the stream sees the months
-    in time order, one month per micro-batch.  Meant for back-filling a
-    history through a stream; live producers land files as they arrive.
-    Returns the number of months written.
+    ``take`` runs a stream over what has landed, so a month is one micro-batch
+    however many files its rows are written in, and the stream is resumed from
+    its checkpoint every month.
     """
-    months = [
-        r[0]
-        for r in df.select(F.trunc(F.to_date(time_col), "month").alias("m")).distinct().orderBy("m").collect()
-    ]
-    for i, m in enumerate(months):
-        cond = F.trunc(F.to_date(time_col), "month") == F.lit(m) if m is not None else F.col(time_col).isNull()
-        # One file per month, so an arrival group is never split across micro-batches.
-        df.where(cond).coalesce(1).write.parquet(f"{folder}/part={i:05d}")
-    return len(months)
+    time = F.col(time_col)
+    months = df.select(F.trunc(F.to_date(time), "month").alias("m")).distinct().orderBy("m").collect()
+    for i, (month,) in enumerate(months):
+        start = F.lit(month).cast("timestamp_ntz")
+        end = F.add_months(F.lit(month), 1).cast("timestamp_ntz")
+        rows = df.where(time.isNull() if month is None else (time >= start) & (time < end))
+        rows.write.parquet(f"{landing}/part={i:05d}")
+        take()
 
 
 def _source(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).option("recursiveFileLookup", True).parquet(folder)
+    return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(folder)
 
 
 def _run_stream(writer, checkpoint: str) -> None:
@@ -80,6 +79,11 @@ def _epoch_schema(schema: T.StructType) -> T.StructType:
     return T.StructType(fields + [T.StructField("epoch", T.LongType()), T.StructField("attempt", T.StringType())])
 
 
+def _read_epoch(spark: SparkSession, folder: str, schema: T.StructType, epoch: int) -> DataFrame:
+    """What one epoch wrote; empty for an epoch that never ran."""
+    return _read_epochs(spark, f"{folder}/epoch={epoch:08d}", schema)
+
+
 def _read_epochs(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
     """All epochs written under ``folder``, one attempt of each."""
     full = _epoch_schema(schema)
@@ -145,24 +149,16 @@ def dedup_staging_result(spark: SparkSession, out: str) -> DataFrame:
 
 
 def stream_staging_dedup_job(spark: SparkSession, root: str) -> DataFrame:
-    """Staging replayed as a stream, stopped half way and resumed; distinct lines."""
+    """Staging replayed as a stream that is resumed every month; distinct lines."""
     work = scratch_path(spark, "dedup")
-    landing, out, checkpoint = f"{work}/landing", f"{work}/out", f"{work}/checkpoint"
-    staging = read_table(spark, root, "feed_lines").select(*[f.name for f in STAGING_SCHEMA.fields])
-    months = replay_by_month(staging, "loaded_at", f"{landing}-all")
-    # First run sees the first half of the months, the restart the rest.
-    _copy_parts(spark, f"{landing}-all", landing, 0, months // 2)
-    dedup_staging_stream(spark, landing, out, checkpoint)
-    _copy_parts(spark, f"{landing}-all", landing, months // 2, months)
-    dedup_staging_stream(spark, landing, out, checkpoint)
+    landing, out = f"{work}/landing", f"{work}/out"
+    staging = read_table(spark, root, "feed_lines").select(*STAGING_SCHEMA.names)
+    replay_by_month(
+        staging, "loaded_at", landing, lambda: dedup_staging_stream(spark, landing, out, f"{work}/checkpoint")
+    )
     return dedup_staging_result(spark, out)
 
 
-def _copy_parts(spark: SparkSession, src: str, dst: str, start: int, stop: int) -> None:
-    for i in range(start, stop):
-        spark.read.parquet(f"{src}/part={i:05d}").write.parquet(f"{dst}/part={i:05d}")
-
-
 # Daily demand with a watermark ------------------------------------------------------
 
 DEMAND_SCHEMA = T.StructType(
@@ -173,8 +169,13 @@ DEMAND_SCHEMA = T.StructType(
         T.StructField("lines", T.LongType()),
     ]
 )
-PROGRESS_SCHEMA = T.StructType([T.StructField("max_date", T.DateType())])
-VERSION_SCHEMA = T.StructType([T.StructField("n", T.LongType())])
+PROGRESS_SCHEMA = T.StructType(
+    [
+        T.StructField("loaded_at", T.TimestampNTZType()),
+        T.StructField("max_date", T.DateType()),
+        T.StructField("max_date_before", T.DateType()),
+    ]
+)
 LATE_SCHEMA = T.StructType([f for f in STAGING_SCHEMA.fields] + [T.StructField("watermark", T.DateType())])
 
 
@@ -184,36 +185,41 @@ def daily_demand_stream(spark: SparkSession, landing: str, out: str, checkpoint:
     Rows arrive in groups of equal ``loaded_at``.  A group's watermark is the
     latest purchase date among all rows that arrived before it, minus
     ``days``; rows older than it are dropped and reported.  The watermark
-    follows each arrival group exactly however many groups a micro-batch
-    holds: the latest date of earlier epochs is kept in a progress table,
-    and inside an epoch a running maximum over its arrival groups (one row
-    per group) carries it forward.
+    follows each arrival group exactly, whether a micro-batch holds many
+    groups or a group spreads over several: each epoch leaves one row with
+    its latest group's own date and the latest date before that group, and
+    the next epoch's running maximum over arrival groups starts from both.
     """
     lines = _source(spark, landing, STAGING_SCHEMA)
 
     def write_epoch(batch: DataFrame, epoch: int) -> None:
-        progress = _read_epochs(spark, f"{out}/progress", PROGRESS_SCHEMA)
-        before = progress.where(F.col("epoch") < epoch).agg(F.max("max_date")).first()[0]
+        last = _read_epoch(spark, f"{out}/progress", PROGRESS_SCHEMA, epoch - 1)
+        # Whatever arrived before the latest group stands one microsecond earlier.
+        earlier = last.select((F.col("loaded_at") - F.expr("INTERVAL 1 MICROSECOND")).alias("loaded_at"), "max_date_before")
+        arrived = (
+            batch.select("loaded_at", "purchase_date").union(last.select("loaded_at", "max_date")).union(earlier)
+        )
         # Latest purchase date of the groups that arrived earlier: a running
         # maximum over arrival groups, two-level by hour so no window has to
         # hold a whole micro-batch's groups in one task.
-        groups = batch.groupBy("loaded_at").agg(F.max("purchase_date").alias("_g")).withColumn(
+        groups = arrived.groupBy("loaded_at").agg(F.max("purchase_date").alias("_g")).withColumn(
             "_hour", F.date_trunc("hour", F.col("loaded_at").cast("timestamp"))
         )
         hours = groups.groupBy("_hour").agg(F.max("_g").alias("_h"))
         earlier_hours = Window.orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
         hours = hours.select("_hour", F.max("_h").over(earlier_hours).alias("_before_hour"))
         earlier_in_hour = Window.partitionBy("_hour").orderBy("loaded_at").rowsBetween(Window.unboundedPreceding, -1)
-        prior = F.greatest(F.col("_in_hour"), F.col("_before_hour"), F.lit(before).cast("date"))
-        marks = (
+        groups = (
             groups.withColumn("_in_hour", F.max("_g").over(earlier_in_hour))
             .join(hours, "_hour")
-            .select("loaded_at", F.date_sub(prior, days).alias("watermark"))
+            .select("loaded_at", "_g", F.greatest("_in_hour", "_before_hour").alias("_prior"))
+            .checkpoint(eager=True)
         )
+        marks = groups.select("loaded_at", F.date_sub("_prior", days).alias("watermark"))
         rows = batch.join(marks, "loaded_at").checkpoint(eager=True)
         late = F.coalesce(F.col("purchase_date") < F.col("watermark"), F.lit(False))
         valid = is_filled("sku") & F.col("purchase_date").isNotNull() & (F.col("quantity") >= 1)
-        _write_epoch(rows.where(late).drop("_hour"), f"{out}/late", epoch)
+        _write_epoch(rows.where(late), f"{out}/late", epoch)
         demand = (
             rows.where(~late & valid)
             .groupBy(norm_code("sku").alias("sku"), "purchase_date")
@@ -221,7 +227,8 @@ def daily_demand_stream(spark: SparkSession, landing: str, out: str, checkpoint:
         )
         _write_epoch(demand, f"{out}/demand", epoch)
         # Written last: an epoch's progress marks its outputs as complete.
-        _write_epoch(batch.agg(F.max("purchase_date").alias("max_date")), f"{out}/progress", epoch)
+        latest = groups.agg(F.max(F.struct("loaded_at", F.col("_g").alias("max_date"), F.col("_prior").alias("max_date_before"))).alias("_l"))
+        _write_epoch(latest.select("_l.*"), f"{out}/progress", epoch)
 
     _run_stream(lines.writeStream.foreachBatch(write_epoch), checkpoint)
 
@@ -239,91 +246,71 @@ def dropped_late_lines(spark: SparkSession, out: str) -> DataFrame:
 
 
 def stream_daily_demand_job(spark: SparkSession, root: str) -> DataFrame:
+    """Units per SKU and purchase day from staging replayed month by month."""
     work = scratch_path(spark, "demand")
-    landing, out, checkpoint = f"{work}/landing", f"{work}/out", f"{work}/checkpoint"
-    staging = read_table(spark, root, "feed_lines").select(*[f.name for f in STAGING_SCHEMA.fields])
-    replay_by_month(staging, "loaded_at", landing)
-    daily_demand_stream(spark, landing, out, checkpoint)
+    landing, out = f"{work}/landing", f"{work}/out"
+    staging = read_table(spark, root, "feed_lines").select(*STAGING_SCHEMA.names)
+    replay_by_month(
+        staging, "loaded_at", landing, lambda: daily_demand_stream(spark, landing, out, f"{work}/checkpoint")
+    )
     return daily_demand_result(spark, out)
 
 
 # Stock balances ------------------------------------------------------------------------
 
-BALANCE_PART_SCHEMA = T.StructType(
-    [
-        T.StructField("sku", T.StringType()),
-        T.StructField("opening", T.LongType()),
-        T.StructField("moved", T.LongType()),
-    ]
-)
-BALANCE_SCHEMA = T.StructType(
-    [
-        T.StructField("sku", T.StringType()),
-        T.StructField("opening", T.LongType()),
-        T.StructField("moved", T.LongType()),
-        T.StructField("closing", T.LongType()),
-    ]
-)
-
-
-def stock_balance_stream(spark: SparkSession, landing: str, opening: DataFrame, out: str, checkpoint: str) -> None:
-    """Running balance per SKU as moves stream in, upserted per epoch.
+def stock_balance_stream(
+    spark: SparkSession, landing: str, stock: DataFrame, products: DataFrame, warehouse: str, checkpoint: str
+) -> None:
+    """Upsert stock moves into the warehouse's stock table as they stream in.
 
     Moves equal in every field but the id are dropped by streaming
     deduplication.  It has no watermark: a move that arrives weeks late still
-    counts, at the price of one state row per distinct move.  Each epoch
-    merges its net moves into the previous balance table and writes the
-    result as the next version.
+    counts, at the price of one state row per distinct move.  Each micro-batch
+    publishes the table once, so one that is repeated after a failure changes
+    nothing.  ``stock`` is the table before the first move.
     """
-    moves = (
-        _source(spark, landing, STOCK_MOVES_SCHEMA)
-        .where(is_filled("sku"))
-        .dropDuplicates(MOVE_FIELDS)
+    moves = _source(spark, landing, STOCK_MOVES_SCHEMA).where(is_filled("sku")).dropDuplicates(MOVE_FIELDS)
+
+    def upsert(batch: DataFrame, epoch: int) -> None:
+        wh = Warehouse(spark, warehouse)
+        run_id = f"stock-moves-{epoch}"
+        if wh.is_published(run_id):
+            return
+        state = wh.published()
+        current = wh.read(state["stock"], STOCK_SCHEMA) if "stock" in state else stock
+        quantity = F.coalesce(F.col("quantity").cast("bigint"), F.lit(0))
+        deltas = batch.groupBy(norm_code("sku").alias("sku")).agg(F.sum(quantity).alias("delta")).checkpoint(eager=True)
+        path = wh.write(upsert_stock(current, deltas, products), "stock", run_id, "upsert")
+        wh.publish(run_id, {**state, "stock": [path]})
+
+    _run_stream(moves.writeStream.foreachBatch(upsert), checkpoint)
+
+
+def stock_balance_result(spark: SparkSession, warehouse: str, stock: DataFrame) -> DataFrame:
+    """Per SKU, the balance before the first move, what moved, and the published balance."""
+    wh = Warehouse(spark, warehouse)
+    state = wh.published()
+    current = wh.read(state["stock"], STOCK_SCHEMA) if "stock" in state else stock
+    closing = opening_balances(current).withColumnRenamed("opening", "closing")
+    opening = F.coalesce("opening", F.lit(0)).cast("bigint")
+    return closing.join(opening_balances(stock), "sku", "left").select(
+        "sku", opening.alias("opening"), (F.col("closing") - opening).alias("moved"), "closing"
     )
-    base = opening.select("sku", "opening", F.lit(0).cast("bigint").alias("moved"))
-
-    def write_epoch(batch: DataFrame, epoch: int) -> None:
-        versions = _read_epochs(spark, f"{out}/versions", VERSION_SCHEMA)
-        prev = versions.where(F.col("epoch") < epoch).agg(F.max("epoch")).first()[0]
-        current = (
-            _read_epochs(spark, f"{out}/balances", BALANCE_PART_SCHEMA).where(F.col("epoch") == prev)
-            if prev is not None
-            else base
-        ).select("sku", "opening", "moved")
-        delta = batch.groupBy(norm_code("sku").alias("sku")).agg(
-            F.sum(F.coalesce(F.col("quantity").cast("bigint"), F.lit(0))).alias("_d")
-        )
-        merged = current.join(delta, "sku", "full_outer").select(
-            "sku",
-            F.coalesce("opening", F.lit(0)).cast("bigint").alias("opening"),
-            (F.coalesce("moved", F.lit(0)) + F.coalesce("_d", F.lit(0))).cast("bigint").alias("moved"),
-        )
-        _write_epoch(merged, f"{out}/balances", epoch)
-        _write_epoch(spark.createDataFrame([(epoch,)], "n bigint"), f"{out}/versions", epoch)
-
-    _run_stream(moves.writeStream.foreachBatch(write_epoch), checkpoint)
-
-
-def stock_balance_result(spark: SparkSession, out: str, opening: DataFrame) -> DataFrame:
-    versions = _read_epochs(spark, f"{out}/versions", VERSION_SCHEMA)
-    last = versions.agg(F.max("epoch")).first()[0]
-    table = (
-        _read_epochs(spark, f"{out}/balances", BALANCE_PART_SCHEMA).where(F.col("epoch") == last)
-        if last is not None
-        else opening.select("sku", "opening", F.lit(0).cast("bigint").alias("moved"))
-    )
-    return table.withColumn("closing", F.col("opening") + F.col("moved")).select("sku", "opening", "moved", "closing")
 
 
 def stream_stock_balance_job(spark: SparkSession, root: str) -> DataFrame:
+    """Balances per SKU after all recorded moves streamed into the stock table."""
     work = scratch_path(spark, "stock")
-    landing, out, checkpoint = f"{work}/landing", f"{work}/out", f"{work}/checkpoint"
+    landing, warehouse = f"{work}/landing", f"{work}/warehouse"
     w = Workload.load(spark, root)
-    moves = w.moves.select(*[f.name for f in STOCK_MOVES_SCHEMA.fields])
-    replay_by_month(moves, "recorded_at", landing)
-    opening = opening_balances(w.stock).checkpoint(eager=True)
-    stock_balance_stream(spark, landing, opening, out, checkpoint)
-    return stock_balance_result(spark, out, opening)
+    moves = w.moves.select(*STOCK_MOVES_SCHEMA.names)
+    replay_by_month(
+        moves,
+        "recorded_at",
+        landing,
+        lambda: stock_balance_stream(spark, landing, w.stock, w.products, warehouse, f"{work}/checkpoint"),
+    )
+    return stock_balance_result(spark, warehouse, w.stock)
 
 
 # Order status feed -------------------------------------------------------------------------

@@ -1,13 +1,14 @@
 """Streaming jobs against batch computations of the same result."""
 
 from collections import defaultdict
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import functions as F
 
 from orderflow.operators.stock import restock
-from orderflow.schemas import FEED_COLUMNS, STOCK_MOVES_SCHEMA
+from orderflow.schemas import FEED_COLUMNS, PRODUCTS_SCHEMA, STAGING_SCHEMA, STOCK_MOVES_SCHEMA, STOCK_SCHEMA
 from orderflow.sources.tables import Workload, read_table
+from orderflow.sources.warehouse import Warehouse
 from orderflow.streaming import streams
 
 from datadir import data_root
@@ -77,11 +78,32 @@ def test_status_feed_publishes_each_change_once(spark):
 
 def test_a_stock_move_recorded_weeks_late_still_counts(spark, tmp_path):
     # Made-up moves; each file arrives in a batch of its own, the last one recorded long before the others.
-    opening = spark.createDataFrame([("X", 1)], "sku string, opening long")
-    landing, out, checkpoint = (f"{tmp_path}/{name}" for name in ("landing", "out", "checkpoint"))
+    stock = spark.createDataFrame([(1, 7, "X", 1)], STOCK_SCHEMA)
+    products = spark.createDataFrame([(7, "x", "X", None)], PRODUCTS_SCHEMA)
+    landing, warehouse, checkpoint = (f"{tmp_path}/{name}" for name in ("landing", "warehouse", "checkpoint"))
     for number, day in enumerate([20, 21, 5]):
         at = datetime(2024, 3, day)
-        move = [(number, "x", 5, "receipt", "W1", at, at)]
-        spark.createDataFrame(move, STOCK_MOVES_SCHEMA).write.parquet(f"{landing}/month={number}")
-        streams.stock_balance_stream(spark, landing, opening, out, checkpoint)
-    assert [tuple(r) for r in streams.stock_balance_result(spark, out, opening).collect()] == [("X", 1, 15, 16)]
+        moves = [(number, "x", 5, "receipt", "W1", at, at), (10 + number, "new", number, "receipt", "W1", at, at)]
+        spark.createDataFrame(moves, STOCK_MOVES_SCHEMA).write.parquet(f"{landing}/month={number}")
+        streams.stock_balance_stream(spark, landing, stock, products, warehouse, checkpoint)
+    got = sorted(tuple(r) for r in streams.stock_balance_result(spark, warehouse, stock).collect())
+    assert got == [("NEW", 0, 3, 3), ("X", 1, 15, 16)]
+    table = Warehouse(spark, warehouse)
+    assert sorted(tuple(r) for r in table.read(table.published()["stock"]).collect()) == [(1, 7, "X", 16), (2, None, "NEW", 3)]
+
+
+def test_an_arrival_group_split_over_micro_batches_keeps_its_watermark(spark, tmp_path):
+    # Made-up lines: (arrival, purchase day).  The second arrival comes in two files; its second
+    # file must be judged by the first arrival alone, not by the late date in its own first file.
+    files = [[(1, 1)], [(2, 25)], [(2, 2)], [(3, 17), (3, 18)]]
+    landing, out, checkpoint = (f"{tmp_path}/{name}" for name in ("landing", "out", "checkpoint"))
+    empty = {name: None for name in STAGING_SCHEMA.names}
+    for number, lines in enumerate(files):
+        rows = [
+            empty | {"loaded_at": datetime(2024, 4, hour), "purchase_date": date(2024, 3, day), "sku": "A", "quantity": 1}
+            for hour, day in lines
+        ]
+        spark.createDataFrame([tuple(r.values()) for r in rows], STAGING_SCHEMA).write.parquet(f"{landing}/file={number}")
+        streams.daily_demand_stream(spark, landing, out, checkpoint)
+    assert {r["purchase_date"].day for r in streams.daily_demand_result(spark, out).collect()} == {1, 25, 2, 18}
+    assert [r["watermark"] for r in streams.dropped_late_lines(spark, out).collect()] == [date(2024, 3, 18)]
