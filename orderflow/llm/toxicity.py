@@ -14,7 +14,9 @@ index.  The neighbours themselves are the evidence for a score.
 Terms are words in lower case without punctuation.  The vocabulary is the
 terms that occur with one label more often than chance allows (a chi-square
 test on the examples): nearness then means sharing words that tell the labels
-apart, not sharing a topic.  A text with none of them has no neighbour.
+apart, not sharing a topic.  One more coordinate of fixed weight stands for all
+other words: it sets a text with a single telling word, which may be there by
+chance, closer to texts with none than to those with many.
 """
 
 from __future__ import annotations
@@ -35,7 +37,8 @@ EXAMPLES_PER_CLASS = 3000
 CALIBRATION_PER_CLASS = 500
 NEIGHBOURS = 15
 MIN_CHI_SQUARE = 30.0
-EVEN_WEIGHT = 0.05
+EVEN_WEIGHT = 0.5
+OTHER_WORDS = 12.0
 BLOCK = 64
 FOLDS = 5
 THRESHOLD = 0.5
@@ -95,6 +98,7 @@ class BlockMaxIndex:
     block_postings: np.ndarray
     examples: np.ndarray
     weights: np.ndarray
+    other_words: np.ndarray
     slope: float = 1.0
     shift: float = 0.0
 
@@ -110,7 +114,7 @@ class BlockMaxIndex:
         vocabulary, seen, lengths = vocabulary[telling], seen[telling], np.bincount(owner, minlength=n)
         idf = np.log((1 + n) / seen)
         raw = (1 + np.log(np.concatenate([*counts, np.ones(0)])[kept])) * idf[ids]
-        norms = np.sqrt(np.bincount(owner, raw * raw, n))
+        norms = np.sqrt(np.bincount(owner, raw * raw, n) + OTHER_WORDS**2)
         # Examples with the same strongest term share blocks, which keeps the bounds tight.
         strongest = np.full(n, -1)
         by_weight = np.lexsort((raw * np.sqrt(seen[ids]), owner))
@@ -120,7 +124,9 @@ class BlockMaxIndex:
         order = np.lexsort((doc_ids, strongest))
         place[order] = np.arange(n)
         used = raw > 0
-        ids, examples, weights = ids[used], place[owner[used]], (raw / np.where(norms > 0, norms, 1)[owner])[used]
+        ids, examples, weights = ids[used], place[owner[used]], (raw / norms[owner])[used]
+        other_words = np.zeros(-(-n // BLOCK) * BLOCK)
+        other_words[place] = OTHER_WORDS / norms
         by_term = np.lexsort((examples, ids))
         ids, examples, weights = ids[by_term], examples[by_term], weights[by_term]
         keys = ids * (n // BLOCK + 1) + examples // BLOCK
@@ -136,23 +142,26 @@ class BlockMaxIndex:
             block_postings=np.append(first, len(keys)),
             examples=examples,
             weights=weights,
+            other_words=other_words,
         )
 
     def nearest(self, bounds: np.ndarray, terms: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Positions and cosines of the nearest examples of each text, nearest first; cosine 0 is no neighbour."""
+        """Positions and cosines of the nearest examples of each text, nearest first."""
         n_docs, n = len(bounds) - 1, len(self.doc_ids)
         n_blocks, k = -(-n // BLOCK), min(NEIGHBOURS, n)
         at = np.searchsorted(self.terms, terms)
         known = np.append(self.terms, 0)[at] == terms
         owner, at = np.repeat(np.arange(n_docs), np.diff(bounds))[known], at[known]
         weight = (1 + np.log(counts[known])) * self.idf[at]
-        norms = np.sqrt(np.bincount(owner, weight * weight, n_docs))
+        norms = np.sqrt(np.bincount(owner, weight * weight, n_docs) + OTHER_WORDS**2)
         weight = weight / norms[owner]
         entry, source = _spread(self.term_blocks[at], self.term_blocks[at + 1] - self.term_blocks[at])
         owner, weight, block = owner[source], weight[source], self.blocks[entry]
         cell = owner * n_blocks + block
         limits = np.bincount(cell, weight * self.block_max[entry], n_docs * n_blocks).reshape(n_docs, n_blocks)
-        scores = np.zeros((n_docs, n_blocks * BLOCK))
+        limits = limits + np.outer(OTHER_WORDS / norms, self.other_words.reshape(n_blocks, BLOCK).max(axis=1))
+        # Until its block is opened an example has the part of its cosine that every text shares.
+        scores = np.outer(OTHER_WORDS / norms, self.other_words)
         wanted = limits >= np.partition(limits, -min(2, n_blocks), axis=1)[:, [-min(2, n_blocks)]]
         done = np.zeros_like(wanted)
         while wanted.any():
@@ -169,9 +178,9 @@ class BlockMaxIndex:
         return best, np.take_along_axis(scores, best, axis=1)
 
     def votes(self, best: np.ndarray, cosines: np.ndarray) -> np.ndarray:
-        """How far the toxic neighbours outweigh the others, from -1 to 1; 0 where there are none."""
-        weight = cosines * cosines
-        return (weight * (2 * self.toxic[best] - 1)).sum(axis=1) / (weight.sum(axis=1) + EVEN_WEIGHT)
+        """Log odds of the toxic neighbours' weight against the others'; 0 where there are none."""
+        weight, toxic = cosines * cosines, self.toxic[best]
+        return np.log(((weight * toxic).sum(axis=1) + EVEN_WEIGHT) / ((weight * (1 - toxic)).sum(axis=1) + EVEN_WEIGHT))
 
     def probability(self, votes: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-(self.slope * votes + self.shift)))
@@ -207,7 +216,7 @@ def fit_index(documents: DataFrame, labels: DataFrame) -> BlockMaxIndex:
         calibration += spread[n_examples:]
     index = BlockMaxIndex.build(ids[examples], toxic[examples], [terms[i] for i in examples], [counts[i] for i in examples])
     # Until the curve is fitted, an even vote has the odds of the labels at large.
-    index.slope, index.shift = 4.0, float(np.log((share.get(1, 0) + 0.5) / (share.get(0, 0) + 0.5)))
+    index.slope, index.shift = 1.0, float(np.log((share.get(1, 0) + 0.5) / (share.get(0, 0) + 0.5)))
     if len({int(toxic[i]) for i in calibration}) == 2:
         bounds = np.concatenate(([0], np.cumsum([len(terms[i]) for i in calibration])))
         votes = []
@@ -257,8 +266,8 @@ def score_toxicity(documents: DataFrame, examples: DataFrame, labels: DataFrame)
 
     ``examples`` holds the texts of the labelled documents (it may be
     ``documents`` itself), ``labels`` their doc_id and toxic.  A null or empty
-    text has no neighbours and gets the score of an even vote.  Without any
-    usable label every score is 0.
+    text scores as one without any telling word.  Without any usable label
+    every score is 0.
     """
     if labels.where("toxic IN (0, 1)").where(~held_out("doc_id")).isEmpty():
         scored = documents.select("doc_id", F.lit(0.0).alias("score"), F.lit(0).alias("predicted"), F.lit(None).cast("array<struct<doc_id: long, toxic: int, cosine: double>>").alias("evidence"))
