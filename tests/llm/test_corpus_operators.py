@@ -53,6 +53,13 @@ def test_repeated_and_nearly_repeated_lines(spark):
     assert drop_repeated_lines(documents(spark, texts).limit(0)).count() == 0
 
 
+def test_lines_are_compared_to_their_end_and_without_spaces(spark):
+    japanese = "川沿いの古い図書館では毎週土曜日に子どもたちのための朗読会が開かれ近所の人々も静かに耳を傾けている"
+    texts = ["See https://www.river.example/stone", "See https://www.cloud.example/paper", japanese, japanese[:-1] + "た"]
+    rows = {r["doc_id"]: r["text"] for r in drop_repeated_lines(documents(spark, texts)).collect()}
+    assert [rows[i] for i in range(4)] == [*texts[:3], ""]
+
+
 def test_neighbours_equal_brute_force_with_ties_and_odd_vectors(spark):
     rng = np.random.default_rng(4)
     vectors = rng.standard_normal((400, 16)) * rng.uniform(0.2, 3, (400, 1))
