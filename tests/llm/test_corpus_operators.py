@@ -1,8 +1,10 @@
 """Operators that compare documents with each other. All texts are made up for the tests."""
 
 import numpy as np
+from pyspark.sql import functions as F
 
 import corpus_pipeline
+from orderflow.llm import lines
 from orderflow.llm.jaccard import drop_near_duplicates, near_duplicate_groups
 from orderflow.llm.lines import drop_repeated_lines
 from orderflow.llm.neighbours import nearest_neighbours, usable_vectors
@@ -60,6 +62,14 @@ def test_lines_are_compared_to_their_end_and_without_spaces(spark):
     assert [rows[i] for i in range(4)] == [*texts[:3], ""]
 
 
+def test_near_copies_behind_a_different_first_line(spark, monkeypatch):
+    monkeypatch.setattr(lines, "_bands", lambda distinct: distinct.select("line", F.lit(1).alias("band")))
+    a, b = text(1, 40), text(2, 40)
+    texts = [text(3, 40), a, b, edited(a, 1, 1), edited(b, 2, 1), text(4, 40)]
+    rows = {r["doc_id"]: r["text"] for r in drop_repeated_lines(documents(spark, texts).coalesce(1)).collect()}
+    assert [rows[i] for i in range(6)] == [*texts[:3], "", "", texts[5]]
+
+
 def test_neighbours_equal_brute_force_with_ties_and_odd_vectors(spark):
     rng = np.random.default_rng(4)
     vectors = rng.standard_normal((400, 16)) * rng.uniform(0.2, 3, (400, 1))
