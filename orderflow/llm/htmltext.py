@@ -8,8 +8,9 @@ short paragraph shares in its neighbours' and a long advert does not stand
 out, and lines above the page's spread of ratios mark content.
 
 Content is selected by region, not by line: an article holds short lines too.
-The region with the most marked text is returned whole, less the parts that
-are no content by their element or by a word of their class or id.
+Every article or main element with marked text is returned whole, and on a page
+without one the innermost region around all marked text, less the parts that are
+no content by their element or by a word of their class or id.
 """
 
 from __future__ import annotations
@@ -119,16 +120,15 @@ def main_text(html: str) -> str:
         weight[region] += own
     for region in range(len(weight) - 1, 0, -1):
         weight[page.parents[region]] += weight[region]
-    chosen = max(page.articles, key=lambda r: (weight[r], -r), default=0)
-    if weight[chosen] == 0:
+    inside = {r for r in page.articles if weight[r] > 0}
+    if not inside:
         chosen = 0
-    while not page.articles:
-        inner = [r for r in range(chosen + 1, len(weight)) if page.parents[r] == chosen and weight[r] >= 0.8 * weight[chosen] > 0]
-        if not inner:
-            break
-        chosen = inner[0]
-    inside = {chosen}
-    for region in range(chosen + 1, len(weight)):
+        # Inwards as long as no marked text lies outside.
+        for region in range(1, len(weight)):
+            if page.parents[region] == chosen and weight[region] == weight[chosen] > 0:
+                chosen = region
+        inside = {chosen}
+    for region in range(1, len(weight)):
         if page.parents[region] in inside:
             inside.add(region)
     return " ".join(text for text, _, region in page.lines if region in inside)

@@ -151,3 +151,10 @@ def test_terms_that_give_an_entity_away(spark):
     cleaned = {r["doc_id"]: r for r in remove_personal_data(docs).collect()}
     assert "zorblax" not in cleaned[0]["text"] and "<EMAIL>" in cleaned[0]["text"]
     assert [cleaned[46 + i]["text"] for i in range(len(ODD))] == ODD and cleaned[0]["component"] == "x"
+
+
+def test_all_parts_of_an_article():
+    intro, body = "An introduction of some words. " * 3, "The body goes on for longer. " * 20
+    page = f"<body><div><p>{intro}</p><div><p>{body}</p></div></div></body>"
+    assert main_text(page) == f"{intro}{body}".strip()
+    assert main_text(f"<body><article><p>{intro}</p></article><article><p>{body}</p></article></body>") == f"{intro}{body}".strip()
