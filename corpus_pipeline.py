@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.llm.jaccard import drop_near_duplicates
-from orderflow.llm.lines import drop_repeated_lines
+from orderflow.llm.lines import drop_emptied, drop_repeated_lines
 from orderflow.llm.packing import pack_documents
 from orderflow.llm.privacy import remove_personal_data
 from orderflow.llm.shared import keep, read_table
@@ -30,9 +30,9 @@ def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without repeated lines; one with nothing else left is a copy and goes."""
-    left = drop_repeated_lines(docs)
-    return _recount(left.where("n_lines_dropped = 0 OR trim(text) != ''").select(*docs.columns))
+    """Documents without repeated lines; one with nothing of its own left is a copy and goes."""
+    left = keep(drop_repeated_lines(docs), "remaining-lines")
+    return _recount(drop_emptied(left).select(*docs.columns))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

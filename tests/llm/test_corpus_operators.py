@@ -70,6 +70,13 @@ def test_near_copies_behind_a_different_first_line(spark, monkeypatch):
     assert [rows[i] for i in range(6)] == [*texts[:3], "", "", texts[5]]
 
 
+def test_copies_with_short_lines_go_and_short_lines_of_their_own_stay(spark):
+    long = text(5, 40)
+    texts = [f"{long}\nThe end.", f"{long}\nThe end.", f"A short poem\n{long}", "The end.", None, ""]
+    left = corpus_pipeline.line_dedup(spark, documents(spark, texts).withColumn("n_chars", F.lit(0)), "")
+    assert {r["doc_id"]: r["text"] for r in left.collect()} == {0: texts[0], 2: "A short poem", 3: "The end.", 4: None, 5: ""}
+
+
 def test_neighbours_equal_brute_force_with_ties_and_odd_vectors(spark):
     rng = np.random.default_rng(4)
     vectors = rng.standard_normal((400, 16)) * rng.uniform(0.2, 3, (400, 1))
