@@ -2,16 +2,16 @@
 
 Emails, IP addresses, payment cards and phone numbers are found by their
 form.  Each value found is a protected entity, and the corpus says which
-terms reveal it: for a term t seen near entity e,
+terms reveal it: for a term t in the documents of entity e,
 
     disclosure = PMI(t; e) / IC(e)
 
 with the pointwise mutual information of their document counts over the
 information content of the entity.  It is 1 for a term that occurs with this
 entity only and 0 for one that occurs independently of it.  Terms at or above
-``MIN_DISCLOSURE`` are spans of their own wherever they stand near the
-entity.  A term has to be seen near it in ``MIN_CONTEXTS`` different
-surroundings, so that copies of one passage are no evidence.
+``MIN_DISCLOSURE`` are spans of their own wherever they stand in a document that
+holds the entity.  A term has to share ``MIN_CONTEXTS`` documents with it that
+are no near copies of each other, so that copies of one text are no evidence.
 
 Term counts cover every document.  They are summed per task before the
 shuffle; entities and terms are joined as tables, never gathered.
@@ -27,11 +27,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderflow.llm.jaccard import near_duplicate_groups
 from orderflow.llm.shared import keep, read_table
 from orderflow.llm.words import slice_terms, small_slices
 
 KINDS = ["email", "ip", "card", "phone", "term"]
-WINDOW_CHARS = 60
 MIN_CONTEXTS = 3
 MIN_DISCLOSURE = 0.75
 MIN_TERM_CHARS = 3
@@ -46,10 +46,9 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _DIGITS = re.compile(r"[0-9]")
 _TERM = re.compile(r"[^\s!-/:-@\[-`{-~]+")
 
-_FOUND = (
-    "doc_id long, spans array<struct<start: int, kind: int, end: int>>, "
-    "near array<struct<entity: string, term: long, start: int, end: int, context: long>>"
-)
+_SPANS = "array<struct<start: int, kind: int, end: int>>"
+_FOUND = f"doc_id long, spans {_SPANS}, entities array<string>"
+_ARROW_SPANS = pa.list_(pa.struct([("start", pa.int32()), ("kind", pa.int32()), ("end", pa.int32())]))
 
 
 def _emails(text: str) -> Iterator[tuple[int, int]]:
@@ -98,36 +97,43 @@ def _entity(text: str, start: int, kind: int, end: int) -> str:
 
 
 def _find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    schema = pa.schema(
-        [
-            ("doc_id", pa.int64()),
-            ("spans", pa.list_(pa.struct([("start", pa.int32()), ("kind", pa.int32()), ("end", pa.int32())]))),
-            ("near", pa.list_(pa.struct([("entity", pa.string()), ("term", pa.int64()), ("start", pa.int32()), ("end", pa.int32()), ("context", pa.int64())]))),
-        ]
-    )
+    """Spans by form, and the distinct entities they name."""
     for batch in batches:
-        spans, near, terms = [], [], []
+        spans, entities = [], []
         for value in batch.column("text"):
             text = value.as_py() or ""
             own = base_spans(text)
             spans.append([{"start": a, "kind": k, "end": b} for a, k, b in own])
-            near.append([])
-            for start, kind, end in own:
-                entity = _entity(text, start, kind, end)
-                first = len(terms)
-                for m in _TERM.finditer(text, max(0, start - WINDOW_CHARS), end + WINDOW_CHARS):
-                    a, b = m.span()
-                    cut_off = a == start - WINDOW_CHARS or b == end + WINDOW_CHARS
-                    if b - a >= MIN_TERM_CHARS and not cut_off and all(b <= s or a >= e for s, _, e in own):
-                        terms.append(m[0])
-                        near[-1].append({"entity": entity, "start": a, "end": b, "place": (first, len(terms) - 1)})
-        hashes = _term_hashes(terms)
-        for found in near:
-            for n in found:
-                first, own = n.pop("place")
-                n["term"] = int(hashes[own])
-                n["context"] = int(hashes[first])
-        yield pa.RecordBatch.from_pylist([{"doc_id": d, "spans": s, "near": n} for d, s, n in zip(batch.column("doc_id").to_pylist(), spans, near)], schema=schema)
+            entities.append(sorted({_entity(text, *s) for s in own}))
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(spans, _ARROW_SPANS), pa.array(entities, pa.list_(pa.string()))], ["doc_id", "spans", "entities"])
+
+
+def _terms(text: str, spans: list[dict]) -> tuple[list[tuple[int, int]], np.ndarray]:
+    """Places and hashes of the terms outside the spans."""
+    parts, free = [], 0
+    for s in spans:
+        parts += [text[free : s["start"]], " " * (s["end"] - max(free, s["start"]))]
+        free = max(free, s["end"])
+    found = [m for m in _TERM.finditer("".join([*parts, text[free:]])) if m.end() - m.start() >= MIN_TERM_CHARS]
+    return [m.span() for m in found], _term_hashes([m[0] for m in found]).astype(np.int64)
+
+
+def _distinct_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for doc, text, spans in zip(batch.column("doc_id"), batch.column("text"), batch.column("spans")):
+            terms = np.unique(_terms(text.as_py(), spans.as_py())[1])
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(terms), doc.as_py(), np.int64)), pa.array(terms)], ["doc_id", "term"])
+
+
+def _mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every place of a document's disclosing terms."""
+    kind = KINDS.index("term")
+    for batch in batches:
+        marked = []
+        for text, spans, wanted in zip(batch.column("text"), batch.column("spans"), batch.column("wanted")):
+            places, terms = _terms(text.as_py(), spans.as_py())
+            marked.append([{"start": a, "kind": kind, "end": b} for (a, b), hit in zip(places, np.isin(terms, wanted.as_py())) if hit])
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(marked, _ARROW_SPANS)], ["doc_id", "terms"])
 
 
 def _term_hashes(terms: list[str]) -> np.ndarray:
@@ -165,15 +171,23 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch_of(*summed())
 
 
-def _disclosing_terms(documents: DataFrame, near: DataFrame, found: DataFrame) -> DataFrame:
+def _disclosing_terms(documents: DataFrame, found: DataFrame, holders: DataFrame) -> DataFrame:
     """Pairs (entity, term) where the term reveals the entity."""
-    # The first term of the surroundings tells contexts apart.
+    entities = holders.groupBy("entity").agg(F.count(F.lit(1)).alias("with_entity")).where(F.col("with_entity") >= MIN_CONTEXTS)
+    often = holders.join(entities.select("entity"), "entity")
+    texts = documents.select("doc_id", "text").join(often.select("doc_id").distinct(), "doc_id", "left_semi")
+    # Near copies are one context.
+    contexts = near_duplicate_groups(texts).select("doc_id", F.col("component_id").alias("context"))
+    often = keep(often.join(contexts, "doc_id"), "entity-contexts")
+    seen = often.groupBy("entity").agg(F.count_distinct("context").alias("contexts")).where(F.col("contexts") >= MIN_CONTEXTS).select("entity")
+    often = often.join(seen, "entity")
+    own = texts.join(often.select("doc_id").distinct(), "doc_id").join(found.select("doc_id", "spans"), "doc_id")
     together = (
-        near.groupBy("entity", "term")
+        often.join(own.select("doc_id", "text", "spans").mapInArrow(_distinct_terms, "doc_id long, term long"), "doc_id")
+        .groupBy("entity", "term")
         .agg(F.count_distinct("context").alias("contexts"), F.count_distinct("doc_id").alias("both"))
         .where(F.col("contexts") >= MIN_CONTEXTS)
     )
-    entities = near.select("entity", "doc_id").distinct().groupBy("entity").agg(F.count(F.lit(1)).alias("with_entity"))
     terms = documents.select("text").mapInArrow(_count_terms, "term long, docs long").groupBy("term").agg(F.sum("docs").alias("with_term"))
     n = found.count()
     information = F.log(F.lit(n) / F.col("with_entity"))
@@ -189,13 +203,11 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
     exclusive.  Null and empty texts have no spans.
     """
     found = keep(documents.select("doc_id", "text").mapInArrow(_find, _FOUND), "personal-data")
-    near = found.select("doc_id", F.explode("near").alias("n")).select("doc_id", "n.*")
-    revealed = (
-        near.join(_disclosing_terms(documents, near, found), ["entity", "term"])
-        .groupBy("doc_id")
-        .agg(F.collect_set(F.struct("start", F.lit(KINDS.index("term")).alias("kind"), "end")).alias("terms"))
-    )
-    spans = F.array_sort(F.concat("spans", F.coalesce("terms", F.array().cast("array<struct<start: int, kind: int, end: int>>"))))
+    holders = found.select("doc_id", F.explode("entities").alias("entity"))
+    wanted = holders.join(_disclosing_terms(documents, found, holders), "entity").groupBy("doc_id").agg(F.collect_set("term").alias("wanted"))
+    texts = documents.select("doc_id", "text").join(wanted, "doc_id").join(found.select("doc_id", "spans"), "doc_id")
+    revealed = texts.select("doc_id", "text", "spans", "wanted").mapInArrow(_mark, f"doc_id long, terms {_SPANS}")
+    spans = F.array_sort(F.concat("spans", F.coalesce("terms", F.array().cast(_SPANS))))
     return found.select("doc_id", "spans").join(revealed, "doc_id", "left").select("doc_id", spans.alias("spans"))
 
 

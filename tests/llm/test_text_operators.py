@@ -153,6 +153,17 @@ def test_terms_that_give_an_entity_away(spark):
     assert [cleaned[46 + i]["text"] for i in range(len(ODD))] == ODD and cleaned[0]["component"] == "x"
 
 
+def test_disclosing_names_far_from_the_entity_and_behind_a_fixed_lead(spark):
+    # A made-up name in a made-up signature, and again far away from the address.
+    lead = "Kind regards from the sales office of our company in the north, Dr zorblax, Head of Sales at the river works, z@mail.example"
+    named = [f"zorblax said {text(i, 40)} {lead}" for i in range(5)]
+    copies = [f"{text(99, 60)} quibbel q@mail.example"] * 5
+    docs = documents(spark, named + copies + [text(i + 200, 40) for i in range(60)])
+    cleaned = {r["doc_id"]: r["text"] for r in remove_personal_data(docs).collect()}
+    assert all("zorblax" not in cleaned[i] for i in range(5))
+    assert all("quibbel" in cleaned[i] for i in range(5, 10))
+
+
 def test_all_parts_of_an_article():
     intro, body = "An introduction of some words. " * 3, "The body goes on for longer. " * 20
     page = f"<body><div><p>{intro}</p><div><p>{body}</p></div></div></body>"
