@@ -36,19 +36,19 @@ _ROW_LIMIT = "spark.sql.cteRecursionRowLimit"
 
 _BEFORE, _AFTER = f"array_join(slice({{0}}, 1, {{1}}), '')", f"array_join(slice({{0}}, {{1}} + 2, {RUN}), '')"
 _CLIMB = f"""
-WITH RECURSIVE climb (members, hashes, others, subroot, root, parent, nth, copies, number) AS (
-  SELECT members, hashes, '', subroot, hash, parent, nth, copies, number FROM {{starts}}
+WITH RECURSIVE climb (run, hashes, others, subroot, root, parent, nth, copies) AS (
+  SELECT run, hashes, X'', subroot, hash, parent, nth, copies FROM {{starts}}
   UNION ALL
-  SELECT members, transform(hashes, h -> sha2(concat(before, h, after), 256)), concat(others, before, after),
-         subroot, root, parent, nth, copies, number
+  SELECT run, transform(hashes, h -> unhex(sha2(concat(before, lower(hex(h)), after), 256))), concat(others, unhex(concat(before, after))),
+         subroot, root, parent, nth, copies
   FROM (
-    SELECT c.members, c.hashes, c.others, c.number, coalesce(c.subroot, r.subroot) AS subroot,
+    SELECT c.run, c.hashes, c.others, coalesce(c.subroot, r.subroot) AS subroot,
            r.hash AS root, r.parent, r.nth, r.copies,
            {_BEFORE.format("r.members.hash", "c.nth")} AS before, {_AFTER.format("r.members.hash", "c.nth")} AS after
-    FROM climb c JOIN {{runs}} r ON r.run = c.parent AND r.copy = c.number % c.copies
+    FROM climb c JOIN {{runs}} r ON r.run = c.parent AND r.copy = c.run % c.copies
   )
 )
-SELECT members, hashes, others, subroot, root FROM climb WHERE parent IS NULL
+SELECT run, hashes, lower(hex(others)) AS others, subroot, root FROM climb WHERE parent IS NULL
 """
 _RESULT = "doc_id long, leaf string, subroot string, root string, proof_sha256 string, folded_root string, verified boolean"
 
@@ -159,18 +159,19 @@ def verify_documents(documents: DataFrame, current_text: Column | None = None) -
 
     before, after = _BEFORE.format("members.hash", "i"), _AFTER.format("members.hash", "i")
     # Only a leaf that is alone in its language is its own run's hash.
-    hashes = f"transform(members, (m, i) -> IF(hash = m.hash, m.now, sha2(concat({before}, m.now, {after}), 256)))"
-    starts = levels[1].withColumn("hashes", F.expr(hashes)).withColumn("number", F.col("first") + F.col("number"))
+    hashes = f"transform(members, (m, i) -> unhex(IF(hash = m.hash, m.now, sha2(concat({before}, m.now, {after}), 256))))"
+    starts = levels[1].withColumn("hashes", F.expr(hashes))
     runs = reduce(DataFrame.unionByName, [_stored(r, level, total) for level, r in levels.items()])
-    climbed = _climb(starts, runs)
+    climbed = levels[1].select("run", "members").join(_climb(starts, runs), "run")
+    folded = F.lower(F.hex(F.col("hashes")[F.col("i")]))
     return climbed.select("*", F.posexplode("members").alias("i", "own")).select(
         F.col("own.doc_id").alias("doc_id"),
         F.col("own.hash").alias("leaf"),
         "subroot",
         "root",
         F.sha2(F.concat(F.expr(before), F.expr(after), "others"), 256).alias("proof_sha256"),
-        F.col("hashes")[F.col("i")].alias("folded_root"),
-        (F.col("hashes")[F.col("i")] == F.col("root")).alias("verified"),
+        folded.alias("folded_root"),
+        (folded == F.col("root")).alias("verified"),
     )
 
 
