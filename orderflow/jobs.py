@@ -33,7 +33,8 @@ from orderflow.operators.pricing import (
     order_totals,
     ordered_lines,
 )
-from orderflow.operators.stock import opening_balances, restock
+from orderflow.operators.dispatch import packing_rows, write_packing_lists
+from orderflow.operators.stock import availability_on_order_day, opening_balances, restock
 from orderflow.plans import incremental
 from orderflow.plans.fulfilment import (
     DEFAULT_AS_OF,
@@ -140,6 +141,19 @@ def update_order_status_job(spark: SparkSession, root: str) -> DataFrame:
     return _run(spark, root).order_statuses().select("order_id", ORDER, "status")
 
 
+def dispatch_lists_job(spark: SparkSession, root: str) -> DataFrame:
+    """What one run sends, written as one packing list per shipping service."""
+    run = _run(spark, root)
+    rows = packing_rows(run.demand, run.decisions, run.inputs.staging)
+    return write_packing_lists(rows, scratch_path(spark, "packing-lists"))
+
+
+def stock_on_order_day_job(spark: SparkSession, root: str) -> DataFrame:
+    """Each order tested alone against the stock of the day it was bought."""
+    w, lines = _priced(spark, root)
+    return availability_on_order_day(order_demand(lines), order_dates(w.staging), w.stock, w.moves)
+
+
 # Reports on a run ------------------------------------------------------------
 
 

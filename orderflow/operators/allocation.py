@@ -35,7 +35,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from orderflow.operators.pricing import order_queue, order_totals
@@ -164,6 +164,7 @@ def allocate_demand(
         by_order = Window.partitionBy(ORDER)
         all_ok = F.min(F.col("_ok").cast("int")).over(by_order) == 1
         any_bad = F.max(F.col("_bad").cast("int")).over(by_order) == 1
+        seen = Observation()
         marked = (
             open_rows.select(
                 ORDER,
@@ -176,6 +177,8 @@ def allocate_demand(
                 F.when(all_ok, F.lit("processed")).when(any_bad, F.lit("pending")).alias("status"),
                 (F.col("sku") == F.min("sku").over(by_order)).alias("_first"),
             )
+            # Counted by the job that writes the checkpoint.
+            .observe(seen, F.count_if(F.col("status").isNull() & F.col("_first")).alias("undecided"))
             .checkpoint(eager=True)
         )
         decided.append(marked.where(F.col("_first") & F.col("status").isNotNull()).select(ORDER, "status"))
@@ -189,7 +192,7 @@ def allocate_demand(
             "stock",
             F.col("status").isNotNull().alias("acc"),
         )
-        still_open = marked.where(F.col("status").isNull() & F.col("_first")).count()
+        still_open = seen.get["undecided"]
         if still_open >= undecided:
             raise AllocationDidNotConverge("a round decided no order")
         log.info("allocation round %d: %d of %d orders undecided", rounds, still_open, n_orders)

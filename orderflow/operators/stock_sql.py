@@ -3,7 +3,7 @@
 DuckDB over the input tables registered as views under their own names.
 """
 
-from orderflow.operators.pricing_sql import OPENING_BALANCES, ORDER_LINES
+from orderflow.operators.pricing_sql import OPENING_BALANCES, ORDER_DATES, ORDER_LINES
 
 RESTOCK = f"""
 WITH opening AS ({OPENING_BALANCES}),
@@ -69,3 +69,23 @@ FROM ({ORDER_LINES}) l
 WHERE NOT EXISTS (SELECT 1 FROM stock_levels s WHERE upper(trim(s.sku)) = l.sku)
 GROUP BY sku
 """
+
+STOCK_ON_ORDER_DAY = f"""
+WITH need AS (SELECT source_order_id, sku, sum(quantity) AS need FROM ({ORDER_LINES}) GROUP BY 1, 2),
+mv AS (
+  SELECT upper(trim(sku)) AS sku, CAST(moved_at AS DATE) AS day, sum(coalesce(quantity, 0)) AS moved
+  FROM (SELECT DISTINCT sku, quantity, reason, warehouse, moved_at, recorded_at FROM stock_moves WHERE trim(sku) <> '')
+  GROUP BY 1, 2
+),
+r AS (
+  SELECT n.source_order_id, d.order_date,
+         need - coalesce(b.opening, 0)
+              - coalesce((SELECT sum(moved) FROM mv WHERE mv.sku = n.sku AND mv.day <= d.order_date), 0) AS short
+  FROM need n LEFT JOIN ({ORDER_DATES}) d USING (source_order_id) LEFT JOIN ({OPENING_BALANCES}) b USING (sku)
+)
+SELECT source_order_id, order_date,
+       CASE WHEN order_date IS NOT NULL THEN bool_and(short <= 0) END AS fits,
+       CASE WHEN order_date IS NOT NULL THEN CAST(count(*) FILTER (WHERE short > 0) AS INTEGER) END AS short_skus,
+       CASE WHEN order_date IS NOT NULL THEN CAST(sum(greatest(short, 0)) AS BIGINT) END AS short_units
+FROM r GROUP BY 1, 2
+"""

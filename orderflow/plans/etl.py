@@ -18,6 +18,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import time
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,7 +36,7 @@ from orderflow.operators.normalise import (
     load_products,
     seed_stock,
 )
-from orderflow.operators.stock import counted_moves
+from orderflow.operators.stock import add_units, counted_moves
 from orderflow.plans.fulfilment import (
     DEFAULT_AS_OF,
     FulfilmentInputs,
@@ -55,10 +56,11 @@ from orderflow.schemas import (
     PURCHASES_SCHEMA,
     STAGING_SCHEMA,
 )
-from orderflow.session import scratch_path
-from orderflow.sources.feed import split_feed, validate_feed
+from orderflow.session import in_parallel, scratch_path
+from orderflow.sources import history
+from orderflow.sources.feed import SEPARATOR, split_feed, validate_feed
 from orderflow.sources.tables import read_table, table_path
-from orderflow.sources.warehouse import Warehouse
+from orderflow.sources.warehouse import Warehouse, split_path
 
 ORDER = "source_order_id"
 log = logging.getLogger(__name__)
@@ -135,7 +137,14 @@ class OrphansAdded(RuntimeError):
 
 
 class EtlRun:
-    """One run of the whole job over an input folder, into a warehouse."""
+    """One run of the whole job over an input folder, into a warehouse.
+
+    ``order_files`` are the raw lines to load, as ``read_raw_files`` gives
+    them; without it they come from the input table feed_files.  ``sep``
+    separates their fields.  ``top_ups`` (stock id -> units) is added to stock
+    before orders are served, in the order ``priority`` and under the stock
+    test ``check`` (see ``order_queue`` and ``order_demand``).
+    """
 
     steps = STEPS
 
@@ -149,6 +158,12 @@ class EtlRun:
         apply_moves: bool = True,
         stop_after: str | None = None,
         stop_inside: str | None = None,
+        order_files: DataFrame | None = None,
+        sep: str = SEPARATOR,
+        top_ups: dict[int, int] | None = None,
+        priority: str = "customer",
+        check: str = "summed",
+        start: dict[str, list[str]] | None = None,
     ):
         self.spark = spark
         self.inputs_root = inputs_root
@@ -158,7 +173,12 @@ class EtlRun:
         self.apply_moves = apply_moves
         self.stop_after = stop_after
         self.stop_inside = stop_inside
-        self.inserted: dict[str, int] = {}
+        self.order_files = order_files
+        self.sep = sep
+        self.top_ups = top_ups or {}
+        self.priority = priority
+        self.check = check
+        self.start = start
 
     # Table access ------------------------------------------------------------
 
@@ -172,6 +192,11 @@ class EtlRun:
         path = self.wh.write(df, name, self.run_id, step, partition_by)
         return {**state, name: state.get(name, []) + [path]}
 
+    def _append_together(self, state: dict, step: str, **tables: Callable[[], DataFrame]) -> dict:
+        """Append to several tables side by side; each is given as a function, because some start jobs of their own."""
+        paths = in_parallel(self.spark, *[lambda n=n, rows=rows: self.wh.write(rows(), n, self.run_id, step) for n, rows in tables.items()])
+        return {**state, **{n: state.get(n, []) + [path] for n, path in zip(tables, paths)}}
+
     def _replace(self, state: dict, name: str, df: DataFrame, step: str) -> dict:
         path = self.wh.write(df, name, self.run_id, step)
         return {**state, name: [path]}
@@ -181,9 +206,11 @@ class EtlRun:
     def create_tables(self, state: dict | None) -> dict:
         """The published tables, or, on a first run, the input tables as they are.
 
+        A run with a ``start`` begins from those tables instead.
+
         Input tables become the first segments by reference, without a copy.
         """
-        published = self.wh.published()
+        published = self.wh.published() if self.start is None else self.start
         if published:
             return published
         start = {name: [table_path(self.inputs_root, src)] for name, src in STARTS_FROM.items()}
@@ -195,17 +222,22 @@ class EtlRun:
         staging = self._read(state, "staging")
         # A file without a valid line leaves nothing in staging, so loads are kept as well.
         loaded = staging.select("batch_id").unionByName(self._read(state, "loads")).distinct()
-        raw = self._input("feed_files").withColumn("batch_id", F.regexp_replace("file_name", r"\.csv$", ""))
+        files = self._input("feed_files") if self.order_files is None else self.order_files
+        raw = files.withColumn("batch_id", F.regexp_replace("file_name", r"\.csv$", ""))
         new_raw = raw.join(loaded, "batch_id", "left_anti")
-        state = self._append(state, "loads", new_raw.select("batch_id").distinct(), "load_feed_files")
-        valid, rejects = split_feed(new_raw.drop("batch_id"))
+        valid, rejects = split_feed(new_raw.drop("batch_id"), self.sep)
         lines = valid.select(
             F.regexp_replace("file_name", r"\.csv$", "").alias("batch_id"),
             *FEED_COLUMNS,
             F.lit(self.as_of.isoformat(sep=" ")).cast("timestamp_ntz").alias("loaded_at"),
         )
-        state = self._append(state, "staging", lines, "load_feed_files", partition_by="batch_id")
-        return self._append(state, "quarantine", rejects, "load_feed_files")
+        step = "load_feed_files"
+        state, others = in_parallel(
+            self.spark,
+            lambda: self._append(state, "staging", lines, step, partition_by="batch_id"),
+            lambda: self._append_together(state, step, loads=lambda: new_raw.select("batch_id").distinct(), quarantine=lambda: rejects),
+        )
+        return {**state, "loads": others["loads"], "quarantine": others["quarantine"]}
 
     def normalise_staging(self, state: dict, batch_id: str | None = None) -> dict:
         """Append new customers, products, orders, items and stock rows.
@@ -214,8 +246,8 @@ class EtlRun:
         the batch ``batch_id``.  Normalising a batch again inserts nothing.
         """
         step = "normalise_staging"
-        done = state.get(NORMALISED, [])
-        staging = self.wh.read([p for p in state["staging"] if p not in done], STAGING_SCHEMA)
+        done = {split_path(p)[0] for p in state.get(NORMALISED, [])}
+        staging = self.wh.read([p for p in state["staging"] if split_path(p)[0] not in done], STAGING_SCHEMA)
         if batch_id is None:
             state = {**state, NORMALISED: state["staging"]}
         else:
@@ -226,35 +258,42 @@ class EtlRun:
         stock = self._read(state, "stock")
         items = self._read(state, "order_items")
 
-        state = self._append(state, "customers", load_customers(staging, customers).select(*customers.columns), step)
+        state = self._append_together(
+            state,
+            step,
+            customers=lambda: load_customers(staging, customers).select(*customers.columns),
+            products=lambda: load_products(staging, products).select(*products.columns),
+        )
         new_customers = self.wh.read(state["customers"][-1:], CUSTOMERS_SCHEMA)
-        state = self._append(state, "products", load_products(staging, products).select(*products.columns), step)
         new_products = self.wh.read(state["products"][-1:], PRODUCTS_SCHEMA)
-        new_orders_df = load_orders(staging, orders, customers, new_customers).select(*orders.columns)
-        state = self._append(state, "orders", new_orders_df, step)
+        state = self._append_together(
+            state,
+            step,
+            orders=lambda: load_orders(staging, orders, customers, new_customers).select(*orders.columns),
+            stock=lambda: seed_stock(all_products(products, new_products), stock).select(*stock.columns),
+        )
         new_orders = self.wh.read(state["orders"][-1:], ORDERS_SCHEMA)
         cat = catalogue(products, new_products)
-        state = self._append(state, "order_items", load_order_items(staging, new_orders, cat, items), step)
-        seeds = seed_stock(all_products(products, new_products), stock).select(*stock.columns)
-        state = self._append(state, "stock", seeds, step)
-        for name in ["customers", "products", "orders", "order_items", "stock"]:
-            self.inserted[name] = self.wh.read(state[name][-1:], SCHEMAS[name]).count()
-        return state
+        return self._append(state, "order_items", load_order_items(staging, new_orders, cat, items), step)
 
     def restock(self, state: dict) -> dict:
-        """Add the stock moves recorded since the last restock and before ``as_of``."""
+        """Add the stock moves recorded since the last restock and before ``as_of``, and the run's top-ups."""
         step = "restock"
         stock = self._read(state, "stock")
-        if not self.apply_moves:
-            return {**state, RESTOCKED_THROUGH: [self.as_of.isoformat()]}
-        moves = self._input("stock_moves")
-        through = state.get(RESTOCKED_THROUGH)
-        if through:
-            moves = moves.where(F.col("recorded_at") >= F.lit(dt.datetime.fromisoformat(through[0]).isoformat(sep=" ")).cast("timestamp_ntz"))
-        deltas = counted_moves(moves, self.as_of).select("sku", F.col("moved").alias("delta")).checkpoint(eager=True)
-        restocked = upsert_stock(stock, deltas, self._read(state, "products"))
-        state = self._replace(state, "stock", restocked, step)
-        return {**state, RESTOCKED_THROUGH: [self.as_of.isoformat()]}
+        through = dt.datetime.fromisoformat(state[RESTOCKED_THROUGH][0]) if RESTOCKED_THROUGH in state else None
+        # A run dated before an earlier one adds no moves, and none of those counted become countable again.
+        mark = {RESTOCKED_THROUGH: [max(self.as_of, through or self.as_of).isoformat()]}
+        if self.apply_moves:
+            moves = self._input("stock_moves")
+            if through:
+                moves = moves.where(F.col("recorded_at") >= F.lit(through.isoformat(sep=" ")).cast("timestamp_ntz"))
+            deltas = counted_moves(moves, self.as_of).select("sku", F.col("moved").alias("delta")).checkpoint(eager=True)
+            stock = upsert_stock(stock, deltas, self._read(state, "products"))
+        elif not self.top_ups:
+            return {**state, **mark}
+        if self.top_ups:
+            stock = add_units(stock, self.top_ups)
+        return {**self._replace(state, "stock", stock, step), **mark}
 
     def process_orders(self, state: dict) -> dict:
         """Serve unprocessed orders; replace stock and orders, append ledgers.
@@ -275,22 +314,31 @@ class EtlRun:
             moves=None,
             catalogue_complete=True,
         )
-        run = FulfilmentRun(inputs, as_of=self.as_of)
-        purchases_start = max_id(self._read(state, "purchases"), "purchase_id") + 1
-        fulfilment_start = max_id(self._read(state, "fulfilments"), "fulfilment_id") + 1
+        run = FulfilmentRun(inputs, as_of=self.as_of, priority=self.priority, check=self.check)
+        _, last_purchase, last_fulfilment = in_parallel(
+            self.spark,
+            lambda: run.decisions,
+            lambda: max_id(self._read(state, "purchases"), "purchase_id"),
+            lambda: max_id(self._read(state, "fulfilments"), "fulfilment_id"),
+        )
         debits = run.closing_stock().select("sku", (-F.col("debited")).alias("delta")).where(F.col("delta") != 0)
         if self.stop_inside == step:
             self._replace(state, "stock", adjust_stock_rows(stock, debits), step)
             raise StepFailed(f"stopped inside {step}")
-        state = self._replace(state, "stock", adjust_stock_rows(stock, debits), step)
         statuses = apply_statuses(orders, run.decisions)
-        state = self._replace(state, "orders", statuses.select(*orders.columns), step)
         order_ids = orders.where(F.col(ORDER).isNotNull()).groupBy(ORDER).agg(F.min("order_id").alias("order_id"))
-        purchases = run.purchases(start_id=purchases_start).join(order_ids, ORDER, "left")
-        state = self._append(state, "purchases", purchases.select(*PURCHASES_SCHEMA.names), step)
-        fulfilments = run.fulfilments(start_id=fulfilment_start).join(order_ids, ORDER, "left")
-        state = self._append(state, "fulfilments", fulfilments.select(*FULFILMENTS_SCHEMA.names), step)
-        return {**state, FULFILMENT_START: [str(fulfilment_start)]}
+        purchases = run.purchases(start_id=last_purchase + 1).join(order_ids, ORDER, "left")
+        fulfilments = run.fulfilments(start_id=last_fulfilment + 1).join(order_ids, ORDER, "left")
+        replaced = {**state, "stock": [], "orders": []}
+        state = self._append_together(
+            replaced,
+            step,
+            stock=lambda: adjust_stock_rows(stock, debits),
+            orders=lambda: statuses.select(*orders.columns),
+            purchases=lambda: purchases.select(*PURCHASES_SCHEMA.names),
+            fulfilments=lambda: fulfilments.select(*FULFILMENTS_SCHEMA.names),
+        )
+        return {**state, FULFILMENT_START: [str(last_fulfilment + 1)]}
 
     def reset_tables(self, drop: bool = False) -> None:
         """Empty (or drop) the eight tables and the quarantine in one commit.
@@ -342,12 +390,18 @@ class EtlRun:
     def results(self, state: dict) -> DataFrame:
         """The run's decisions, read back from the fulfilments it appended."""
         start = int(state[FULFILMENT_START][0])
-        ledger = self.wh.read(state["fulfilments"][-1:], FULFILMENTS_SCHEMA)
+        ledger = self.wh.read(state["fulfilments"][-1:], FULFILMENTS_SCHEMA).where(F.col("fulfilment_id") >= start)
         return ledger.select(
             ORDER, (F.col("fulfilment_id") - F.lit(start - 1)).cast("bigint").alias("position"), "amount", "status"
         )
 
 
+def merge_runs(wh: Warehouse) -> bool:
+    """Store what all runs left in one piece for each table; every run stays readable by its id."""
+    stored = {**SCHEMAS, **{name: STARTS_EMPTY[name] for name in ("loads", "quarantine")}}
+    return history.merge_runs(wh, stored, {"orders": "order_id", "stock": "stock_id"}, {NORMALISED: "staging"})
+
+
 def orphan_counts(run: EtlRun, child_rows, parents: dict) -> DataFrame:
     """Orphans per foreign key among ``child_rows(table)``, against ``parents``."""
     parts = [
@@ -459,8 +513,10 @@ def validate_feed_job(spark: SparkSession, root: str) -> DataFrame:
 def normalise_staging_job(spark: SparkSession, root: str, batch_id: str | None = None) -> DataFrame:
     """Rows the five normalisation loads insert, per table, once published."""
     run = EtlRun(spark, root, scratch_path(spark, "warehouse"), run_id="normalise-1")
-    run.wh.publish(run.run_id, run.normalise_staging(run.create_tables(None), batch_id))
-    rows = [(name, int(n)) for name, n in run.inserted.items()]
+    state = run.normalise_staging(run.create_tables(None), batch_id)
+    run.wh.publish(run.run_id, state)
+    loaded = ["customers", "products", "orders", "order_items", "stock"]
+    rows = [(name, run.wh.read(state[name][-1:], SCHEMAS[name]).count()) for name in loaded]
     return spark.createDataFrame(rows, "table_name string, rows_inserted bigint")
 
 

@@ -9,7 +9,10 @@ run folder.  Both live below the cluster's shared checkpoint folder, named by
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # Settings the jobs are tuned for: adaptive execution re-plans joins and
@@ -69,3 +72,10 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unique folder below the shared checkpoint folder."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/orderflow-{label}-{uuid.uuid4().hex}"
+
+
+def in_parallel(spark: SparkSession, *tasks: Callable[[], object]) -> list:
+    """Results of tasks that start Spark jobs of their own, which then run side by side."""
+    with ThreadPoolExecutor(len(tasks)) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
+        return [task.result() for task in started]

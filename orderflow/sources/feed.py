@@ -14,12 +14,15 @@ For files still on disk, ``read_raw_files`` turns them into the same rows.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderflow.schemas import FEED_COLUMNS, FEED_TYPES, TEXT_COLUMNS, text_limit
 
-HEADER = ";".join(FEED_COLUMNS)
+SEPARATOR = ";"
+HEADER = SEPARATOR.join(FEED_COLUMNS)
 ID_FIELDS = ["source_product_id", "source_order_id", "source_item_id"]
 DATE_FIELDS = ["purchase_date", "payment_date"]
 
@@ -29,25 +32,34 @@ _DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _PRICE = r"^-?[0-9]{1,8}(\.[0-9]{1,2})?\z"
 
 
-def read_raw_files(spark: SparkSession, path: str) -> DataFrame:
-    """Raw text files as (file_name, line_no, line) rows.
+def read_raw_files(spark: SparkSession, path: str | list[str], encoding: str = "UTF-8") -> DataFrame:
+    """Text files as (file_name, line_no, line) rows, however large a file is.
 
-    Each file is read whole by one task (``wholetext``), which is what a
-    line number needs; order files are small next to a task's memory.
+    Spark reads a large file in blocks, in as many tasks.  A line's number is
+    its place in its block plus the lines of the file's earlier blocks.  The
+    lines are checkpointed as they are read, so that their places stay the same
+    when a task is repeated.  Lines end with LF; a CR before it stays.
     """
-    files = spark.read.text(path, wholetext=True).select(
-        F.regexp_extract(F.input_file_name(), r"([^/]+)$", 1).alias("file_name"), F.col("value")
-    )
-    lines = files.select(
-        "file_name", F.posexplode(F.split(F.col("value"), "\n", -1)).alias("pos", "line")
-    )
-    # The text after the last LF is a line only when it is not empty.
-    last = F.max("pos").over(Window.partitionBy("file_name"))
-    return (
-        lines.withColumn("_last", last)
-        .where(~((F.col("pos") == F.col("_last")) & (F.col("line") == "")))
-        .select("file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
+    place = F.monotonically_increasing_id()
+    text = F.col("value") if encoding.upper() == "UTF-8" else F.decode(F.col("value").cast("binary"), encoding)
+    lines = (
+        spark.read.option("lineSep", "\n")
+        .text(path)
+        .select(
+            F.col("_metadata.file_path").alias("_file"),
+            F.col("_metadata.file_name").alias("file_name"),
+            F.col("_metadata.file_block_start").alias("_block"),
+            place.alias("_place"),
+            text.alias("line"),
+        )
+        .checkpoint(eager=True)
     )
+    # One row per block of a file.
+    blocks = lines.groupBy("_file", "_block").agg(F.min("_place").alias("_first"), F.count(F.lit(1)).alias("_lines"))
+    earlier = Window.partitionBy("_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.withColumn("_before", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)))
+    number = F.col("_before") + F.col("_place") - F.col("_first") + 1
+    return lines.join(blocks, ["_file", "_block"]).select("file_name", number.cast("int").alias("line_no"), "line")
 
 
 def _clean(line: Column) -> Column:
@@ -75,7 +87,7 @@ def _typed(c: str) -> Column:
     return v
 
 
-def parse_lines(raw: DataFrame) -> DataFrame:
+def parse_lines(raw: DataFrame, sep: str = SEPARATOR) -> DataFrame:
     """Every non-empty data line with its fields typed and its first fault.
 
     Adds ``reason`` (null for a valid line), the cleaned ``line``, and the 25
@@ -84,7 +96,7 @@ def parse_lines(raw: DataFrame) -> DataFrame:
     data = (
         raw.withColumn("line", _clean(F.col("line")))
         .where((F.col("line_no") > 1) & (F.col("line") != ""))
-        .withColumn("_fields", F.split(F.col("line"), ";", -1))
+        .withColumn("_fields", F.split(F.col("line"), re.escape(sep), -1))
     )
     # The split fields go through a generator, which Catalyst does not fold
     # into the expressions above it: each line is split once, not once per
@@ -118,12 +130,12 @@ def read_feed(raw: DataFrame) -> DataFrame:
     return parse_lines(raw).where(F.col("reason").isNull()).select("file_name", "line_no", *FEED_COLUMNS)
 
 
-def header_faults(raw: DataFrame) -> DataFrame:
+def header_faults(raw: DataFrame, sep: str = SEPARATOR) -> DataFrame:
     """Files whose first line is not the expected header."""
     return (
         raw.where(F.col("line_no") == 1)
         .withColumn("_clean", _clean(F.col("line")))
-        .where(F.col("_clean") != F.lit(HEADER))
+        .where(F.col("_clean") != F.lit(sep.join(FEED_COLUMNS)))
         .select("file_name", "line_no", F.lit("header").alias("reason"), F.col("_clean").alias("line"))
     )
 
@@ -134,18 +146,18 @@ def validate_feed(raw: DataFrame) -> DataFrame:
     return rejects.unionByName(header_faults(raw))
 
 
-def split_feed(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+def split_feed(raw: DataFrame, sep: str = SEPARATOR) -> tuple[DataFrame, DataFrame]:
     """Typed valid lines and rejects from one parse of the raw rows.
 
     The parsed rows are checkpointed once, so both outputs read the same
     parse instead of splitting every line twice.
     """
-    parsed = parse_lines(raw).checkpoint(eager=True)
+    parsed = parse_lines(raw, sep).checkpoint(eager=True)
     valid = parsed.where(F.col("reason").isNull()).select("file_name", "line_no", *FEED_COLUMNS)
     rejects = (
         parsed.where(F.col("reason").isNotNull())
         .select("file_name", "line_no", "reason", "line")
-        .unionByName(header_faults(raw))
+        .unionByName(header_faults(raw, sep))
     )
     return valid, rejects
 

@@ -4,7 +4,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from orderflow.plans.etl import EtlRun, StepFailed, run_audit
+from orderflow.plans.etl import SCHEMAS, EtlRun, StepFailed, run_audit
 
 from datadir import data_root
 
@@ -62,8 +62,10 @@ def test_second_normalisation_inserts_nothing(spark):
     run = EtlRun(spark, root, tempfile.mkdtemp(prefix="run-", dir="/tmp"), "n-1")
     state = run.normalise_staging(run.create_tables(None))
     again = EtlRun(spark, root, run.wh.root, "n-2")
-    again.normalise_staging(state)
-    assert set(again.inserted.values()) == {0}
+    after = again.normalise_staging(state)
+    for table in ["customers", "products", "orders", "order_items", "stock"]:
+        assert len(after[table]) == len(state[table]) + 1
+        assert again.wh.read(after[table][-1:], SCHEMAS[table]).count() == 0
 
 
 def test_audit_counts(spark):
