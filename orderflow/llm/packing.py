@@ -34,6 +34,7 @@ from orderflow.llm.shared import keep, read_table
 SEQUENCE_TOKENS = 1024
 END_OF_DOCUMENT = 2
 VOCABULARY = "byte_bpe_50k.tiktoken"
+SPECIAL = "<|endoftext|>"
 
 # How the vocabulary's byte-level encoding cuts text before merging.
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -42,12 +43,12 @@ _PLAN = "length long, first_nth long, end_nth long, first_sequence long, per_seq
 
 
 def byte_encoder(path: str):
-    """The byte-level encoder of a rank file; special tokens in a text are ordinary text."""
+    """The byte-level encoder of a rank file; the vocabulary's special string in a text is the one id after the ranks."""
     import tiktoken
 
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("ranks", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("ranks", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={SPECIAL: len(ranks)})
 
 
 def cut(n_tokens: int, limit: int) -> list[tuple[int, int]]:
@@ -64,7 +65,7 @@ def _tokenise(vocabulary: str, limit: int):
         for batch in batches:
             rows: list[tuple] = []
             for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                ids = np.array([*encoder.encode_ordinary(text.as_py() or ""), END_OF_DOCUMENT], "<u4")
+                ids = np.array([*encoder.encode(text.as_py() or "", allowed_special="all"), END_OF_DOCUMENT], "<u4")
                 for number, (start, length) in enumerate(cut(len(ids), limit)):
                     checksum = zlib.crc32(ids[start : start + length].tobytes())
                     rows.append((doc, number, start, length, checksum, task, seen[length]))

@@ -89,7 +89,6 @@ def test_packed_pieces_hold_the_tokens_of_their_documents(spark):
     tokenizers = pytest.importorskip("tokenizers")
     folder = os.environ["TOKENIZER_DIR"]
     reference = tokenizers.Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-    reference.encode_special_tokens = True
     texts = [*ODD, "<|endoftext|> a", text(2, 3000)]
     pieces = pack_documents(documents(spark, texts), sequence_tokens=256).collect()
     for i, value in enumerate(texts):
