@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderflow.functions.columns import digits_only, first_by, is_filled, norm_code, nulls_last_key
+from orderflow.functions.columns import digits_only, first_by, is_filled, norm_code, nulls_last_key, trimmed
 from orderflow.schemas import CUSTOMER_ATTRIBUTES, FEED_COLUMNS, FEED_TYPES, STAGING_SCHEMA, text_limit
 
 ORDER = "source_order_id"
@@ -26,7 +26,7 @@ def staging_profile(staging: DataFrame) -> DataFrame:
         is_text = c not in FEED_TYPES
         aggs.append(F.sum(F.col(c).isNull().cast("bigint")).alias(f"{c}__nulls"))
         if is_text:
-            aggs.append(F.sum((F.trim(c) == "").cast("bigint")).alias(f"{c}__blanks"))
+            aggs.append(F.sum((trimmed(c) == "").cast("bigint")).alias(f"{c}__blanks"))
             aggs.append(F.sum((F.char_length(c) > text_limit(c)).cast("bigint")).alias(f"{c}__over"))
     counts = staging.agg(*aggs)
     rows = []
@@ -301,7 +301,7 @@ def stock_move_daily_balance(moves: DataFrame) -> DataFrame:
 
 
 def currency_mix(staging: DataFrame) -> DataFrame:
-    return staging.groupBy(F.upper(F.trim("currency")).alias("currency")).agg(
+    return staging.groupBy(norm_code("currency").alias("currency")).agg(
         F.count(F.lit(1)).alias("lines"),
         F.countDistinct(ORDER).alias("orders"),
         F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("units"),
@@ -313,7 +313,7 @@ def customer_contact_issues(staging: DataFrame) -> DataFrame:
     at_signs = F.char_length(email) - F.char_length(F.regexp_replace(email, "@", ""))
     bad_email = email.isNotNull() & ((at_signs != 1) | email.rlike(r"\s"))
     tax = F.regexp_replace(F.col("tax_id"), r"[.\-]", "")
-    bad_tax = F.col("tax_id").isNotNull() & ~tax.rlike(r"^[0-9]{11}$")
+    bad_tax = F.col("tax_id").isNotNull() & ~tax.rlike(r"^[0-9]{11}\z")
     flags = (
         staging.where(is_filled("customer_code"))
         .groupBy(norm_code("customer_code").alias("customer_code"))

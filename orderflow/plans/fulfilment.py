@@ -253,7 +253,7 @@ def order_service(staging: DataFrame) -> DataFrame:
         staging.where(F.col(ORDER).isNotNull())
         .groupBy(ORDER)
         .agg(first_by(["loaded_at", "source_item_id", "shipping_service"], ["shipping_service"]).alias("_s"))
-        .select(ORDER, F.lower(F.trim(F.col("_s.v.shipping_service"))).alias("shipping_service"))
+        .select(ORDER, status_norm("_s.v.shipping_service").alias("shipping_service"))
     )
 
 

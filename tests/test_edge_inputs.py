@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from orderflow.functions.columns import norm_code
 from orderflow.operators.components import connected_components
+from orderflow.operators.dispatch import packing_rows, write_packing_lists
 from orderflow.operators.identity import resolve_identities
 from orderflow.operators.keys import orphan_rows
-from orderflow.operators.quality import redelivered_batches
+from orderflow.operators.quality import customer_contact_issues, redelivered_batches, staging_profile
 from orderflow.plans.etl import EtlRun, publish_fulfilment
 from orderflow.schemas import FEED_COLUMNS, STAGING_SCHEMA
 from orderflow.sources.feed import file_load_manifest, parse_lines
@@ -83,3 +84,38 @@ def test_a_published_run_names_only_rows_it_publishes(spark):
     assert purchases.where(F.col("product_id").isNotNull()).join(products, "product_id", "left_anti").count() == 0
     orders = run._read(tables, "orders").select("source_order_id")
     assert purchases.join(orders, "source_order_id", "left_anti").count() == 0
+
+
+def test_blank_texts_and_tax_ids_with_a_line_break(spark):
+    # Made-up lines: a tab is only white space, and a tax id must end with its last digit.
+    contact = {"email": "a@b", "phone": "1"}
+    staging = staged(
+        spark,
+        [
+            ("b", 1, {"customer_code": "A1", "tax_id": "123.456.789-01\n", "city": "\t", **contact}),
+            ("b", 1, {"customer_code": "A2", "tax_id": "123.456.789-01", "city": " \n", **contact}),
+        ],
+    )
+    profile = {r["column_name"]: r["blanks"] for r in staging_profile(staging).collect()}
+    assert profile["city"] == 2 and profile["tax_id"] == 0
+    bad = {r["customer_code"]: r["bad_tax_id"] for r in customer_contact_issues(staging).collect()}
+    assert bad == {"A1": True}
+
+
+def test_packing_rows_by_hand(spark, tmp_path):
+    # Made-up orders: the first loaded line gives the address, and every SKU of a processed order is sent.
+    rows = [
+        (2, 1, "a", {"shipping_service": " Fast ", "city": "Late"}),
+        (1, 1, "b", {"shipping_service": " FAST", "city": "Early"}),
+        (1, 2, "a", {}),
+        (1, 3, "a", {"shipping_service": " "}),
+        (1, 4, "a", {"shipping_service": "Fast"}),
+    ]
+    staging = staged(spark, [("b", day, {"source_order_id": o, "sku": sku, "quantity": 1, "customer_code": "C", **more}) for day, o, sku, more in rows])
+    demand = spark.createDataFrame([(1, "A", 2, 3), (1, "B", 1, 1), (2, "A", 1, 1), (3, "A", 1, 1), (4, "A", 9, 9)], "source_order_id long, sku string, need long, debit long")
+    decisions = spark.createDataFrame([(1, "processed"), (2, "processed"), (3, "processed"), (4, "pending")], "source_order_id long, status string")
+    sent = packing_rows(demand, decisions, staging)
+    lists = write_packing_lists(sent, str(tmp_path / "lists"))
+    got = {(r["source_order_id"], r["sku"]): (r["units"], r["shipping_service"], r["city"]) for r in lists.collect()}
+    assert got == {(1, "A"): (3, "fast", "Early"), (1, "B"): (1, "fast", "Early"), (2, "A"): (1, None, None), (3, "A"): (1, "", None)}
+    assert len([p for p in (tmp_path / "lists").iterdir() if p.is_dir()]) == 3

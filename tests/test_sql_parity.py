@@ -12,6 +12,7 @@ from datadir import data_root
 
 CASES = {
     "restock": (jobs.restock_job, stock_sql.RESTOCK),
+    "stock_on_order_day": (jobs.stock_on_order_day_job, stock_sql.STOCK_ON_ORDER_DAY),
     "stock_move_daily_balance": (jobs.stock_move_daily_balance_job, stock_sql.STOCK_MOVE_DAILY_BALANCE),
     "late_stock_moves": (jobs.late_stock_moves_job, stock_sql.LATE_STOCK_MOVES),
     "duplicate_stock_moves": (jobs.duplicate_stock_moves_job, stock_sql.DUPLICATE_STOCK_MOVES),
