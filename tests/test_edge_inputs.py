@@ -10,6 +10,7 @@ from orderflow.operators.components import connected_components
 from orderflow.operators.dispatch import packing_rows, write_packing_lists
 from orderflow.operators.identity import resolve_identities
 from orderflow.operators.keys import orphan_rows
+from orderflow.operators.normalise import load_order_items
 from orderflow.operators.quality import customer_contact_issues, redelivered_batches, staging_profile
 from orderflow.plans.etl import EtlRun, publish_fulfilment
 from orderflow.schemas import FEED_COLUMNS, STAGING_SCHEMA
@@ -119,3 +120,16 @@ def test_packing_rows_by_hand(spark, tmp_path):
     got = {(r["source_order_id"], r["sku"]): (r["units"], r["shipping_service"], r["city"]) for r in lists.collect()}
     assert got == {(1, "A"): (3, "fast", "Early"), (1, "B"): (1, "fast", "Early"), (2, "A"): (1, None, None), (3, "A"): (1, "", None)}
     assert len([p for p in (tmp_path / "lists").iterdir() if p.is_dir()]) == 3
+
+
+def test_order_items_by_hand(spark):
+    # Made-up lines: repeats count, while lines without a usable quantity, product or new order add nothing.
+    rows = [(1, " a", 2, "BRL"), (1, "A ", 2, "brl"), (1, "b", 0, "BRL"), (1, "zz", 1, "BRL"), (2, "b", 5, None), (3, "a", 1, "BRL")]
+    staging = staged(spark, [("b", 1, {"source_order_id": o, "sku": sku, "quantity": q, "currency": c}) for o, sku, q, c in rows])
+    orders = spark.createDataFrame([(1, 11), (2, 12)], "source_order_id long, order_id long")
+    skus = spark.createDataFrame([("A", 101), ("B", 102)], "sku string, product_id long")
+    earlier = spark.createDataFrame([(7,)], "item_id long")
+    items = load_order_items(staging, orders, skus, earlier).collect()
+    got = sorted((r["order_id"], r["product_id"], r["quantity"], r["currency"] or "") for r in items)
+    assert got == [(11, 101, 2, "BRL"), (11, 101, 2, "brl"), (12, 102, 5, "")]
+    assert min(r["item_id"] for r in items) > 7 and len({r["item_id"] for r in items}) == 3
