@@ -63,13 +63,32 @@ def test_lines_are_compared_to_their_end_and_without_spaces(spark):
 
 
 def test_near_copies_behind_a_different_first_line(spark, monkeypatch):
-    monkeypatch.setattr(lines, "_bands", lambda distinct: distinct.select("line", F.lit(1).alias("band")))
+    narrow = lines._bands
+    monkeypatch.setattr(lines, "_bands", lambda of, minima, taken: of.select("line", F.lit(1).alias("band")) if taken == 2 else narrow(of, minima, taken))
     a, b = text(1, 40), text(2, 40)
     texts = [text(3, 40), a, b, edited(a, 1, 1), edited(b, 2, 1), text(4, 40)]
     rows = {r["doc_id"]: r["text"] for r in drop_repeated_lines(documents(spark, texts).coalesce(1)).collect()}
     assert [rows[i] for i in range(6)] == [*texts[:3], "", "", texts[5]]
 
 
+def test_similar_lines_are_found_among_many_with_a_common_phrase(spark):
+    phrase = "all of these lines begin with the same words "
+    texts = [phrase + text(i, 40) for i in range(60)]
+    texts += [edited(texts[i % 60], i, 1) for i in range(180)]
+    shingles = [{t[i : i + lines.SHINGLE_CHARS] for i in range(len(t) - lines.SHINGLE_CHARS + 1)} for t in texts]
+    similar = [(i, j) for j in range(len(texts)) for i in range(j) if 100 * len(shingles[i] & shingles[j]) >= lines.MIN_PERCENT * len(shingles[i] | shingles[j])]
+    removed = {r["doc_id"] for r in lines.repeated_lines(documents(spark, texts).coalesce(1)).collect()}
+    assert len(similar) > 100 and removed <= {j for _, j in similar}
+    assert sum(i in removed or j in removed for i, j in similar) >= 0.95 * len(similar)
+
+
+def test_lines_of_one_repeated_character_and_clashing_columns(spark):
+    texts = ["-" * 30, "-" * 45, "=" * 30, "a line of its own, found here only"]
+    table = documents(spark, texts).selectExpr("doc_id", "text", "7 AS dropped", "8 AS line", "9 AS n_lines_dropped", "'x' AS `a.b`")
+    rows = sorted(tuple(r) for r in drop_repeated_lines(table).collect())
+    assert rows == [(i, "" if i == 1 else t, 7, 8, "x", int(i == 1)) for i, t in enumerate(texts)]
+
+
 def test_copies_with_short_lines_go_and_short_lines_of_their_own_stay(spark):
     long = text(5, 40)
     texts = [f"{long}\nThe end.", f"{long}\nThe end.", f"A short poem\n{long}", "The end.", None, ""]
