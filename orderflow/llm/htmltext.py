@@ -16,6 +16,7 @@ no content by their element or by a word of their class or id.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -27,11 +28,11 @@ from orderflow.llm.shared import read_table
 
 SMOOTHING = 1.0
 
-INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
+INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 REGIONS = frozenset("article main section div td body html".split())
 SKIPPED = frozenset(
-    "script style head title template noscript nav header footer aside menu dialog form button select option textarea input label fieldset legend iframe object svg canvas audio video".split()
+    "script style head title template noscript nav header footer aside menu dialog form button select option textarea input fieldset legend iframe object svg canvas audio video".split()
 )
 # Words of a class or id that say an element is no part of the article.
 SKIPPED_WORDS = frozenset(
@@ -39,6 +40,20 @@ SKIPPED_WORDS = frozenset(
     "footer header login masthead menu modal nav navbar navigation newsletter notice notices pagination popup promo promoted promotion related "
     "replies respond share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+# Elements whose end tag may be left out: the tags that end them, and the elements in which the search for them stops.
+_ENDS_PARAGRAPH = frozenset(
+    "address article aside blockquote details div dl fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr main menu nav ol p pre section table ul".split()
+)
+_PARAGRAPH = (frozenset(["p"]), frozenset("table td th caption button object body".split()))
+_ITEM_LIMITS = frozenset("ul ol menu dl article main section td th body".split())
+_ENDED = {
+    "li": (frozenset(["li"]), _ITEM_LIMITS),
+    "dt": (frozenset("dt dd".split()), _ITEM_LIMITS),
+    "dd": (frozenset("dt dd".split()), _ITEM_LIMITS),
+    "tr": (frozenset(["tr"]), frozenset(["table"])),
+    "td": (frozenset("td th".split()), frozenset("tr table".split())),
+    "th": (frozenset("td th".split()), frozenset("tr table".split())),
+}
 _WORD = re.compile(r"[a-z]+")
 _TEXT = "page_id long, url string, text string, n_chars long"
 
@@ -51,8 +66,13 @@ class _Lines(HTMLParser):
         self.lines: list[tuple[str, int, int]] = []
         self.parents = [0]
         self.articles: set[int] = set()
-        self.open: list[tuple[str, int, bool]] = []
-        self.region, self.skipping = 0, False
+        # Open elements, with region and skipping as they were before each.
+        self.open: list[tuple[str, int, str]] = []
+        # How many of each tag are open, in all and since each open region began.
+        self.n_open: Counter[str] = Counter()
+        self.n_inside: list[Counter[str]] = [Counter()]
+        # Why text is skipped: "" (it is not), "maybe" (part of a class name) or "surely".
+        self.region, self.skipping = 0, ""
         self.parts: list[str] = []
         self.tags = 0
 
@@ -63,17 +83,59 @@ class _Lines(HTMLParser):
             self.tags = 0
         self.parts = []
 
+    def parse_marked_section(self, i, report=1):
+        """Sections such as ``<![if IE]>`` are comments in HTML, whatever they name."""
+        return self.parse_bogus_comment(i, report)
+
+    def _skips(self, tag: str, attrs: list) -> str:
+        if tag in SKIPPED and not (tag == "header" and self.n_open["article"]):
+            return "surely"
+        names = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v).lower() if attrs else ""
+        if not names or tag in ("html", "body", "main"):
+            return ""
+        if not SKIPPED_WORDS.isdisjoint(names.split()):
+            return "surely"
+        return "maybe" if tag != "article" and not SKIPPED_WORDS.isdisjoint(_WORD.findall(names)) else ""
+
+    def _close_from(self, i: int) -> None:
+        """Closes the open elements from position i on."""
+        _, self.region, self.skipping = self.open[i]
+        for tag, _, _ in reversed(self.open[i:]):
+            self.n_open[tag] -= 1
+            if tag in REGIONS:
+                self.n_inside.pop()
+            self.n_inside[-1][tag] -= 1
+        del self.open[i:]
+
+    def _end_implied(self, ended: frozenset, limits: frozenset) -> None:
+        if not any(self.n_open[tag] for tag in ended):
+            return
+        for i in range(len(self.open) - 1, -1, -1):
+            tag = self.open[i][0]
+            if tag in ended:
+                return self._close_from(i)
+            if tag in limits:
+                return
+
     def handle_starttag(self, tag, attrs):
         self.tags += 1
         if tag not in INLINE:
             self.finish_line()
+        if tag in _ENDS_PARAGRAPH:
+            self._end_implied(*_PARAGRAPH)
+        if tag in _ENDED:
+            self._end_implied(*_ENDED[tag])
         if tag in VOID:
             return
-        names = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v) if attrs else ""
-        skip = tag in SKIPPED or bool(names and tag not in ("html", "body", "main") and not SKIPPED_WORDS.isdisjoint(_WORD.findall(names.lower())))
         self.open.append((tag, self.region, self.skipping))
-        self.skipping = self.skipping or skip
+        self.n_open[tag] += 1
+        self.n_inside[-1][tag] += 1
+        if tag in ("article", "main") and self.skipping == "maybe":
+            self.skipping = ""
+        if self.skipping != "surely":
+            self.skipping = self._skips(tag, attrs) or self.skipping
         if tag in REGIONS:
+            self.n_inside.append(Counter())
             self.parents.append(self.region)
             self.region = len(self.parents) - 1
             if tag in ("article", "main"):
@@ -83,13 +145,10 @@ class _Lines(HTMLParser):
         self.tags += 1
         if tag not in INLINE:
             self.finish_line()
-        for i in range(len(self.open) - 1, -1, -1):
-            if self.open[i][0] == tag:
-                _, self.region, self.skipping = self.open[i]
-                del self.open[i:]
-                break
-            if self.open[i][0] in REGIONS and tag not in REGIONS and tag not in SKIPPED:
-                break
+        # A stray end tag ends nothing, and that of a small element ends none outside its region.
+        reachable = self.n_open if tag in REGIONS or tag in SKIPPED else self.n_inside[-1]
+        if reachable[tag] > 0:
+            self._close_from(next(i for i in range(len(self.open) - 1, -1, -1) if self.open[i][0] == tag))
 
     def handle_data(self, data):
         if not self.skipping:

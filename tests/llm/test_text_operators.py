@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import time
 import zlib
 from collections import Counter
 
@@ -110,6 +111,36 @@ def test_article_without_what_surrounds_it():
     assert [main_text(x) for x in ("", "plain", "<nav>menu</nav>", "<p>unclosed <b>tags")] == ["", "plain", "", "unclosed tags"]
 
 
+@pytest.mark.parametrize(
+    "page, want",
+    [
+        ("<div class='layout has-sidebar'><article><p>One.</p></article></div><div class=side-bar-ads>No</div>", "One."),
+        ("<article class='post comments-open'><p>One.</p></article><div class=comments-area><p>No</p></div>", "One."),
+        ("<article><p class=ad>Buy<p>One.<ul><li class=promo>No<li>Two.</ul><p>Three.</article>", "One. Two. Three."),
+        ("<article><header><h1>Head</h1></header><p>One <label>two</label>.</p></article><header>No</header>", "Head One two."),
+        ("<article><![foo bar]><p>One.<![endif]--> <![CDATA[x]]></p></article>", "One."),
+        ("<article><p>One.</p><table><tr><td>a<td class=ad>No<tr><td>b</table></article>", "One. a b"),
+        ("<section id=comments><article><p>No</p></article></section><article><p>One.</p></article>", "One."),
+    ],
+)
+def test_articles_in_odd_markup(page, want):
+    assert main_text(page) == want
+
+
+def test_pages_with_very_many_stray_or_open_tags():
+    start = time.process_time()
+    assert main_text("<article><p>One." + "<i>" * 40_000 + "</b>" * 40_000 + "</p></article>") == "One."
+    assert main_text("<b>" + "<div><i>" * 20_000 + "</b>" * 20_000 + "One.") == "One."
+    assert time.process_time() - start < 10
+
+
+def test_ratios_choose_the_text_of_a_page_without_an_article():
+    links = "".join(f"<li><a href=/{i}>Link {i}</a></li>" for i in range(20))
+    body = "".join(f"<p>{'A sentence of the text itself. ' * 6}</p>" for _ in range(5))
+    found = main_text(f"<body><div><ul>{links}</ul></div><div>{body}</div></body>")
+    assert found.count("sentence") == 30 and "Link" not in found
+
+
 def test_pages_without_html(spark):
     pages = spark.createDataFrame([(1, None, None, "t"), (2, "u", "<p>x</p>", None)], "page_id long, url string, html string, text string")
     assert [tuple(r) for r in extract_main_text(pages).orderBy("page_id").collect()] == [(1, None, "", 0), (2, "u", "x", 1)]
