@@ -9,35 +9,42 @@ parallel.  New surrogate ids continue after the table's largest id.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderflow.functions.columns import first_by, is_filled, norm_code, valid_code
+from orderflow.functions.columns import digits_only, first_by, is_filled, norm_code, valid_code
 from orderflow.operators.keys import assign_ids, max_id
 from orderflow.schemas import CUSTOMER_ATTRIBUTES, TEXT_LIMITS
 
 
-def load_customers(staging: DataFrame, customers: DataFrame) -> DataFrame:
-    """One new customer row per code in staging that ``customers`` lacks.
+def customer_key(key: str = "customer_code") -> Column:
+    """What tells customers apart: the normalised code or the tax id's digits; null where unusable."""
+    if key == "customer_code":
+        return F.when(valid_code("customer_code"), norm_code("customer_code"))
+    if key == "tax_id":
+        return F.when(digits_only("tax_id") != "", digits_only("tax_id"))
+    raise ValueError(f"customers have no key {key!r}; use customer_code or tax_id")
+
+
+def load_customers(staging: DataFrame, customers: DataFrame, key: str = "customer_code") -> DataFrame:
+    """One new customer row per key in staging that ``customers`` lacks.
 
     The surviving line is the earliest purchase, then the lowest order and
-    item id, then the smallest attribute values (nulls last throughout).
+    item id, then the smallest attribute values (nulls last throughout).  With
+    ``key="tax_id"`` customers are told apart by the digits of their tax id,
+    which are stored without punctuation, and the code is an attribute.
     """
-    lines = staging.where(valid_code("customer_code")).withColumn("_code", norm_code("customer_code"))
-    survivors = lines.groupBy("_code").agg(
-        first_by(
-            ["purchase_date", "source_order_id", "source_item_id", *CUSTOMER_ATTRIBUTES],
-            CUSTOMER_ATTRIBUTES,
-        ).alias("_s")
-    )
-    known = customers.select(norm_code("customer_code").alias("_code")).where(F.col("_code").isNotNull())
-    new = survivors.join(known, "_code", "left_anti")
+    attributes = [c for c in ["customer_code", *CUSTOMER_ATTRIBUTES] if c != key]
+    lines = staging.withColumn("_key", customer_key(key)).where(F.col("_key").isNotNull())
+    order = ["purchase_date", "source_order_id", "source_item_id", *attributes]
+    survivors = lines.groupBy("_key").agg(first_by(order, attributes).alias("_s"))
+    known = customers.select(customer_key(key).alias("_key")).where(F.col("_key").isNotNull())
+    new = survivors.join(known, "_key", "left_anti")
     base = max_id(customers, "customer_id")
-    numbered = assign_ids(new, ["_code"], start=base + 1, id_col="customer_id")
+    numbered = assign_ids(new, ["_key"], start=base + 1, id_col="customer_id")
     return numbered.select(
         "customer_id",
-        F.col("_code").alias("customer_code"),
-        *[F.col(f"_s.v.{c}").alias(c) for c in CUSTOMER_ATTRIBUTES],
+        *[F.col("_key" if c == key else f"_s.v.{c}").alias(c) for c in ["customer_code", *CUSTOMER_ATTRIBUTES]],
     )
 
 
@@ -93,15 +100,15 @@ def all_products(products: DataFrame, new_products: DataFrame) -> DataFrame:
     )
 
 
-def resolve_customer_ids(customers: DataFrame, new_customers: DataFrame) -> DataFrame:
-    """Each normalised code's id: its smallest stored id, else its new id."""
+def resolve_customer_ids(customers: DataFrame, new_customers: DataFrame, key: str = "customer_code") -> DataFrame:
+    """Each customer key's id, in columns ``key`` and customer_id: its smallest stored id, else its new id."""
     stored = (
-        customers.select(norm_code("customer_code").alias("customer_code"), "customer_id")
-        .where(F.col("customer_code").isNotNull())
-        .groupBy("customer_code")
+        customers.select(customer_key(key).alias(key), "customer_id")
+        .where(F.col(key).isNotNull())
+        .groupBy(key)
         .agg(F.min("customer_id").alias("customer_id"))
     )
-    return stored.unionByName(new_customers.select("customer_code", "customer_id"))
+    return stored.unionByName(new_customers.select(key, "customer_id"))
 
 
 def load_orders(
@@ -109,11 +116,15 @@ def load_orders(
     headers: DataFrame,
     customers: DataFrame,
     new_customers: DataFrame,
+    key: str = "customer_code",
 ) -> DataFrame:
-    """One new header per feed order id in staging that has no header yet."""
-    lines = staging.where(F.col("source_order_id").isNotNull() & valid_code("customer_code"))
+    """One new header per feed order id in staging that has no header yet.
+
+    ``key`` says how customers are told apart, as in ``load_customers``.
+    """
+    lines = staging.withColumn("_key", customer_key(key)).where(F.col("source_order_id").isNotNull() & F.col("_key").isNotNull())
     per_order = lines.groupBy("source_order_id").agg(
-        F.min(norm_code("customer_code")).alias("_code"),
+        F.min("_key").alias("_key"),
         F.min("purchase_date").alias("order_date"),
         F.min("payment_date").alias("payment_date"),
         first_by(
@@ -123,8 +134,8 @@ def load_orders(
     )
     known = headers.select("source_order_id").where(F.col("source_order_id").isNotNull()).distinct()
     new = per_order.join(known, "source_order_id", "left_anti")
-    ids = resolve_customer_ids(customers, new_customers).withColumnRenamed("customer_code", "_code")
-    resolved = new.join(ids, "_code", "left")
+    ids = resolve_customer_ids(customers, new_customers, key).withColumnRenamed(key, "_key")
+    resolved = new.join(ids, "_key", "left")
     base = max_id(headers, "order_id")
     numbered = assign_ids(resolved, ["source_order_id"], start=base + 1, id_col="order_id")
     return numbered.select(

@@ -71,17 +71,20 @@ def merge_stock(stock: DataFrame) -> Merged:
     )
 
 
+def point_to_kept(orders: DataFrame, removed_customers: DataFrame) -> DataFrame:
+    """Order headers with the customer kept in place of each one removed."""
+    moved = removed_customers.select(F.col("removed_id").alias("customer_id"), F.col("kept_id").alias("_customer"))
+    repointed = orders.join(moved, "customer_id", "left").withColumn("customer_id", F.coalesce("_customer", "customer_id"))
+    return repointed.select(*orders.columns)
+
+
 def merge_orders(orders: DataFrame, removed_customers: DataFrame) -> Merged:
     """A feed order is processed when any of its headers is."""
     done = status_norm("status") == PROCESSED
     own = F.min_by("status", "order_id")
     status = F.when(F.max(F.coalesce(done, F.lit(False))), F.lit(PROCESSED)).otherwise(own)
     merged = merge_rows(orders, "order_id", F.col("source_order_id"), status=status)
-    moved = removed_customers.select(F.col("removed_id").alias("customer_id"), F.col("kept_id").alias("_customer"))
-    repointed = merged.kept.join(moved, "customer_id", "left").withColumn(
-        "customer_id", F.coalesce("_customer", "customer_id")
-    )
-    return Merged(kept=repointed.select(*orders.columns), removed=merged.removed)
+    return Merged(kept=point_to_kept(merged.kept, removed_customers), removed=merged.removed)
 
 
 def merge_duplicates(run: EtlRun) -> DataFrame:

@@ -4,7 +4,7 @@ import pytest
 
 from orderflow import jobs
 from orderflow.operators import keys_sql, normalise_sql, quality_sql, stock_sql
-from orderflow.plans import etl
+from orderflow.plans import etl, rekey, rekey_sql
 from orderflow.sources import feed, feed_sql
 
 from compare import assert_same, duck
@@ -32,6 +32,7 @@ CASES = {
     "payment_delay_stats": (jobs.payment_delay_stats_job, quality_sql.PAYMENT_DELAY_STATS),
     "customer_address_history": (jobs.customer_address_history_job, quality_sql.CUSTOMER_ADDRESS_HISTORY),
     "customer_identity_resolution": (jobs.customer_identity_resolution_job, quality_sql.CUSTOMER_IDENTITY_RESOLUTION),
+    "rekey_customers_by_tax_id": (rekey.rekey_customers_by_tax_id_job, rekey_sql.REKEY_CUSTOMERS_BY_TAX_ID),
     "load_customers": (jobs.load_customers_job, normalise_sql.LOAD_CUSTOMERS),
     "load_products": (jobs.load_products_job, normalise_sql.LOAD_PRODUCTS),
     "load_orders": (jobs.load_orders_job, normalise_sql.LOAD_ORDERS),

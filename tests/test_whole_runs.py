@@ -5,12 +5,13 @@ from collections import defaultdict
 
 import pytest
 
-from orderflow.operators.normalise import catalogue, load_products
+from orderflow.operators.normalise import catalogue, load_customers, load_products
 from orderflow.operators.pricing import order_lines
 from orderflow.operators.stock import counted_moves, opening_balances
 from orderflow.plans.etl import EtlRun, OrphansAdded, publish_checked_run_job, reset_tables_job
 from orderflow.plans.install import first_install_run_job
 from orderflow.plans.merge import merge_customers, merge_duplicate_records_job, merge_orders, merge_stock
+from orderflow.plans.rekey import rekey_customers
 from orderflow.plans.replay import monthly_fulfilment_replay_job
 from orderflow.schemas import CUSTOMERS_SCHEMA, ORDERS_SCHEMA, PURCHASES_SCHEMA, STOCK_SCHEMA
 from orderflow.sources.feed import read_feed
@@ -109,6 +110,42 @@ def test_merge_of_stored_tables(spark):
     assert {(r["removed_id"], r["kept_id"]) for r in removed if r["table_name"] == "order_headers"} == want
 
 
+def test_customers_by_tax_id_by_hand(spark):
+    # Made-up tax ids.  Stored customers 1 and 2 are one person; the second new one has two codes.
+    pad = (None,) * 10
+    stored = [(1, "A", "n", "1.2-3", *pad), (2, "B", "n", "123", *pad), (3, "C", "n", "-", *pad)]
+    customers = spark.createDataFrame(stored, CUSTOMERS_SCHEMA)
+    day = dt.date(2024, 1, 2)
+    lines = [("A", "12-3", day, 1), ("E", "9/9", day, 3), ("D", "99", day, 2), (" F", "4", None, 4), ("G", "..", day, 5), ("H", None, day, 6)]
+    staging = spark.createDataFrame(lines, "customer_code string, tax_id string, purchase_date date, source_order_id long")
+    for name in ["source_item_id", *CUSTOMERS_SCHEMA.names[2:]]:
+        if name not in staging.columns:
+            staging = staging.selectExpr("*", f"CAST(NULL AS string) AS {name}")
+    new = load_customers(staging, customers, key="tax_id")
+    assert sorted((r["customer_id"], r["customer_code"], r["tax_id"]) for r in new.collect()) == [(4, " F", "4"), (5, "D", "99")]
+    with pytest.raises(ValueError, match="phone"):
+        load_customers(staging, customers, key="phone")
+
+
+def test_moving_to_tax_ids_twice_changes_nothing(spark, tmp_path):
+    root = data_root("odd")
+    staging = read_table(spark, root, "feed_lines")
+
+    def tables(run):
+        return [sorted(map(str, run._read(run.wh.published(), name).collect())) for name in ("customers", "orders")]
+
+    first = EtlRun(spark, root, str(tmp_path), "first")
+    once = {r["customer_id"]: r for r in _dicts(rekey_customers(first, staging))}
+    assert sum(r["merged"] for r in once.values()) > 0
+    digits = [r["tax_digits"] for r in once.values() if r["tax_digits"] is not None]
+    assert len(digits) == len(set(digits))
+    before = tables(first)
+    second = EtlRun(spark, root, str(tmp_path), "second")
+    again = {r["customer_id"]: r for r in _dicts(rekey_customers(second, staging))}
+    assert again == {i: {**r, "merged": 0} for i, r in once.items()}
+    assert tables(second) == before
+
+
 def test_a_run_adds_no_orphans(spark):
     rows = {(r["child_table"], r["fk_column"]): r for r in _dicts(publish_checked_run_job(spark, data_root("odd")))}
     assert len(rows) == 7
