@@ -216,11 +216,15 @@ def _joined(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(name, s["kind"]), s["start"], s["end"])), ",")
 
 
+def _count(kind: int) -> Column:
+    return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+
+
 def personal_data_of_folder(spark: SparkSession, root: str) -> DataFrame:
     """Counts by kind, a digest of the spans found by form, and all spans of each document."""
     found = find_personal_data(read_table(spark, root, "documents"))
     by_form = F.filter("spans", lambda s: s["kind"] < KINDS.index("term"))
-    counts = [F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{name}") for k, name in enumerate(KINDS[:-1])]
+    counts = [_count(k).alias(f"n_{name}") for k, name in enumerate(KINDS[:-1])]
     return found.select("doc_id", *counts, F.sha2(_joined(by_form), 256).alias("base_sha256"), _joined(F.col("spans")).alias("spans"))
 
 

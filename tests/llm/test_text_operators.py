@@ -15,7 +15,7 @@ from orderflow.llm.chat import conversation_digests, format_conversations
 from orderflow.llm.htmltext import extract_main_text, main_text
 from orderflow.llm.packing import VOCABULARY, byte_encoder, cut, pack_documents, plan_sequences
 from orderflow.llm.pieces import MODEL, codec, encode_documents
-from orderflow.llm.privacy import base_spans, find_personal_data, remove_personal_data
+from orderflow.llm.privacy import base_spans, find_personal_data, personal_data_of_folder, remove_personal_data
 from orderflow.llm.quality import apply_quality_rules, train_quality_model
 
 from helpers import documents, text, words
@@ -168,6 +168,16 @@ def test_personal_data_by_form():
     assert [(k, value[a:b]) for a, k, b in base_spans(value)] == [(0, "a.b@mail.example"), (1, "10.0.0.255"), (2, "4539 1488 0343 6467"), (3, "+1 (555) 010-0199")]
 
 
+def test_counts_and_digest_of_each_kind(spark, tmp_path):
+    # Invented addresses and numbers.
+    texts = ["a@mail.example b@mail.example c@mail.example", "10.0.0.1 and a@mail.example", "+1 (555) 010-0199", *ODD]
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = {r["doc_id"]: r for r in personal_data_of_folder(spark, str(tmp_path)).collect()}
+    counts = [tuple(rows[i][f"n_{kind}"] for kind in ("email", "ip", "card", "phone")) for i in range(len(texts))]
+    assert counts == [(3, 0, 0, 0), (1, 1, 0, 0), (0, 0, 0, 1), *[(0, 0, 0, 0)] * len(ODD)]
+    assert rows[1]["base_sha256"] == digest("ip:0:8,email:13:27") and rows[3]["base_sha256"] == digest("")
+
+
 def test_terms_that_give_an_entity_away(spark):
     # A made-up nickname that only ever stands beside one made-up address.
     named = [f"{text(i, 12)} zorblax writes as z@mail.example {text(i + 50, 12)}" for i in range(6)]
