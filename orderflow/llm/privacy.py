@@ -14,7 +14,9 @@ holds the entity.  A term has to share ``MIN_CONTEXTS`` documents with it that
 are no near copies of each other, so that copies of one text are no evidence.
 
 Term counts cover every document.  They are summed per task before the
-shuffle; entities and terms are joined as tables, never gathered.
+shuffle; entities and terms are joined as tables, never gathered.  Only texts
+that hold an entity can disclose one, so the first scan sets them aside and
+no join moves the others.
 """
 
 from __future__ import annotations
@@ -47,7 +49,7 @@ _DIGITS = re.compile(r"[0-9]")
 _TERM = re.compile(r"[^\s!-/:-@\[-`{-~]+")
 
 _SPANS = "array<struct<start: int, kind: int, end: int>>"
-_FOUND = f"doc_id long, spans {_SPANS}, entities array<string>"
+_FOUND = f"doc_id long, spans {_SPANS}, entities array<string>, text string"
 _ARROW_SPANS = pa.list_(pa.struct([("start", pa.int32()), ("kind", pa.int32()), ("end", pa.int32())]))
 
 
@@ -97,15 +99,17 @@ def _entity(text: str, start: int, kind: int, end: int) -> str:
 
 
 def _find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Spans by form, and the distinct entities they name."""
+    """Spans by form, the distinct entities they name, and the text where there are any."""
     for batch in batches:
-        spans, entities = [], []
+        spans, entities, texts = [], [], []
         for value in batch.column("text"):
             text = value.as_py() or ""
             own = base_spans(text)
             spans.append([{"start": a, "kind": k, "end": b} for a, k, b in own])
             entities.append(sorted({_entity(text, *s) for s in own}))
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(spans, _ARROW_SPANS), pa.array(entities, pa.list_(pa.string()))], ["doc_id", "spans", "entities"])
+            texts.append(text if own else None)
+        columns = [batch.column("doc_id"), pa.array(spans, _ARROW_SPANS), pa.array(entities, pa.list_(pa.string())), pa.array(texts, pa.string())]
+        yield pa.RecordBatch.from_arrays(columns, ["doc_id", "spans", "entities", "text"])
 
 
 def _terms(text: str, spans: list[dict]) -> tuple[list[tuple[int, int]], np.ndarray]:
@@ -175,13 +179,14 @@ def _disclosing_terms(documents: DataFrame, found: DataFrame, holders: DataFrame
     """Pairs (entity, term) where the term reveals the entity."""
     entities = holders.groupBy("entity").agg(F.count(F.lit(1)).alias("with_entity")).where(F.col("with_entity") >= MIN_CONTEXTS)
     often = holders.join(entities.select("entity"), "entity")
-    texts = documents.select("doc_id", "text").join(often.select("doc_id").distinct(), "doc_id", "left_semi")
+    holding = found.where("text IS NOT NULL").select("doc_id", "text", "spans")
+    texts = holding.join(often.select("doc_id").distinct(), "doc_id", "left_semi")
     # Near copies are one context.
     contexts = near_duplicate_groups(texts).select("doc_id", F.col("component_id").alias("context"))
     often = keep(often.join(contexts, "doc_id"), "entity-contexts")
     seen = often.groupBy("entity").agg(F.count_distinct("context").alias("contexts")).where(F.col("contexts") >= MIN_CONTEXTS).select("entity")
     often = often.join(seen, "entity")
-    own = texts.join(often.select("doc_id").distinct(), "doc_id").join(found.select("doc_id", "spans"), "doc_id")
+    own = holding.join(often.select("doc_id").distinct(), "doc_id", "left_semi")
     together = (
         often.join(own.select("doc_id", "text", "spans").mapInArrow(_distinct_terms, "doc_id long, term long"), "doc_id")
         .groupBy("entity", "term")
@@ -205,7 +210,7 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
     found = keep(documents.select("doc_id", "text").mapInArrow(_find, _FOUND), "personal-data")
     holders = found.select("doc_id", F.explode("entities").alias("entity"))
     wanted = holders.join(_disclosing_terms(documents, found, holders), "entity").groupBy("doc_id").agg(F.collect_set("term").alias("wanted"))
-    texts = documents.select("doc_id", "text").join(wanted, "doc_id").join(found.select("doc_id", "spans"), "doc_id")
+    texts = found.where("text IS NOT NULL").select("doc_id", "text", "spans").join(wanted, "doc_id")
     revealed = texts.select("doc_id", "text", "spans", "wanted").mapInArrow(_mark, f"doc_id long, terms {_SPANS}")
     spans = F.array_sort(F.concat("spans", F.coalesce("terms", F.array().cast(_SPANS))))
     return found.select("doc_id", "spans").join(revealed, "doc_id", "left").select("doc_id", spans.alias("spans"))
