@@ -11,6 +11,7 @@ from orderflow.operators.dispatch import packing_rows, write_packing_lists
 from orderflow.operators.identity import resolve_identities
 from orderflow.operators.keys import orphan_rows
 from orderflow.operators.normalise import load_order_items
+from orderflow.operators.pricing import price_lines
 from orderflow.operators.quality import customer_contact_issues, redelivered_batches, staging_profile
 from orderflow.plans.etl import EtlRun, publish_fulfilment
 from orderflow.schemas import FEED_COLUMNS, STAGING_SCHEMA
@@ -133,3 +134,13 @@ def test_order_items_by_hand(spark):
     got = sorted((r["order_id"], r["product_id"], r["quantity"], r["currency"] or "") for r in items)
     assert got == [(11, 101, 2, "BRL"), (11, 101, 2, "brl"), (12, 102, 5, "")]
     assert min(r["item_id"] for r in items) > 7 and len({r["item_id"] for r in items}) == 3
+
+
+def test_priced_lines_are_dealt_out_before_repeats_are_removed(spark):
+    rows = [(1, "A", 2, "1.50"), (1, "A", 2, "1.50"), (1, "A", 3, "1.50"), (None, None, 1, None), (None, None, 1, None)]
+    feed = spark.createDataFrame(rows, "source_order_id long, sku string, quantity int, price string").withColumn("price", F.col("price").cast("decimal(10,2)"))
+    priced = price_lines(feed)
+    # No task may gather the lines it reads before the shuffle.
+    before_shuffle = priced._jdf.queryExecution().executedPlan().toString().partition("Exchange")[2]
+    assert before_shuffle and "Aggregate" not in before_shuffle
+    assert sorted((r["quantity"], str(r["line_total"])) for r in priced.collect()) == [(1, "None"), (2, "3.00"), (3, "4.50")]
