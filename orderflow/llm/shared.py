@@ -6,26 +6,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
 
-from orderflow.session import scratch_path
+from orderflow.session import keep
 from orderflow.sources.tables import read_table
 
 __all__ = ["groups", "keep", "read_table"]
 
 
-def keep(df: DataFrame, label: str) -> DataFrame:
-    """Writes ``df`` to a new folder below the shared checkpoint folder and reads it back.
-
-    Later reads cost a scan instead of a recomputation, and a lost executor
-    loses none of it.
-    """
-    spark: SparkSession = df.sparkSession
-    path = scratch_path(spark, label)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.RecordBatch]:
     """Rows of equal integer keys together, from batches sorted by those keys; holds one group at a time."""
     held: list[pa.RecordBatch] = []

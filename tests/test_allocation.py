@@ -6,9 +6,10 @@ import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from orderflow import jobs
+from orderflow import jobs, session
 from orderflow.operators.allocation import (
     allocate,
+    allocate_demand,
     check_availability,
     order_demand,
 )
@@ -129,3 +130,16 @@ def test_tables_match_sequential_loop(spark, scale, priority, check, job):
     root = data_root(scale)
     want, _ = _sequential_answer(root, priority, check)
     assert statuses(job(spark, root)) == want
+
+
+def test_rows_kept_between_rounds_are_small(spark, tmp_path, monkeypatch):
+    """Thirty thousand order lines take well under twenty bytes each in all that is stored."""
+    monkeypatch.setattr(session, "checkpoint_root", lambda _: str(tmp_path))
+    ids = spark.range(30_000)
+    demand = ids.selectExpr("id DIV 3 AS source_order_id", "concat('S', id * 7919 % 1000) AS sku", "1L AS need", "1L AS debit")
+    positions = spark.range(10_000).selectExpr("id AS source_order_id", "id + 1 AS position")
+    opening = spark.range(1000).selectExpr("concat('S', id) AS sku", "15L AS opening")
+    found = allocate_demand(demand, positions, opening).decisions
+    assert found.count() == 10_000
+    stored = sum(f.stat().st_size for f in tmp_path.rglob("*.parquet"))
+    assert 0 < stored < 20 * 30_000
