@@ -143,3 +143,14 @@ def test_rows_kept_between_rounds_are_small(spark, tmp_path, monkeypatch):
     assert found.count() == 10_000
     stored = sum(f.stat().st_size for f in tmp_path.rglob("*.parquet"))
     assert 0 < stored < 20 * 30_000
+
+
+def test_orders_that_compete_for_one_sku_are_settled_together(spark):
+    """Each of these takes more than half of what the one before it left."""
+    needs = [2**i + 1 for i in range(18, 1, -1)]
+    orders = [(i, f"C{i:03d}", [("X", q)]) for i, q in enumerate([q for q in needs for _ in range(2)], 1)]
+    opening = {"X": 2**19}
+    for bucket in (100, 5):
+        got, rounds = run(spark, orders, opening, orders_per_bucket=bucket)
+        assert got == serve([r.asDict() for r in make_lines(spark, orders).collect()], opening, "customer", "summed")[0]
+        assert rounds <= (3 if bucket == 100 else 9)
