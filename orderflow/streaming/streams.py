@@ -26,7 +26,7 @@ from orderflow.plans.fulfilment import DEFAULT_AS_OF, FulfilmentInputs, Fulfilme
 from orderflow.schemas import FEED_COLUMNS, STAGING_SCHEMA, STOCK_MOVES_SCHEMA, STOCK_SCHEMA
 from orderflow.session import scratch_path
 from orderflow.sources.tables import Workload, read_table
-from orderflow.sources.warehouse import Warehouse, path_exists
+from orderflow.sources.warehouse import Warehouse, list_names, move_into, path_exists
 
 WATERMARK_DAYS = 7
 
@@ -36,15 +36,16 @@ def replay_by_month(df: DataFrame, time_col: str, landing: str, take: Callable[[
 
     ``take`` runs a stream over what has landed, so a month is one micro-batch
     however many files its rows are written in, and the stream is resumed from
-    its checkpoint every month.
+    its checkpoint every month.  The rows are read once and written by month
+    beside ``landing``; a month lands when its folder is moved there.
     """
-    time = F.col(time_col)
-    months = df.select(F.trunc(F.to_date(time), "month").alias("m")).distinct().orderBy("m").collect()
-    for i, (month,) in enumerate(months):
-        start = F.lit(month).cast("timestamp_ntz")
-        end = F.add_months(F.lit(month), 1).cast("timestamp_ntz")
-        rows = df.where(time.isNull() if month is None else (time >= start) & (time < end))
-        rows.write.parquet(f"{landing}/part={i:05d}")
+    day = F.to_date(F.col(time_col))
+    # Rows without a time come first.
+    month = F.coalesce(12 * F.year(day) + F.month(day), F.lit(0))
+    waiting = f"{landing}-months"
+    df.withColumn("part", month).write.partitionBy("part").parquet(waiting)
+    for name in sorted(list_names(df.sparkSession, f"{waiting}/part=*"), key=lambda n: int(n.removeprefix("part="))):
+        move_into(df.sparkSession, f"{waiting}/{name}", landing)
         take()
 
 
@@ -107,44 +108,34 @@ DEDUP_SCHEMA = T.StructType(
 )
 
 
+def _distinct_lines(lines: DataFrame) -> DataFrame:
+    """Each distinct feed line once: its earliest arrival and the sum of its copies."""
+    return (
+        lines.groupBy(*FEED_COLUMNS)
+        .agg(F.min(F.struct("first_loaded_at", "first_batch_id")).alias("_first"), F.sum("copies").alias("copies"))
+        .select(*FEED_COLUMNS, "_first.*", "copies")
+    )
+
+
 def dedup_staging_stream(spark: SparkSession, landing: str, out: str, checkpoint: str) -> None:
     """Count each distinct feed line and remember where it first arrived.
 
-    A stateful aggregation keyed by the 25 feed fields emits, per epoch, the
-    lines it changed; each epoch's changes go to their own folder.
+    Every epoch writes its own distinct lines to its own folder.  Earliest
+    arrivals and counts of several epochs combine, so the stream keeps no line
+    of earlier epochs, and an epoch costs what its own rows cost.
     """
-    lines = _source(spark, landing, STAGING_SCHEMA)
-    agg = lines.groupBy(*FEED_COLUMNS).agg(
-        F.min(F.struct(F.col("loaded_at").alias("t"), F.col("batch_id").alias("b"))).alias("_first"),
-        F.count(F.lit(1)).alias("copies"),
-    )
 
     def write_epoch(batch: DataFrame, epoch: int) -> None:
-        changed = batch.select(
-            *FEED_COLUMNS,
-            F.col("_first.t").alias("first_loaded_at"),
-            F.col("_first.b").alias("first_batch_id"),
-            "copies",
-        )
-        _write_epoch(changed, out, epoch)
+        arrived = batch.withColumnsRenamed({"loaded_at": "first_loaded_at", "batch_id": "first_batch_id"})
+        _write_epoch(_distinct_lines(arrived.withColumn("copies", F.lit(1))), out, epoch)
 
-    _run_stream(agg.writeStream.outputMode("update").foreachBatch(write_epoch), checkpoint)
+    _run_stream(_source(spark, landing, STAGING_SCHEMA).writeStream.foreachBatch(write_epoch), checkpoint)
 
 
 def dedup_staging_result(spark: SparkSession, out: str) -> DataFrame:
-    """Latest state of every distinct line."""
-    changes = _read_epochs(spark, out, DEDUP_SCHEMA)
-    latest = changes.groupBy(*FEED_COLUMNS).agg(
-        F.max(F.struct("epoch", "first_batch_id", "first_loaded_at", "copies")).alias("_s")
-    )
-    return latest.select(
-        "source_order_id",
-        "source_item_id",
-        "sku",
-        "quantity",
-        F.col("_s.first_batch_id").alias("first_batch_id"),
-        F.col("_s.first_loaded_at").alias("first_loaded_at"),
-        F.col("_s.copies").alias("copies"),
+    """Every distinct line of all epochs."""
+    return _distinct_lines(_read_epochs(spark, out, DEDUP_SCHEMA)).select(
+        "source_order_id", "source_item_id", "sku", "quantity", "first_batch_id", "first_loaded_at", "copies"
     )
 
 

@@ -31,6 +31,28 @@ def test_dedup_stream_equals_batch_grouping(spark):
     assert _rows(got, want.columns) == _rows(want, want.columns)
 
 
+def test_dedup_stream_combines_epochs_without_keeping_their_lines(spark, tmp_path):
+    # Made-up lines: the second file repeats one of the first with an earlier arrival.
+    landing, out, checkpoint = (f"{tmp_path}/{name}" for name in ("landing", "out", "checkpoint"))
+    empty = {name: None for name in STAGING_SCHEMA.names}
+    for number, lines in enumerate([[("A", 5), ("A", 5), ("B", 5)], [("A", 4), ("C", 6)]]):
+        rows = [empty | {"batch_id": f"b{number}", "sku": sku, "loaded_at": datetime(2024, 4, day)} for sku, day in lines]
+        spark.createDataFrame([tuple(r.values()) for r in rows], STAGING_SCHEMA).write.parquet(f"{landing}/file={number}")
+        streams.dedup_staging_stream(spark, landing, out, checkpoint)
+    got = {r["sku"]: (r["first_batch_id"], r["first_loaded_at"].day, r["copies"]) for r in streams.dedup_staging_result(spark, out).collect()}
+    assert got == {"A": ("b1", 4, 3), "B": ("b0", 5, 1), "C": ("b1", 6, 1)}
+    assert not (tmp_path / "checkpoint" / "state").exists()
+
+
+def test_replay_lands_month_by_month_and_rows_without_a_time_first(spark, tmp_path):
+    days = [datetime(2024, 2, 1), datetime(2023, 12, 31), None, datetime(2024, 2, 29)]
+    rows = spark.createDataFrame(list(enumerate(days)), "id int, at timestamp_ntz")
+    landing, seen = f"{tmp_path}/landing", []
+    landed = spark.read.schema("id int").option("recursiveFileLookup", True)
+    streams.replay_by_month(rows, "at", landing, lambda: seen.append(sorted(r["id"] for r in landed.parquet(landing).collect())))
+    assert seen == [[2], [1, 2], [0, 1, 2, 3]]
+
+
 def _daily_demand_by_arrival(rows, days=7):
     """Arrival groups of equal loaded_at, in order; the watermark rule applied group by group."""
     groups = defaultdict(list)
